@@ -41,3 +41,18 @@ def aqi_category_us(aqi, invalid: str = "worst") -> Column:
 def aqi_category_cn(aqi, invalid: str = "worst") -> Column:
     """China AQI category label of an index column."""
     return _categorize(aqi, CN_LABELS, invalid)
+
+
+# Reference SQL (DuckDB): category of every distinct index value, NULL included.
+AQI_CATEGORY_US_SQL = """
+SELECT aqi, CASE WHEN aqi BETWEEN 0 AND 50 THEN 'Good' WHEN aqi BETWEEN 51 AND 100 THEN 'Moderate'
+  WHEN aqi BETWEEN 101 AND 150 THEN 'Unhealthy for Sensitive Groups' WHEN aqi BETWEEN 151 AND 200 THEN 'Unhealthy'
+  WHEN aqi BETWEEN 201 AND 300 THEN 'Very Unhealthy' ELSE 'Hazardous' END AS category
+FROM (SELECT DISTINCT current__pollution__aqius AS aqi FROM air_quality_raw)
+"""
+AQI_CATEGORY_CN_SQL = """
+SELECT aqi, CASE WHEN aqi BETWEEN 0 AND 50 THEN 'Good' WHEN aqi BETWEEN 51 AND 100 THEN 'Moderate'
+  WHEN aqi BETWEEN 101 AND 150 THEN 'Lightly Polluted' WHEN aqi BETWEEN 151 AND 200 THEN 'Moderately Polluted'
+  WHEN aqi BETWEEN 201 AND 300 THEN 'Heavily Polluted' ELSE 'Severely Polluted' END AS category
+FROM (SELECT DISTINCT current__pollution__aqicn AS aqi FROM air_quality_raw)
+"""

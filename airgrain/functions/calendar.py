@@ -65,3 +65,19 @@ def partition_date_parts(d) -> list[Column]:
         F.date_format(c, "yyyyMMdd").alias("stamp"),
         F.concat(F.lit("year="), year, F.lit("/month="), month, F.lit("/day="), day).alias("path"),
     ]
+
+
+# Reference SQL (DuckDB) for the calendar jobs over the air_quality_raw view.
+DATE_SPINE_SQL = """
+SELECT CAST(unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY)) AS DATE) AS date_day
+FROM air_quality_raw
+"""
+CALENDAR_HORIZON_SQL = """
+SELECT load_date, CAST(load_date + INTERVAL 12 MONTH AS DATE) AS horizon
+FROM (SELECT DISTINCT load_date FROM air_quality_raw)
+"""
+PARTITION_DATE_PARTS_SQL = """
+SELECT load_date, strftime(load_date, '%Y') AS year, strftime(load_date, '%m') AS month, strftime(load_date, '%d') AS day,
+  strftime(load_date, '%Y%m%d') AS stamp, strftime(load_date, 'year=%Y/month=%m/day=%d') AS path
+FROM (SELECT DISTINCT load_date FROM air_quality_raw)
+"""

@@ -20,3 +20,12 @@ def surrogate_key(*cols) -> Column:
     """Lowercase hex MD5 of the fields joined with ``-``, NULLs as the sentinel."""
     parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(NULL_SENTINEL)) for c in cols]
     return F.md5(F.concat_ws(SEPARATOR, *parts))
+
+
+# Reference SQL (DuckDB) for the key jobs over the air_quality_raw view.
+_NULL_TEXT = f"'{NULL_SENTINEL}'"
+GEOGRAPHY_KEY_SQL = f"""
+SELECT city, state, country,
+  md5(concat_ws('-', coalesce(city, {_NULL_TEXT}), coalesce(state, {_NULL_TEXT}), coalesce(country, {_NULL_TEXT}))) AS geography_id
+FROM (SELECT DISTINCT city, state, country FROM air_quality_raw)
+"""

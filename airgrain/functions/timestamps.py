@@ -61,3 +61,15 @@ def reading_date(ts) -> Column:
 def reading_time(ts) -> Column:
     """UTC time of day of an instant as ``HH:mm:ss`` text."""
     return F.date_format(_col(ts), "HH:mm:ss")
+
+
+# Reference SQL (DuckDB): lenient parse and strict-form check of every pollution timestamp.
+PARSE_UTC_TIMESTAMP_SQL = r"""
+SELECT row_id, current__pollution__ts AS ts_text,
+  CASE WHEN regexp_full_match(current__pollution__ts, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})')
+       THEN try_cast(current__pollution__ts AS TIMESTAMPTZ) END AS parsed,
+  CASE WHEN current__pollution__ts IS NOT NULL THEN
+    regexp_full_match(current__pollution__ts, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+    AND try_strptime(current__pollution__ts, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL END AS strict_ok
+FROM air_quality_raw
+"""

@@ -58,3 +58,17 @@ def filter_has_geo(df: DataFrame, coordinates: str = "coordinates") -> DataFrame
     """Rows whose coordinates struct has both latitude and longitude."""
     c = F.col(coordinates)
     return df.where(c.isNotNull() & c["latitude"].isNotNull() & c["longitude"].isNotNull())
+
+
+# Reference SQL (DuckDB) for the filters with their production parameters.
+FILTER_LOOKBACK_SQL = """
+SELECT * FROM measurements
+WHERE date_utc >= TIMESTAMPTZ '2025-03-01 00:00:00+00' AND date_utc < TIMESTAMPTZ '2025-03-08 00:00:00+00'
+"""
+FILTER_POLLUTANTS_SQL = "SELECT * FROM measurements WHERE parameter IN ('pm25', 'pm10', 'o3', 'no2', 'so2', 'co')"
+FILTER_COUNTRIES_SQL = "SELECT * FROM measurements WHERE country IN ('XA', 'XG')"
+FILTER_CITIES_SQL = "SELECT * FROM measurements WHERE city IN ('Marenhold', 'Kessmere')"
+FILTER_HAS_GEO_SQL = """
+SELECT * FROM measurements
+WHERE coordinates IS NOT NULL AND coordinates.latitude IS NOT NULL AND coordinates.longitude IS NOT NULL
+"""

@@ -155,3 +155,11 @@ def apply_steps(df: DataFrame, steps) -> DataFrame:
     for step in steps:
         df = df.where(step) if isinstance(step, Column) else df.transform(step)
     return df
+
+
+# Reference SQL (DuckDB): the measurements with their coordinates flattened.
+FLATTEN_STRUCTS_SQL = """
+SELECT location_id, location, parameter, value, unit, city, country, coordinates.latitude AS coordinates__latitude,
+  coordinates.longitude AS coordinates__longitude, date_utc, date_local, ingestion_timestamp
+FROM measurements
+"""

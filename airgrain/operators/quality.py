@@ -105,3 +105,51 @@ def quality_report(tables: dict[str, DataFrame], assertions=WAREHOUSE_ASSERTIONS
     report = report.select("model", "column", "check", F.col("failures").cast("bigint").alias("failures"))
     report = report.withColumn("passed", F.col("failures") == 0)
     return report.select(*[F.col(f.name).cast(f.dataType) for f in QUALITY_REPORT_SCHEMA.fields])
+
+
+def _over_models(select: str) -> str:
+    from airgrain.plans.models import AIR_QUALITY_MART_SQL, DIM_GEOGRAPHY_SQL, FACT_AIR_QUALITY_SQL
+
+    dim_time = """SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2026-03-30', INTERVAL 1 DAY)) AS DATE) AS date_id"""
+    return (
+        f"WITH fact AS ({FACT_AIR_QUALITY_SQL}), geo AS ({DIM_GEOGRAPHY_SQL}), mart AS ({AIR_QUALITY_MART_SQL}),\n"
+        f"dim_time AS ({dim_time})\n{select}"
+    )
+
+
+# Reference SQL (DuckDB) over the models of the air_quality_raw view; the
+# calendar runs from 2025-01-01 to one year after 2025-03-31.
+CHECK_UNIQUE_SQL = _over_models("""
+SELECT measurement_id AS value, count(*) AS n FROM fact WHERE measurement_id IS NOT NULL
+GROUP BY measurement_id HAVING count(*) > 1
+""")
+
+CHECK_NOT_NULL_SQL = _over_models("SELECT measurement_id, geography_id, date_id FROM fact WHERE date_id IS NULL")
+
+CHECK_FOREIGN_KEY_SQL = _over_models("""
+SELECT 'geography_id' AS foreign_key, measurement_id, geography_id AS value FROM fact
+WHERE geography_id IS NOT NULL AND geography_id NOT IN (SELECT geography_id FROM geo)
+UNION ALL
+SELECT 'date_id', measurement_id, date_id FROM fact
+WHERE date_id IS NOT NULL AND CAST(date_id AS DATE) NOT IN (SELECT date_id FROM dim_time)
+""")
+
+QUALITY_REPORT_SQL = _over_models("""
+, r AS (
+  SELECT 'dim_geography' AS model, 'geography_id' AS "column", 'unique' AS "check",
+    (SELECT count(*) FROM (SELECT geography_id FROM geo WHERE geography_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'dim_geography', 'geography_id', 'not_null', (SELECT count(*) FROM geo WHERE geography_id IS NULL)
+  UNION ALL SELECT 'dim_time', 'date_id', 'unique',
+    (SELECT count(*) FROM (SELECT date_id FROM dim_time WHERE date_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_time', 'date_id', 'not_null', (SELECT count(*) FROM dim_time WHERE date_id IS NULL)
+  UNION ALL SELECT 'fact_air_quality', 'measurement_id', 'unique',
+    (SELECT count(*) FROM (SELECT measurement_id FROM fact WHERE measurement_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'fact_air_quality', 'measurement_id', 'not_null', (SELECT count(*) FROM fact WHERE measurement_id IS NULL)
+  UNION ALL SELECT 'fact_air_quality', 'geography_id', 'not_null', (SELECT count(*) FROM fact WHERE geography_id IS NULL)
+  UNION ALL SELECT 'fact_air_quality', 'date_id', 'not_null', (SELECT count(*) FROM fact WHERE date_id IS NULL)
+  UNION ALL SELECT 'air_quality_mart', 'measurement_id', 'unique',
+    (SELECT count(*) FROM (SELECT measurement_id FROM mart WHERE measurement_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'air_quality_mart', 'measurement_id', 'not_null', (SELECT count(*) FROM mart WHERE measurement_id IS NULL)
+)
+SELECT model, "column", "check", CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM r
+""")

@@ -98,3 +98,36 @@ def union_loads(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)
     return out
+
+
+# Reference SQL (DuckDB) over views named after the stored tables.
+LATEST_PER_CITY_SQL = """
+SELECT city, state, country, max(current__pollution__ts) AS latest_pollution_ts
+FROM air_quality_raw GROUP BY city, state, country
+"""
+
+FIRST_CITY_PER_STATE_SQL = """
+SELECT state, country, CASE WHEN bool_or(city IS NULL) THEN NULL ELSE min(city) END AS first_city
+FROM air_quality_raw GROUP BY state, country
+"""
+
+FIRST_STATE_PER_COUNTRY_SQL = """
+SELECT country, CASE WHEN bool_or(state IS NULL) THEN NULL ELSE min(state) END AS first_state
+FROM air_quality_raw GROUP BY country
+"""
+
+ORDER_BY_TIME_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY date_utc, location_id, parameter, ingestion_timestamp) AS BIGINT) AS position,
+  location_id, parameter, date_utc, ingestion_timestamp, value
+FROM measurements
+"""
+
+PAGE_SLICE_SQL = f"SELECT * FROM ({ORDER_BY_TIME_SQL}) WHERE position BETWEEN 20001 AND 30000"
+
+UNION_LOADS_SQL = """
+SELECT NULL::VARCHAR AS location_id, location, parameter, value, unit, city, country, coordinates, date_utc,
+  date_local, ingestion_timestamp
+FROM measurements WHERE ingestion_timestamp < TIMESTAMPTZ '2025-02-01 00:00:00+00'
+UNION ALL
+SELECT * FROM measurements WHERE NOT (ingestion_timestamp < TIMESTAMPTZ '2025-02-01 00:00:00+00')
+"""

@@ -344,3 +344,10 @@ SELECT d AS date_id, d AS full_date, CAST(year(d) AS BIGINT) AS year, CAST(quart
   dayofweek(d) IN (0, 6) AS is_weekend
 FROM d
 """
+
+MEASUREMENT_KEY_SQL = f"""
+WITH stg AS ({STG_AIR_QUALITY_SQL})
+SELECT city, state, country, measurement_date, measurement_time,
+  {_sql_key('city', 'state', 'country', 'measurement_date', 'measurement_time')} AS measurement_id
+FROM (SELECT DISTINCT city, state, country, measurement_date, measurement_time FROM stg)
+"""

@@ -87,3 +87,17 @@ def load_daily_append(spark: SparkSession, root: str, day, target: str) -> int:
     rows = scan_daily_partition(spark, root, day).observe(obs, F.count(F.lit(1)).alias("rows"))
     rows.write.mode("append").parquet(target)
     return int(obs.get["rows"])
+
+
+# Reference SQL (DuckDB) over the air_quality_raw view for the lake jobs.
+_RAW_COLUMNS_SQL = ", ".join(schemas.RAW_COLUMNS)
+LAND_DAILY_PARTITIONS_SQL = f"""
+SELECT {_RAW_COLUMNS_SQL}, strftime(load_date, '%Y') AS year, strftime(load_date, '%m') AS month,
+  strftime(load_date, '%d') AS day
+FROM air_quality_raw
+"""
+SCAN_DAILY_PARTITION_SQL = f"SELECT {_RAW_COLUMNS_SQL} FROM air_quality_raw WHERE load_date = DATE '2025-02-10'"
+LOAD_DAILY_APPEND_SQL = f"""
+SELECT {_RAW_COLUMNS_SQL} FROM air_quality_raw WHERE load_date IN (DATE '2025-02-10', DATE '2025-02-11')
+"""
+INCREMENTAL_LOAD_SQL = f"SELECT {_RAW_COLUMNS_SQL} FROM air_quality_raw"

@@ -152,3 +152,19 @@ def counted_write(df: DataFrame, write, name: str) -> int:
     write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
     return int(obs.get["rows"])
 
+
+
+# Reference SQL (DuckDB) for the writer jobs with their production parameters.
+WRITE_REPLACE_SQL = "SELECT * FROM air_quality_raw WHERE load_date = DATE '2025-01-16'"
+WRITE_APPEND_SQL = """
+SELECT * FROM air_quality_raw WHERE load_date = DATE '2025-01-15'
+UNION ALL SELECT * FROM air_quality_raw WHERE load_date = DATE '2025-01-16'
+UNION ALL SELECT * FROM air_quality_raw WHERE load_date = DATE '2025-01-16'
+"""
+WRITE_DESTINATION_SQL = "SELECT * FROM measurements WHERE country = 'XN'"
+WRITE_RUN_SNAPSHOT_SQL = "SELECT *, 'r1' AS run_id FROM air_quality_raw WHERE load_date <= DATE '2025-01-31'"
+APPLY_RETENTION_SQL = "SELECT * FROM air_quality_raw WHERE date_diff('day', load_date, DATE '2025-03-31') < 30"
+LOAD_COUNTS_SQL = """
+SELECT 'air_quality_raw' AS "table", count(*) AS rows FROM air_quality_raw
+UNION ALL SELECT 'measurements', count(*) FROM measurements
+"""

@@ -120,3 +120,64 @@ def extract_measurements(pages: DataFrame) -> dict[str, DataFrame]:
     rows = conform_measurements(decoded, "r", "fetched_at", keep=("run_id", "page"))
     rows = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return {"rows": rows, "malformed": walked["malformed"]}
+
+
+# Reference SQL (DuckDB) over the measurement_pages view.
+_ENVELOPE_OK = """CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+  THEN list_contains(json_keys(body), 'results') AND list_contains(json_keys(body), 'meta') ELSE false END"""
+
+UNWRAP_PAGE_ENVELOPE_SQL = f"""
+WITH ok AS (SELECT response_id, json_extract(body, '$.results[*]') AS rs FROM measurement_pages WHERE {_ENVELOPE_OK}),
+x AS (SELECT response_id, unnest(rs) AS r, generate_subscripts(rs, 1) - 1 AS position FROM ok)
+SELECT response_id, CAST(position AS BIGINT) AS position, json_extract_string(r, '$.locationId') AS location_id,
+  json_extract_string(r, '$.parameter') AS parameter, TRY_CAST(json_extract_string(r, '$.value') AS DOUBLE) AS value,
+  json_extract_string(r, '$.date.utc') AS date_utc_text
+FROM x
+"""
+
+EXTRACT_MEASUREMENTS_SQL = rf"""
+WITH m AS (
+  SELECT run_id, page, response_id, fetched_at,
+    CASE WHEN {_ENVELOPE_OK} THEN json_type(body, '$.meta') <> 'NULL' AND coalesce(json_array_length(body, '$.results'), 0) > 0
+      ELSE false END AS valid,
+    CASE WHEN json_valid(body) THEN TRY_CAST(json_extract_string(body, '$.meta.pages') AS BIGINT) END AS pages
+  FROM measurement_pages WHERE status = 200
+),
+c AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY run_id, page ORDER BY fetched_at, response_id) = 1),
+w AS (
+  SELECT *,
+    count(*) OVER (PARTITION BY run_id ORDER BY page ROWS UNBOUNDED PRECEDING) AS seen,
+    sum(CASE WHEN valid THEN 0 ELSE 1 END) OVER (PARTITION BY run_id ORDER BY page ROWS UNBOUNDED PRECEDING) AS bad,
+    coalesce(sum(CASE WHEN valid AND page + 1 <= pages THEN 0 ELSE 1 END)
+      OVER (PARTITION BY run_id ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stopped
+  FROM c
+),
+e AS (SELECT response_id FROM w WHERE seen = page AND bad = 0 AND stopped = 0),
+x AS (
+  SELECT run_id, page, fetched_at, unnest(json_extract(body, '$.results[*]')) AS r FROM measurement_pages
+  WHERE response_id IN (SELECT response_id FROM e)
+),
+y AS (
+  SELECT run_id, page, json_extract_string(r, '$.locationId') AS location_id, json_extract_string(r, '$.location') AS location,
+    json_extract_string(r, '$.parameter') AS parameter, TRY_CAST(json_extract_string(r, '$.value') AS DOUBLE) AS value,
+    json_extract_string(r, '$.unit') AS unit, json_extract_string(r, '$.city') AS city,
+    json_extract_string(r, '$.country') AS country,
+    TRY_CAST(json_extract_string(r, '$.coordinates.latitude') AS DOUBLE) AS latitude,
+    TRY_CAST(json_extract_string(r, '$.coordinates.longitude') AS DOUBLE) AS longitude,
+    json_extract_string(r, '$.date.utc') AS u, json_extract_string(r, '$.date.local') AS l, fetched_at
+  FROM x
+)
+SELECT run_id, page, location_id, location, parameter, value, unit, city, country, latitude, longitude,
+  CASE WHEN regexp_full_match(u, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})')
+    THEN TRY_CAST(u AS TIMESTAMPTZ) END AS date_utc,
+  CASE WHEN regexp_full_match(l, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?(Z|[+-]\d{{2}}:\d{{2}})?')
+    THEN TRY_CAST(regexp_extract(l, '^(\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?)', 1) AS TIMESTAMP) END AS date_local,
+  fetched_at AS ingestion_timestamp
+FROM y WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+STORE_MEASUREMENTS_SQL = f"""
+SELECT location, parameter, value, unit, city, country, {{'latitude': latitude, 'longitude': longitude}} AS coordinates,
+  date_utc, date_local, ingestion_timestamp
+FROM ({EXTRACT_MEASUREMENTS_SQL})
+"""

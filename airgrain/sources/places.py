@@ -77,3 +77,37 @@ def crawl_places(responses: DataFrame) -> dict[str, DataFrame]:
         "cities": cities,
         "rejects": place_response_rejects(responses),
     }
+
+
+# Reference SQL (DuckDB) over the place_responses view: the crawled cities.
+CRAWL_PLACES_SQL = """
+WITH ok AS (
+  SELECT level, country, state, body FROM place_responses
+  WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_extract_string(body, '$.status') = 'success' ELSE false END
+),
+countries AS (
+  SELECT DISTINCT unnest(json_extract_string(body, '$.data[*].country')) AS country FROM ok WHERE level = 'countries'
+),
+states AS (
+  SELECT DISTINCT country, unnest(json_extract_string(body, '$.data[*].state')) AS state FROM ok
+  WHERE level = 'states' AND country IN (SELECT country FROM countries)
+),
+cities AS (
+  SELECT DISTINCT country, state, unnest(json_extract_string(body, '$.data[*].city')) AS city FROM ok o
+  WHERE level = 'cities' AND EXISTS (SELECT 1 FROM states s WHERE s.country = o.country AND s.state = o.state)
+)
+SELECT country, state, city FROM cities
+"""
+
+# The crawled cities joined to the mean coordinates of the snapshot history.
+GEOGRAPHY_FROM_HIERARCHY_SQL = f"""
+WITH crawl AS ({CRAWL_PLACES_SQL}),
+coords AS (
+  SELECT city, state, country, avg(geo_longitude) AS longitude, avg(geo_latitude) AS latitude
+  FROM air_quality_raw GROUP BY city, state, country
+)
+SELECT md5(concat_ws('-', coalesce(c.city, '_dbt_utils_surrogate_key_null_'), coalesce(c.state, '_dbt_utils_surrogate_key_null_'),
+    coalesce(c.country, '_dbt_utils_surrogate_key_null_'))) AS geography_id,
+  c.city, c.state, c.country, m.longitude, m.latitude
+FROM crawl c LEFT JOIN coords m ON c.city = m.city AND c.state = m.state AND c.country = m.country
+"""

@@ -83,3 +83,55 @@ def extract_city_snapshots(responses: DataFrame) -> dict[str, DataFrame]:
     kept = flatten_geo_point(docs, "location")
     locations = split_child_tables(kept.where(F.col("location").isNotNull()), "response_id", F.col("location.coordinates"))
     return {"rows": flat, "locations": locations, "rejects": city_response_rejects(responses)}
+
+
+# Reference SQL (DuckDB) over the city_responses view.
+_DOCS = """
+WITH docs AS (
+  SELECT response_id, json_extract(body, '$.data') AS d FROM city_responses
+  WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_extract_string(body, '$.status') = 'success'
+    AND json_type(body, '$.data') = 'OBJECT' AND len(json_keys(body, '$.data')) > 0 ELSE false END
+)"""
+_LONG_FIELDS = ["pollution.aqius", "pollution.aqicn", "weather.tp", "weather.pr", "weather.hu", "weather.wd"]
+_FITS = " AND ".join(
+    f"coalesce(json_type(d, '$.current.{f}') IN ('UBIGINT', 'BIGINT', 'NULL'), true)" for f in _LONG_FIELDS
+) + " AND coalesce(json_type(d, '$.current.weather.ws') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL'), true)"
+_POINT = "coalesce(json_extract_string(d, '$.location.type') = 'Point' AND json_type(d, '$.location.coordinates') = 'ARRAY', false)"
+
+EXTRACT_CITY_SNAPSHOTS_SQL = f"""{_DOCS}
+SELECT response_id, json_extract_string(d, '$.city') AS city, json_extract_string(d, '$.state') AS state,
+  json_extract_string(d, '$.country') AS country,
+  json_extract_string(d, '$.current.pollution.ts') AS current__pollution__ts,
+  CAST(json_extract_string(d, '$.current.pollution.aqius') AS BIGINT) AS current__pollution__aqius,
+  json_extract_string(d, '$.current.pollution.mainus') AS current__pollution__mainus,
+  CAST(json_extract_string(d, '$.current.pollution.aqicn') AS BIGINT) AS current__pollution__aqicn,
+  json_extract_string(d, '$.current.pollution.maincn') AS current__pollution__maincn,
+  json_extract_string(d, '$.current.weather.ts') AS current__weather__ts,
+  CAST(json_extract_string(d, '$.current.weather.tp') AS BIGINT) AS current__weather__tp,
+  CAST(json_extract_string(d, '$.current.weather.pr') AS BIGINT) AS current__weather__pr,
+  CAST(json_extract_string(d, '$.current.weather.hu') AS BIGINT) AS current__weather__hu,
+  CAST(json_extract_string(d, '$.current.weather.ws') AS DOUBLE) AS current__weather__ws,
+  CAST(json_extract_string(d, '$.current.weather.wd') AS BIGINT) AS current__weather__wd,
+  json_extract_string(d, '$.current.weather.ic') AS current__weather__ic,
+  CASE WHEN {_POINT} THEN CAST(json_extract_string(d, '$.location.coordinates[0]') AS DOUBLE) END AS geo_longitude,
+  CASE WHEN {_POINT} THEN CAST(json_extract_string(d, '$.location.coordinates[1]') AS DOUBLE) END AS geo_latitude
+FROM docs WHERE {_FITS}
+"""
+
+FLATTEN_GEO_POINT_SQL = f"""{_DOCS}
+SELECT response_id, json_extract_string(d, '$.location.type') AS location_type,
+  CASE WHEN {_POINT} THEN CAST(json_extract_string(d, '$.location.coordinates[0]') AS DOUBLE) END AS geo_longitude,
+  CASE WHEN {_POINT} THEN CAST(json_extract_string(d, '$.location.coordinates[1]') AS DOUBLE) END AS geo_latitude,
+  {_POINT} AS location_removed
+FROM docs
+"""
+
+DROP_COLUMNS_SQL = f"""{_DOCS}
+SELECT response_id, list_filter(json_keys(d), lambda k: k <> 'forecasts') AS kept_fields FROM docs
+"""
+
+SPLIT_CHILD_TABLES_SQL = f"""{_DOCS},
+kept AS (SELECT response_id, json_extract(d, '$.location.coordinates[*]') AS cs FROM docs
+  WHERE NOT {_POINT} AND json_type(d, '$.location.coordinates') = 'ARRAY')
+SELECT response_id, CAST(generate_subscripts(cs, 1) - 1 AS BIGINT) AS position, CAST(unnest(cs) AS DOUBLE) AS value FROM kept
+"""

@@ -85,3 +85,10 @@ def read_deduplicated(spark: SparkSession, target: str, schema: StructType = sch
 def drop_refetched(df: DataFrame, keys=READING_KEY) -> DataFrame:
     """Batch form: the earliest-ingested copy of each reading key."""
     return earliest_copies(df, keys)
+
+
+# Reference SQL (DuckDB): the earliest-ingested copy of each reading.
+LATE_DATA_RELOAD_SQL = """
+SELECT * FROM measurements
+QUALIFY row_number() OVER (PARTITION BY location_id, parameter, date_utc ORDER BY ingestion_timestamp) = 1
+"""
