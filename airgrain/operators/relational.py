@@ -76,8 +76,12 @@ MEASUREMENT_ORDER = ["date_utc", "location_id", "parameter", "ingestion_timestam
 
 
 def order_by_time(df: DataFrame) -> DataFrame:
-    """Measurements in ascending reading time with a fixed tie-break, numbered from 1."""
-    ordered = with_positions(df, [F.col(c).asc() for c in MEASUREMENT_ORDER])
+    """Measurements in ascending reading time with a fixed tie-break, numbered from 1.
+
+    Ties on all four order columns are broken by value (NULL first), so the
+    numbering is the same on every run.
+    """
+    ordered = with_positions(df, [F.col(c).asc() for c in MEASUREMENT_ORDER] + [F.col("value").asc_nulls_first()])
     return ordered.select("position", "location_id", "parameter", "date_utc", "ingestion_timestamp", "value")
 
 
@@ -117,7 +121,8 @@ FROM air_quality_raw GROUP BY country
 """
 
 ORDER_BY_TIME_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY date_utc, location_id, parameter, ingestion_timestamp) AS BIGINT) AS position,
+SELECT CAST(row_number() OVER (ORDER BY date_utc, location_id, parameter, ingestion_timestamp, value NULLS FIRST) AS BIGINT)
+    AS position,
   location_id, parameter, date_utc, ingestion_timestamp, value
 FROM measurements
 """

@@ -22,16 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from airgrain import schemas
+from airgrain.operators.reports import FIRST_ARRIVALS_SQL, first_arrivals
 from airgrain.session import path_exists, prepare
 
 READING_KEY = ["location_id", "parameter", "date_utc"]
 
 
-def earliest_copies(df: DataFrame, keys=READING_KEY, order: str = "ingestion_timestamp") -> DataFrame:
-    """One row per key: the copy with the smallest ``order`` value (partial ``min_by``)."""
-    cols = df.columns
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*cols), F.col(order)).alias("_row"))
-    return picked.select("_row.*")
+def earliest_copies(df: DataFrame, keys=READING_KEY) -> DataFrame:
+    """One row per key: the earliest-ingested copy, ties to the most complete copy."""
+    return first_arrivals(df, keys)
 
 
 def _batch_writer(spark: SparkSession, target: str, keys, schema: StructType, time_col: str):
@@ -88,7 +87,4 @@ def drop_refetched(df: DataFrame, keys=READING_KEY) -> DataFrame:
 
 
 # Reference SQL (DuckDB): the earliest-ingested copy of each reading.
-LATE_DATA_RELOAD_SQL = """
-SELECT * FROM measurements
-QUALIFY row_number() OVER (PARTITION BY location_id, parameter, date_utc ORDER BY ingestion_timestamp) = 1
-"""
+LATE_DATA_RELOAD_SQL = FIRST_ARRIVALS_SQL
