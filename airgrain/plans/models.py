@@ -26,6 +26,7 @@ from airgrain.functions.aqi import aqi_category_cn, aqi_category_us
 from airgrain.functions.calendar import calendar_horizon, calendar_parts, date_spine
 from airgrain.functions.keys import surrogate_key
 from airgrain.functions.timestamps import parse_utc_timestamp, reading_date, reading_time
+from airgrain.session import prepare
 
 PLACE = ["city", "state", "country"]
 
@@ -69,6 +70,7 @@ def stg_air_quality(raw: DataFrame, strict: bool = False) -> DataFrame:
     the UTC date and ``HH:mm:ss`` time of the pollution reading. The pollution
     timestamp is parsed once and reused.
     """
+    prepare(raw.sparkSession)
     pollution_ts = parse_utc_timestamp("current__pollution__ts", strict=strict)
     parsed = raw.select(
         *PLACE,

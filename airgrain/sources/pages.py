@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airgrain.operators.normalize import conform_measurements
 from airgrain.schemas import PAGE_BODY_TYPE
+from airgrain.session import prepare
 
 
 def _envelope_ok(body) -> F.Column:
@@ -31,6 +32,7 @@ def unwrap_page_envelope(pages: DataFrame) -> dict[str, DataFrame]:
     that are not JSON objects or lack either key). An empty results array
     gives no rows and is not a reject. No paging rule applies here.
     """
+    prepare(pages.sparkSession)
     ok = _envelope_ok(F.col("body"))
     good = pages.where(ok).select(
         "response_id", "run_id", "page", "fetched_at", F.from_json(F.col("body"), PAGE_BODY_TYPE).alias("_doc")
@@ -112,6 +114,7 @@ def extract_measurements(pages: DataFrame) -> dict[str, DataFrame]:
     to decode are selected by a left semi join on response id against the
     walked metadata (one small row per page).
     """
+    prepare(pages.sparkSession)
     walked = walk_pages(pages)
     bodies = pages.where(F.col("status") == 200).join(walked["emitted"].select("response_id"), "response_id", "left_semi")
     decoded = bodies.select(

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrain.schemas import PLACE_LIST_BODY
+from airgrain.session import prepare
 
 
 def usable_place_responses(responses: DataFrame) -> DataFrame:
     """Responses with HTTP 200 whose JSON body reports success, with parsed ``data``."""
+    prepare(responses.sparkSession)
     parsed = responses.select("*", F.from_json(F.col("body"), PLACE_LIST_BODY).alias("_doc"))
     ok = (F.col("status") == 200) & F.coalesce(F.col("_doc.status") == F.lit("success"), F.lit(False))
     return parsed.where(ok)

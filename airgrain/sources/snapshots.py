@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrain.operators.normalize import flatten_geo_point, split_child_tables
+from airgrain.session import prepare
 from airgrain.schemas import CITY_BODY_PARSE_SCHEMA, CORRUPT_COLUMN, POLLUTION_TYPE, WEATHER_TYPE
 
 
@@ -23,6 +24,7 @@ def parse_city_responses(responses: DataFrame) -> DataFrame:
     ``data_keys`` are the top-level field names of ``data`` in body order.
     ``reason`` is NULL for a usable document.
     """
+    prepare(responses.sparkSession)
     doc = F.from_json(F.col("body"), CITY_BODY_PARSE_SCHEMA)
     keys = F.json_object_keys(F.get_json_object(F.col("body"), "$.data"))
     parsed = responses.select("*", doc.alias("_doc"), keys.alias("data_keys"))
