@@ -22,6 +22,25 @@ def surrogate_key(*cols) -> Column:
     return F.md5(F.concat_ws(SEPARATOR, *parts))
 
 
+
+def geography_key(city="city", state="state", country="country") -> Column:
+    """Surrogate key of a city: MD5 over city, state and country."""
+    return surrogate_key(city, state, country)
+
+
+def measurement_key(city="city", state="state", country="country", date="measurement_date",
+                    time="measurement_time") -> Column:
+    """Surrogate key of a reading: MD5 over the place, the UTC date as text and the time."""
+    d = F.col(date) if isinstance(date, str) else date
+    return surrogate_key(city, state, country, d.cast("string"), time)
+
+
+def date_key(date="measurement_date") -> Column:
+    """The date as ``yyyy-MM-dd`` text (NULL stays NULL)."""
+    d = F.col(date) if isinstance(date, str) else date
+    return d.cast("string")
+
+
 # Reference SQL (DuckDB) for the key jobs over the air_quality_raw view.
 _NULL_TEXT = f"'{NULL_SENTINEL}'"
 GEOGRAPHY_KEY_SQL = f"""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgrain.plans.models import PLACE
+from airgrain.session import checkpoint_root
 
 
 def first_per_key(df: DataFrame, keys: list[str], value: str, name: str, descending: bool = False) -> DataFrame:
@@ -27,6 +28,16 @@ def first_per_key(df: DataFrame, keys: list[str], value: str, name: str, descend
     return agg.select(*keys, F.when(~F.col("_has_null"), F.col("_min")).alias(name))
 
 
+def distinct_state_cities(cities: DataFrame) -> DataFrame:
+    """Distinct (state, country, city); NULL is a value."""
+    return cities.select("state", "country", "city").distinct()
+
+
+def distinct_country_states(states: DataFrame) -> DataFrame:
+    """Distinct (country, state); NULL is a value."""
+    return states.select("country", "state").distinct()
+
+
 def latest_per_city(raw: DataFrame) -> DataFrame:
     """Greatest pollution timestamp text per city, compared as text."""
     return first_per_key(raw, PLACE, "current__pollution__ts", "latest_pollution_ts", descending=True)
@@ -51,6 +62,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     counted rows are exactly the numbered ones, also after a lost executor.
     No step gathers the data in one task.
     """
+    checkpoint_root(df.sparkSession)
     pid, mid = "_pos_partition", "_pos_id"
     sorted_df = df.orderBy(*order).select("*", F.spark_partition_id().alias(pid), F.monotonically_increasing_id().alias(mid))
     sorted_df = sorted_df.checkpoint(eager=True)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from airgrain.functions.aqi import aqi_category_cn, aqi_category_us
 from airgrain.functions.calendar import calendar_horizon, calendar_parts, date_spine
-from airgrain.functions.keys import surrogate_key
+from airgrain.functions.keys import date_key, geography_key, measurement_key, surrogate_key
 from airgrain.functions.timestamps import parse_utc_timestamp, reading_date, reading_time
 from airgrain.session import prepare
 
@@ -178,11 +178,10 @@ def fact_air_quality(stg: DataFrame) -> DataFrame:
     fact rows (the uniqueness assertion reports them). Stateless, so it also
     applies to a stream of staging rows.
     """
-    date_text = F.col("measurement_date").cast("string")
     return stg.select(
-        surrogate_key(*PLACE, date_text, "measurement_time").alias("measurement_id"),
-        surrogate_key(*PLACE).alias("geography_id"),
-        date_text.alias("date_id"),
+        measurement_key().alias("measurement_id"),
+        geography_key().alias("geography_id"),
+        date_key("measurement_date").alias("date_id"),
         "pollution_timestamp",
         "weather_timestamp",
         "measurement_date",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airgrain.operators.normalize import conform_measurements
 from airgrain.schemas import PAGE_BODY_TYPE
-from airgrain.session import prepare
+from airgrain.session import checkpoint_root, prepare
 
 
 def _envelope_ok(body) -> F.Column:
@@ -74,18 +74,18 @@ def page_metadata(pages: DataFrame) -> DataFrame:
     return pages.select("run_id", "page", "response_id", "fetched_at", "status", valid.alias("valid"), last.alias("pages"))
 
 
-def walk_pages(pages: DataFrame) -> dict[str, DataFrame]:
+def walk_pages(pages: DataFrame, first_page: int = 1) -> dict[str, DataFrame]:
     """Apply the feed's paging rule to the stored pages of each run.
 
     For each (run_id, page) the earliest stored response with status 200 is
     used (429 and other errors were retried, so a later 200 replaces them).
-    Page ``p`` is emitted when pages ``1..p`` all have such a response and are
-    valid, and every page before ``p`` announced a next page
+    Page ``p`` is emitted when pages ``first_page..p`` all have such a response
+    and are valid, and every page before ``p`` announced a next page
     (``q + 1 <= meta.pages``). Returns ``emitted`` (run_id, page,
     response_id, fetched_at) and ``malformed`` (the stopping page of a run when
     it is present but not valid).
     """
-    meta = page_metadata(pages.where(F.col("status") == 200))
+    meta = page_metadata(pages.where((F.col("status") == 200) & (F.col("page") >= first_page)))
     chosen = meta.groupBy("run_id", "page").agg(
         F.min_by(F.struct("response_id", "fetched_at", "valid", "pages"), F.struct("fetched_at", "response_id")).alias("_p")
     ).select("run_id", "page", "_p.*")
@@ -98,7 +98,7 @@ def walk_pages(pages: DataFrame) -> dict[str, DataFrame]:
         F.sum(F.when(~F.col("valid"), 1).otherwise(0)).over(upto).alias("_bad"),
         F.coalesce(F.sum(F.when(~cont, 1).otherwise(0)).over(before), F.lit(0)).alias("_stopped"),
     )
-    reachable = (F.col("_seen") == F.col("page")) & (F.col("_stopped") == 0)
+    reachable = (F.col("_seen") == F.col("page") - (first_page - 1)) & (F.col("_stopped") == 0)
     emitted = walked.where(reachable & (F.col("_bad") == 0)).select("run_id", "page", "response_id", "fetched_at")
     malformed = walked.where(reachable & ~F.col("valid") & (F.col("_bad") == 1)).select(
         "run_id", "page", "response_id", F.lit("malformed_page").alias("reason")
@@ -106,7 +106,7 @@ def walk_pages(pages: DataFrame) -> dict[str, DataFrame]:
     return {"emitted": emitted, "malformed": malformed}
 
 
-def extract_measurements(pages: DataFrame) -> dict[str, DataFrame]:
+def extract_measurements(pages: DataFrame, first_page: int = 1) -> dict[str, DataFrame]:
     """Conformed measurements with coordinates from the stored pages of each run.
 
     Returns ``rows`` (run_id, page and the conformed measurement columns; a
@@ -115,7 +115,7 @@ def extract_measurements(pages: DataFrame) -> dict[str, DataFrame]:
     walked metadata (one small row per page).
     """
     prepare(pages.sparkSession)
-    walked = walk_pages(pages)
+    walked = walk_pages(pages, first_page)
     bodies = pages.where(F.col("status") == 200).join(walked["emitted"].select("response_id"), "response_id", "left_semi")
     decoded = bodies.select(
         "run_id", "page", "fetched_at", F.explode(F.from_json(F.col("body"), PAGE_BODY_TYPE)["results"]).alias("r")
@@ -125,6 +125,80 @@ def extract_measurements(pages: DataFrame) -> dict[str, DataFrame]:
     return {"rows": rows, "malformed": walked["malformed"]}
 
 
+def source_paged_measurements(spark, fetch, limit: int = 10000, page: int = 1, days: int = 7,
+                               parameters=None, countries=None, cities=None, as_of=None, run_id: int = 0,
+                               rate: float = 5.0, tasks: int = 1, retries: int = 3, backoff: float = 5.0) -> dict:
+    """Fetch the paged measurement feed with ``fetch`` and decode it.
+
+    Requests carry the lookback window (``days`` whole UTC days before
+    ``as_of``), the pollutant, country and city lists, ``limit`` as the page
+    size, ascending time order and the coordinates requirement. The first
+    page is fetched alone to learn ``meta.pages``; the remaining pages are
+    then fetched in parallel as one keyed lookup per page number, and the
+    stored responses are walked with the feed's paging rule starting at
+    ``page``. The same filters are also applied to the decoded rows.
+
+    Returns ``responses`` (the fetched pages in the stored page shape; write
+    them out before reuse, since every action would fetch again), ``rows``
+    and ``malformed``.
+    """
+    import datetime as dt
+
+    from airgrain.operators import filters as _filters
+    from airgrain.sources.rest import rest_lookup
+
+    end = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else (as_of or dt.datetime.now(dt.timezone.utc).date())
+    start = end - dt.timedelta(days=days)
+    wanted = list(parameters) if parameters else _filters.DEFAULT_POLLUTANTS
+    fixed = {
+        "limit": limit,
+        "date_from": start.isoformat(),
+        "date_to": end.isoformat(),
+        "parameter": ",".join(wanted),
+        "country": ",".join(countries or []),
+        "city": ",".join(cities or []),
+        "has_geo": "true",
+        "order_by": "datetime",
+        "sort": "asc",
+    }
+
+    def requests(page_numbers: DataFrame) -> DataFrame:
+        return page_numbers.select(
+            F.col("id").alias("page"), *[F.lit(v).alias(k) for k, v in fixed.items()]
+        )
+
+    names = {k: k for k in fixed} | {"page": "page"}
+    checkpoint_root(spark)
+    # Responses are checkpointed (written to the shared checkpoint folder)
+    # before they are read again, so no page is requested twice.
+    first = rest_lookup(requests(spark.range(page, page + 1)), "measurements", names, fetch,
+                        rate=rate, tasks=1, retries=retries, backoff=backoff).checkpoint(eager=True)
+    last = first.select(F.get_json_object("body", "$.meta.pages").try_cast("bigint").alias("n")).first()["n"]
+    fetched = first
+    if last is not None and last > page:
+        rest = rest_lookup(requests(spark.range(page + 1, last + 1)), "measurements", names, fetch,
+                           rate=rate, tasks=tasks, retries=retries, backoff=backoff)
+        fetched = first.unionByName(rest)
+    responses = fetched.select(
+        (F.lit(run_id).cast("bigint") * 1_000_000 + F.col("page")).alias("response_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.col("page").cast("bigint").alias("page"),
+        F.lit(limit).cast("bigint").alias("page_limit"),
+        F.lit(fixed["date_from"]).alias("date_from"),
+        F.lit(fixed["date_to"]).alias("date_to"),
+        "fetched_at",
+        "status",
+        "body",
+    ).checkpoint(eager=True)
+    out = extract_measurements(responses, first_page=page)
+    rows = out["rows"]
+    rows = _filters.filter_pollutants(rows, wanted)
+    rows = _filters.filter_countries(rows, countries)
+    rows = _filters.filter_cities(rows, cities)
+    rows = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return {"responses": responses, "rows": rows, "malformed": out["malformed"]}
+
+
 # Reference SQL (DuckDB) over the measurement_pages view.
 _ENVELOPE_OK = """CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
   THEN list_contains(json_keys(body), 'results') AND list_contains(json_keys(body), 'meta') ELSE false END"""

@@ -38,6 +38,16 @@ def place_response_rejects(responses: DataFrame) -> DataFrame:
     )
 
 
+def inherit_parent_keys(df: DataFrame, children: str, fields: list[str], prefix: str | None = None) -> DataFrame:
+    """One row per element of the array of structs ``children``, carrying the parent's ``fields``.
+
+    With ``prefix`` the carried fields are named ``_<prefix>_<field>``; by
+    default they keep their names.
+    """
+    carried = [F.col(f).alias(f"_{prefix}_{f}" if prefix else f) for f in fields]
+    return df.select(*carried, F.inline(children))
+
+
 def source_countries(responses: DataFrame) -> DataFrame:
     """Country names listed by countries-level responses (one row per element)."""
     ok = usable_place_responses(responses.where(F.col("level") == "countries"))
@@ -48,7 +58,9 @@ def source_states(responses: DataFrame, countries: DataFrame) -> DataFrame:
     """(country, state) of states-level responses whose country is listed."""
     ok = usable_place_responses(responses.where(F.col("level") == "states"))
     listed = countries.select("country").distinct()
-    rows = ok.select(F.col("country"), F.inline("_doc.data").alias("_c", "state", "_city")).select("country", "state")
+    rows = inherit_parent_keys(ok, "_doc.data", ["country"], prefix="p").select(
+        F.col("_p_country").alias("country"), "state"
+    )
     return rows.join(listed, "country", "left_semi")
 
 
@@ -56,8 +68,8 @@ def source_cities(responses: DataFrame, states: DataFrame) -> DataFrame:
     """(country, state, city) of cities-level responses whose parameters name a listed state."""
     ok = usable_place_responses(responses.where(F.col("level") == "cities"))
     listed = states.select("country", "state").distinct()
-    rows = ok.select("country", "state", F.inline("_doc.data").alias("_c", "_s", "city")).select(
-        "country", "state", "city"
+    rows = inherit_parent_keys(ok, "_doc.data", ["country", "state"], prefix="p").select(
+        F.col("_p_country").alias("country"), F.col("_p_state").alias("state"), "city"
     )
     return rows.join(listed, ["country", "state"], "left_semi")
 

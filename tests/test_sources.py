@@ -205,3 +205,31 @@ def test_rest_lookup_retries_and_reports(spark):
                                           rate=100.0, retries=2, backoff=0.0).collect()}
     assert out["S1"].status == 200 and out["S1"].error is None
     assert out["S2"].status == 404 and out["S2"].error == "http 404"
+
+
+def make_feed(pages_meta, counts):
+    """A made-up paged feed: page p returns counts[p-1] records and meta.pages from pages_meta(p)."""
+
+    def fetch(path, params):
+        p = int(params["page"])
+        if p > len(counts):
+            return 200, json.dumps({"meta": {"pages": len(counts)}, "results": []})
+        start = sum(counts[: p - 1])
+        records = [_record(start + i + 1) for i in range(counts[p - 1])]
+        meta = {"found": sum(counts)}
+        if pages_meta(p) is not None:
+            meta["pages"] = pages_meta(p)
+        return 200, json.dumps({"meta": meta, "results": records})
+
+    return fetch
+
+
+@pytest.mark.parametrize(
+    "pages_meta,start,expected",
+    [(lambda p: 3, 1, 5), (lambda p: 3, 2, 3), (lambda p: None if p == 1 else 3, 1, 2)],
+)
+def test_live_paged_source(spark, pages_meta, start, expected):
+    out = pages.source_paged_measurements(spark, make_feed(pages_meta, [2, 2, 1]), limit=2, page=start,
+                                          as_of="2025-01-10", parameters=["pm25"], rate=1000.0, backoff=0.0)
+    assert out["rows"].count() == expected
+    assert out["responses"].where(F.col("status") == 200).count() >= 1
