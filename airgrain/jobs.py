@@ -245,6 +245,18 @@ def approx_distinct_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_distinct_cities(_raw(spark, tables_dir))
 
 
+def measurement_value_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.measurement_value_flags(_measurements(spark, tables_dir))
+
+
+def aqi_by_wind_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.aqi_by_wind_band(_mart(spark, tables_dir))
+
+
+def city_reporting_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.city_reporting_coverage(_raw(spark, tables_dir))
+
+
 def hourly_pollutant_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hourly_pollutant_means(_measurements(spark, tables_dir))
 

@@ -25,7 +25,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Pruning a from_json schema down to the fields a query reads would also
     # drop the fields whose type mismatch sets the corrupt-record column, so
     # documents with such values would pass as clean. Keep the full schema.

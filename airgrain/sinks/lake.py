@@ -17,31 +17,27 @@ from airgrain import schemas
 from airgrain.functions.calendar import partition_date_parts
 from airgrain.session import prepare
 
-# Files per load day when landing many days at once: a day is spread over
-# this many writer tasks (by a hash of the row id, so a retried task
-# rewrites the same rows) instead of landing whole in one task.
-FILES_PER_DAY = 8
-
-
 def with_partition_columns(df: DataFrame, date_col: str = "load_date") -> DataFrame:
     """Add the zero-padded ``year``, ``month`` and ``day`` text of ``date_col``."""
     year, month, day = partition_date_parts(date_col)[:3]
     return df.select("*", year, month, day)
 
 
-def land_daily_partitions(df: DataFrame, root: str, files_per_day: int = FILES_PER_DAY,
-                          observation: Observation | None = None) -> str:
+def land_daily_partitions(df: DataFrame, root: str, observation: Observation | None = None) -> str:
     """Write snapshot rows to the lake under ``root`` by load day.
 
     Replaces only the day folders present in ``df``; other days are left
     alone. Returns ``root``. Pass an ``Observation`` to have the write itself
     count the rows it wrote.
+
+    The write is map-side: each task writes its own rows into the day folders
+    they belong to, so there is no shuffle, and a day holding a large share
+    of the rows is written by every task that holds part of it rather than by
+    one task. A daily load holds one day, so it writes one file per task.
     """
     spark = df.sparkSession
     prepare(spark)
     out = with_partition_columns(df.select(*schemas.RAW_COLUMNS))
-    salt = F.pmod(F.xxhash64(F.coalesce(F.col("row_id"), F.lit(""))), F.lit(files_per_day))
-    out = out.repartition("year", "month", "day", salt)
     if observation is not None:
         out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
     (

@@ -37,10 +37,19 @@ def _batch_writer(spark: SparkSession, target: str, keys, schema: StructType, ti
     target_schema = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_copies(batch, keys)
-        bounds = first.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
+        # The batch is read twice (its reading-time range, then the write), so
+        # it is kept in memory for the duration of this call.
+        batch.persist()
+        try:
+            _write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        bounds = batch.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
         if bounds is None or bounds["lo"] is None:
             return
+        first = earliest_copies(batch, keys)
         new = first
         if path_exists(spark, target):
             seen = spark.read.schema(target_schema).parquet(target)
