@@ -11,7 +11,7 @@ then selected with a join on their response id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrain.operators.normalize import conform_measurements
@@ -79,28 +79,40 @@ def walk_pages(pages: DataFrame, first_page: int = 1) -> dict[str, DataFrame]:
 
     For each (run_id, page) the earliest stored response with status 200 is
     used (429 and other errors were retried, so a later 200 replaces them).
-    Page ``p`` is emitted when pages ``first_page..p`` all have such a response
-    and are valid, and every page before ``p`` announced a next page
+    Page ``p`` is emitted when pages ``first_page..p`` all have such a
+    response and are valid, and every page before ``p`` announced a next page
     (``q + 1 <= meta.pages``). Returns ``emitted`` (run_id, page,
-    response_id, fetched_at) and ``malformed`` (the stopping page of a run when
-    it is present but not valid).
+    response_id, fetched_at) and ``malformed`` (the stopping page of a run
+    when it is present but not valid).
+
+    The walk needs no ordering within a run. Each run stops at its first
+    break: an invalid page ``q`` breaks at ``q``; a valid page that announces
+    no next page breaks at ``q + 1``; a missing page breaks where it is
+    missing, found by an anti join of each page's successor against the
+    stored pages. The first break is a ``min`` per run (partial aggregate),
+    and a page is emitted when it lies before it. So a run with millions of
+    pages never has to sit in one task, as it would under a running window.
     """
     meta = page_metadata(pages.where((F.col("status") == 200) & (F.col("page") >= first_page)))
     chosen = meta.groupBy("run_id", "page").agg(
         F.min_by(F.struct("response_id", "fetched_at", "valid", "pages"), F.struct("fetched_at", "response_id")).alias("_p")
     ).select("run_id", "page", "_p.*")
-    cont = F.col("valid") & F.coalesce(F.col("page") + 1 <= F.col("pages"), F.lit(False))
-    upto = Window.partitionBy("run_id").orderBy("page").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.partitionBy("run_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    walked = chosen.select(
-        "*",
-        F.count(F.lit(1)).over(upto).alias("_seen"),
-        F.sum(F.when(~F.col("valid"), 1).otherwise(0)).over(upto).alias("_bad"),
-        F.coalesce(F.sum(F.when(~cont, 1).otherwise(0)).over(before), F.lit(0)).alias("_stopped"),
+    cont = F.coalesce(F.col("page") + 1 <= F.col("pages"), F.lit(False))
+    breaks_invalid = chosen.where(~F.col("valid")).select("run_id", F.col("page").alias("at"))
+    breaks_last = chosen.where(F.col("valid") & ~cont).select("run_id", (F.col("page") + 1).alias("at"))
+    present = chosen.select("run_id", F.col("page").alias("at"))
+    before_first = present.select("run_id").distinct().select("run_id", F.lit(first_page - 1).cast("bigint").alias("page"))
+    successors = chosen.select("run_id", "page").unionByName(before_first).select(
+        "run_id", (F.col("page") + 1).alias("at")
+    )
+    breaks_gap = successors.join(present, ["run_id", "at"], "left_anti")
+    first_break = (
+        breaks_invalid.unionByName(breaks_last).unionByName(breaks_gap)
+        .groupBy("run_id").agg(F.min("at").alias("_break"))
     )
-    reachable = (F.col("_seen") == F.col("page") - (first_page - 1)) & (F.col("_stopped") == 0)
-    emitted = walked.where(reachable & (F.col("_bad") == 0)).select("run_id", "page", "response_id", "fetched_at")
-    malformed = walked.where(reachable & ~F.col("valid") & (F.col("_bad") == 1)).select(
+    walked = chosen.join(first_break, "run_id")
+    emitted = walked.where(F.col("page") < F.col("_break")).select("run_id", "page", "response_id", "fetched_at")
+    malformed = walked.where((F.col("page") == F.col("_break")) & ~F.col("valid")).select(
         "run_id", "page", "response_id", F.lit("malformed_page").alias("reason")
     )
     return {"emitted": emitted, "malformed": malformed}
@@ -127,7 +139,7 @@ def extract_measurements(pages: DataFrame, first_page: int = 1) -> dict[str, Dat
 
 def source_paged_measurements(spark, fetch, limit: int = 10000, page: int = 1, days: int = 7,
                                parameters=None, countries=None, cities=None, as_of=None, run_id: int = 0,
-                               rate: float = 5.0, tasks: int = 1, retries: int = 3, backoff: float = 5.0) -> dict:
+                               rate: float = 5.0, tasks: int = 4, retries: int = 3, backoff: float = 5.0) -> dict:
     """Fetch the paged measurement feed with ``fetch`` and decode it.
 
     Requests carry the lookback window (``days`` whole UTC days before

@@ -63,7 +63,7 @@ def _call(fetch, path: str, params: dict, retries: int, backoff: float, sleep) -
 
 
 def rest_lookup(parents: DataFrame, path: str, params: dict[str, str], fetch: Callable[[str, dict], tuple],
-                rate: float = 5.0, tasks: int = 1, retries: int = 3, backoff: float = 5.0,
+                rate: float = 5.0, tasks: int = 4, retries: int = 3, backoff: float = 5.0,
                 sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """One request per parent row; returns the parent columns plus status, body, error, fetched_at.
 

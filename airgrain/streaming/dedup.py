@@ -9,17 +9,18 @@ target's rows whose reading time lies inside the batch's own reading-time
 range, a bounded, pushed-down slice of the target however long the stream
 runs, and exact for repeats of any age.
 
-Each batch is written to its own ``batch_id=`` folder with dynamic partition
-overwrite, and the anti join only looks at earlier batches, so a batch that
-is replayed after a failure rewrites the same rows instead of adding them
-twice.
+The target is partitioned by reading day and batch. The anti join reads only
+the reading-day folders of the batch's range (partition pruning), and only
+earlier batches. Each batch replaces its own ``batch_id=`` folders with
+dynamic partition overwrite, so a batch replayed after a failure rewrites the
+same rows instead of adding them twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from airgrain import schemas
 from airgrain.operators.reports import FIRST_ARRIVALS_SQL, first_arrivals
@@ -33,8 +34,15 @@ def earliest_copies(df: DataFrame, keys=READING_KEY) -> DataFrame:
     return first_arrivals(df, keys)
 
 
+def _target_schema(schema: StructType) -> StructType:
+    return StructType(
+        list(schema.fields)
+        + [StructField("reading_day", DateType(), True), StructField("batch_id", LongType(), True)]
+    )
+
+
 def _batch_writer(spark: SparkSession, target: str, keys, schema: StructType, time_col: str):
-    target_schema = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
+    target_schema = _target_schema(schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch is read twice (its reading-time range, then the write), so
@@ -52,13 +60,24 @@ def _batch_writer(spark: SparkSession, target: str, keys, schema: StructType, ti
         first = earliest_copies(batch, keys)
         new = first
         if path_exists(spark, target):
-            seen = spark.read.schema(target_schema).parquet(target)
-            seen = seen.where(
-                (F.col("batch_id") < batch_id) & F.col(time_col).between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+            lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
+            seen = spark.read.schema(target_schema).parquet(target).where(
+                F.col("reading_day").between(F.to_date(lo), F.to_date(hi))
+                & (F.col("batch_id") < batch_id)
+                & F.col(time_col).between(lo, hi)
             ).select(*keys)
             new = first.join(seen, list(keys), "left_anti")
-        out = new.select(*schema.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target)
+        out = new.select(
+            *schema.fieldNames(),
+            F.to_date(time_col).alias("reading_day"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("reading_day", "batch_id")
+            .parquet(target)
+        )
 
     return write_batch
 
@@ -85,9 +104,8 @@ def late_data_reload(spark: SparkSession, source_root: str, target: str, checkpo
 
 
 def read_deduplicated(spark: SparkSession, target: str, schema: StructType = schemas.MEASUREMENTS_SCHEMA) -> DataFrame:
-    """The deduplicated readings written so far, without the batch column."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
-    return spark.read.schema(full).parquet(target).select(*schema.fieldNames())
+    """The deduplicated readings written so far, without the partition columns."""
+    return spark.read.schema(_target_schema(schema)).parquet(target).select(*schema.fieldNames())
 
 
 def drop_refetched(df: DataFrame, keys=READING_KEY) -> DataFrame:
