@@ -394,9 +394,11 @@ def store_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_data_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the measurements by ingestion day and keep each reading's first arrival."""
-    m = _measurements(spark, tables_dir)
-    source = loads.land_measurements(m, workspace(spark, "measurement-source"))
+    """Stream the stored measurement table and keep each reading's first arrival."""
+    from airgrain.session import table_path
+    from airgrain.sources.tables import stream_path
+
+    source = stream_path(spark, table_path(tables_dir, "measurements"))
     target, checkpoint = workspace(spark, "measurements-dedup"), workspace(spark, "measurements-dedup-checkpoint")
     dedup.late_data_reload(spark, source, target, checkpoint)
     dedup.late_data_reload(spark, source, target, checkpoint)  # a restart finds nothing new

@@ -74,35 +74,66 @@ WAREHOUSE_ASSERTIONS = [
 ]
 
 
+def _model_checks(df: DataFrame, model: str, items: list[Assertion]) -> DataFrame:
+    """Failure counts of one model's assertions in a single pass.
+
+    With a uniqueness check on column ``c``, the model is grouped once by
+    ``c`` (partial + final aggregate); the group counts give both the
+    duplicated values and the NULL count of ``c``, and the NULL counts of the
+    model's other not-null columns ride along as group sums. Without one, a
+    single global aggregate counts the NULLs.
+    """
+    uniques = [a for a in items if a.check == "unique"]
+    key = uniques[0].column if uniques else None
+    others = [a.column for a in items if a.check == "not_null" and a.column != key]
+    others = list(dict.fromkeys(others))
+    if key is None:
+        totals = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in others])
+    else:
+        groups = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others]
+        )
+        totals = groups.agg(
+            F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias(f"unique_{key}"),
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias(f"null_{key}"),
+            *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"null_{c}") for c in others],
+        )
+    extra = [a for a in uniques[1:]]
+    picked = []
+    for a in items:
+        if a in extra:
+            continue
+        name = f"unique_{a.column}" if a.check == "unique" else f"null_{a.column}"
+        picked.append((a, name))
+    stack = ", ".join(f"'{a.column}', '{a.check}', CAST({name} AS BIGINT)" for a, name in picked)
+    rows = totals.selectExpr(f"stack({len(picked)}, {stack}) AS (column, check, failures)")
+    parts = [rows.select(F.lit(model).alias("model"), "column", "check", "failures")]
+    for a in extra:
+        failures = check_unique(df, a.column).agg(F.count(F.lit(1)).alias("failures"))
+        parts.append(failures.select(F.lit(model).alias("model"), F.lit(a.column).alias("column"),
+                                     F.lit("unique").alias("check"), "failures"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def quality_report(tables: dict[str, DataFrame], assertions=WAREHOUSE_ASSERTIONS) -> DataFrame:
     """One row per assertion: model, column, check, failures and passed.
 
     For ``unique`` the failures are the distinct non-NULL values held by more
-    than one row; for ``not_null`` the NULL rows. The not-null checks of one
-    table share a single aggregate pass.
+    than one row; for ``not_null`` the NULL rows. Each model is read once for
+    all of its assertions (see ``_model_checks``).
     """
-    parts = []
-    not_null: dict[str, list[Assertion]] = {}
+    by_model: dict[str, list[Assertion]] = {}
     for a in assertions:
-        if a.check == "unique":
-            failures = check_unique(tables[a.model], a.column).agg(F.count(F.lit(1)).alias("failures"))
-            parts.append(failures.select(F.lit(a.model).alias("model"), F.lit(a.column).alias("column"),
-                                         F.lit(a.check).alias("check"), "failures"))
-        elif a.check == "not_null":
-            not_null.setdefault(a.model, []).append(a)
-        else:
+        if a.check not in ("unique", "not_null"):
             raise ValueError(f"unknown check {a.check!r}")
-    for model, items in not_null.items():
-        counts = tables[model].agg(
-            *[F.count_if(F.col(a.column).isNull()).alias(f"_c{i}") for i, a in enumerate(items)]
-        )
-        stack = ", ".join(f"'{a.column}', _c{i}" for i, a in enumerate(items))
-        rows = counts.selectExpr(f"stack({len(items)}, {stack}) AS (column, failures)")
-        parts.append(rows.select(F.lit(model).alias("model"), "column", F.lit("not_null").alias("check"), "failures"))
+        by_model.setdefault(a.model, []).append(a)
+    parts = [_model_checks(tables[model], model, items) for model, items in by_model.items()]
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    report = report.select("model", "column", "check", F.col("failures").cast("bigint").alias("failures"))
     report = report.withColumn("passed", F.col("failures") == 0)
     return report.select(*[F.col(f.name).cast(f.dataType) for f in QUALITY_REPORT_SCHEMA.fields])
 

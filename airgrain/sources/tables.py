@@ -39,3 +39,21 @@ def scan_raw(spark: SparkSession, table_or_path: str) -> DataFrame:
     else:
         df = spark.table(table_or_path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RAW_SCHEMA.fields])
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can read for a stored table.
+
+    A table stored as a folder streams as is: every file added to it later is
+    a new input. A table stored as a single file is given as a one-file glob,
+    since a file stream needs a folder or a pattern.
+    """
+    from airgrain.session import path_exists
+
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if path_exists(spark, path) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    head, last = path[:-1], path[-1]
+    return f"{head}[{last}]"

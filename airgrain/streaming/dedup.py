@@ -9,18 +9,19 @@ target's rows whose reading time lies inside the batch's own reading-time
 range, a bounded, pushed-down slice of the target however long the stream
 runs, and exact for repeats of any age.
 
-The target is partitioned by reading day and batch. The anti join reads only
-the reading-day folders of the batch's range (partition pruning), and only
-earlier batches. Each batch replaces its own ``batch_id=`` folders with
-dynamic partition overwrite, so a batch replayed after a failure rewrites the
-same rows instead of adding them twice.
+The target is partitioned by batch, and each batch's files are sorted by
+reading time, so the Parquet row-group statistics let the anti join's range
+predicate skip everything outside the batch's reading-time range. The anti
+join only reads earlier batches, and each batch replaces its own
+``batch_id=`` folder with dynamic partition overwrite, so a batch replayed
+after a failure rewrites the same rows instead of adding them twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from airgrain import schemas
 from airgrain.operators.reports import FIRST_ARRIVALS_SQL, first_arrivals
@@ -35,10 +36,7 @@ def earliest_copies(df: DataFrame, keys=READING_KEY) -> DataFrame:
 
 
 def _target_schema(schema: StructType) -> StructType:
-    return StructType(
-        list(schema.fields)
-        + [StructField("reading_day", DateType(), True), StructField("batch_id", LongType(), True)]
-    )
+    return StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
 
 
 def _batch_writer(spark: SparkSession, target: str, keys, schema: StructType, time_col: str):
@@ -62,20 +60,15 @@ def _batch_writer(spark: SparkSession, target: str, keys, schema: StructType, ti
         if path_exists(spark, target):
             lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
             seen = spark.read.schema(target_schema).parquet(target).where(
-                F.col("reading_day").between(F.to_date(lo), F.to_date(hi))
-                & (F.col("batch_id") < batch_id)
-                & F.col(time_col).between(lo, hi)
+                (F.col("batch_id") < batch_id) & F.col(time_col).between(lo, hi)
             ).select(*keys)
             new = first.join(seen, list(keys), "left_anti")
-        out = new.select(
-            *schema.fieldNames(),
-            F.to_date(time_col).alias("reading_day"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
+        out = new.select(*schema.fieldNames(), F.lit(batch_id).cast("bigint").alias("batch_id"))
         (
-            out.write.mode("overwrite")
+            out.sortWithinPartitions(time_col)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("reading_day", "batch_id")
+            .partitionBy("batch_id")
             .parquet(target)
         )
 
