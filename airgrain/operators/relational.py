@@ -98,12 +98,35 @@ def order_by_time(df: DataFrame) -> DataFrame:
 
 
 def page_slice(df: DataFrame, limit: int = 10000, page: int = 1) -> DataFrame:
-    """One 1-based page of the time-ordered measurements; ``limit`` is the page size."""
+    """One 1-based page of the time-ordered measurements; ``limit`` is the page size.
+
+    The order starts with ``date_utc``, so the first ``page * limit`` rows
+    are exactly the rows up to some reading time. An approximate percentile
+    (a partial aggregate) proposes such a time, an exact count confirms the
+    prefix holds enough rows (widening the guess if not), and only that
+    prefix is sorted and numbered. A page near the end falls back to
+    numbering the whole table. Every step is distributed; only scalars
+    (a count and a time) reach the driver.
+    """
     if limit < 1 or page < 1:
         raise ValueError("limit and page must be positive")
     first = (page - 1) * limit + 1
-    ordered = order_by_time(df)
-    return ordered.where(F.col("position").between(first, first + limit - 1))
+    last = page * limit
+    source = df
+    total = df.count()
+    fraction = 2.0 * last / total if total else 1.0
+    while fraction < 0.5:
+        micros = F.unix_micros("date_utc")
+        cutoff = df.agg(F.percentile_approx(micros, fraction, 10000).alias("t")).first()["t"]
+        if cutoff is None:
+            break
+        prefix = df.where(F.unix_micros("date_utc") <= F.lit(cutoff))
+        if prefix.count() >= last:
+            source = prefix
+            break
+        fraction *= 2
+    ordered = order_by_time(source)
+    return ordered.where(F.col("position").between(first, last))
 
 
 def union_loads(*dfs: DataFrame) -> DataFrame:

@@ -77,14 +77,19 @@ def _batch_writer(spark: SparkSession, target: str, keys, schema: StructType, ti
 
 def late_data_reload(spark: SparkSession, source_root: str, target: str, checkpoint: str,
                      keys=READING_KEY, schema: StructType = schemas.MEASUREMENTS_SCHEMA,
-                     time_col: str = "date_utc") -> None:
+                     time_col: str = "date_utc", max_files_per_trigger: int | None = None) -> None:
     """Stream measurement files from ``source_root`` and keep the first arrival of each reading.
 
     Runs every available file, then stops. Restarting from ``checkpoint``
-    resumes after the last committed batch.
+    resumes after the last committed batch. ``max_files_per_trigger`` bounds
+    each micro-batch; files are taken oldest first, so arrival order is kept
+    across batches.
     """
     prepare(spark)
-    stream = spark.readStream.schema(schema).parquet(source_root).select(*schema.fieldNames())
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source_root).select(*schema.fieldNames())
     query = (
         stream.writeStream.foreachBatch(_batch_writer(spark, target, keys, schema, time_col))
         .option("checkpointLocation", checkpoint)

@@ -41,19 +41,25 @@ def run_available(stream: DataFrame, target: str, checkpoint: str, name: str | N
     return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
 
 
-def incremental_load(spark: SparkSession, lake_root: str, target: str, checkpoint: str) -> int:
-    """Load newly landed lake files into the raw table at ``target``; returns rows loaded."""
-    stream = lake_stream(spark, lake_root).select(*schemas.RAW_COLUMNS)
+def incremental_load(spark: SparkSession, lake_root: str, target: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> int:
+    """Load newly landed lake files into the raw table at ``target``; returns rows loaded.
+
+    ``max_files_per_trigger`` bounds each micro-batch; a run still processes
+    everything available, in as many batches as needed.
+    """
+    stream = lake_stream(spark, lake_root, max_files_per_trigger).select(*schemas.RAW_COLUMNS)
     return run_available(stream, target, checkpoint)
 
 
-def streaming_fact(spark: SparkSession, lake_root: str, target: str, checkpoint: str) -> int:
+def streaming_fact(spark: SparkSession, lake_root: str, target: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None) -> int:
     """Append the fact rows of newly landed lake files to the fact table at ``target``.
 
     The fact is a stateless projection of each raw row, so the streamed fact
     equals the batch fact over the same rows.
     """
-    stream = lake_stream(spark, lake_root)
+    stream = lake_stream(spark, lake_root, max_files_per_trigger)
     return run_available(fact_air_quality(stg_air_quality(stream)), target, checkpoint)
 
 

@@ -160,3 +160,26 @@ def test_fact_plan_has_no_shuffle_and_mart_broadcasts(spark, raw):
     mart.write.format("noop").mode("overwrite").save()
     assert "BroadcastHashJoin" in mart._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in mart._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dedup_with_one_file_per_batch(spark):
+    m = read_table(spark, data_dir("sf0.001"), "measurements")
+    source, target, ckpt = _scratch("src"), _scratch("dedup"), _scratch("ckpt")
+    for lo, hi in (("2025-01-01", "2025-02-01"), ("2025-02-01", "2025-03-01"), ("2025-03-01", "2025-05-01")):
+        part = m.where(F.col("ingestion_timestamp").between(F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp"))
+                       & (F.col("ingestion_timestamp") < F.lit(hi).cast("timestamp")))
+        part.coalesce(1).write.mode("append").parquet(source)
+    dedup.late_data_reload(spark, source, target, ckpt, max_files_per_trigger=1)
+    assert rows_of(dedup.read_deduplicated(spark, target)) == rows_of(dedup.drop_refetched(m))
+
+
+def test_filters_reach_the_scan(spark):
+    m = read_table(spark, data_dir("sf0.001"), "measurements")
+    from airgrain.operators import filters
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = filters.filter_countries(filters.filter_lookback(m, "2025-03-08"), ["XA"])._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters: ["):]
+    assert "EqualTo(country,XA)" in pushed or "In(country" in pushed
+    assert "GreaterThanOrEqual(date_utc" in pushed and "LessThan(date_utc" in pushed
+    assert "ReadSchema" in plan
