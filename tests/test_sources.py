@@ -233,3 +233,46 @@ def test_live_paged_source(spark, pages_meta, start, expected):
                                           as_of="2025-01-10", parameters=["pm25"], rate=1000.0, backoff=0.0)
     assert out["rows"].count() == expected
     assert out["responses"].where(F.col("status") == 200).count() >= 1
+
+
+# A made-up place hierarchy served by a fake API for the crawl tests.
+HIERARCHY = {"A": {"S1": ["c1", "c2"], "S2": ["c3"]}, "B": {"S3": ["c4"]}}
+
+
+def hierarchy_fetch(path, params):
+    if path == "countries":
+        return 200, json.dumps({"status": "success", "data": [{"country": c} for c in HIERARCHY]})
+    if path == "states":
+        states = HIERARCHY.get(params["country"], {})
+        return 200, json.dumps({"status": "success", "data": [{"state": s} for s in states]})
+    if path == "cities":
+        key = (params["country"], params["state"])
+        hierarchy_fetch.calls[key] = hierarchy_fetch.calls.get(key, 0) + 1
+        if key == ("B", "S3") and hierarchy_fetch.calls[key] == 1:
+            return 429, json.dumps({"status": "fail", "data": {"message": "too_many_requests"}})
+        cities = HIERARCHY[params["country"]][params["state"]]
+        return 200, json.dumps({"status": "success", "data": [{"city": c} for c in cities]})
+    doc = {"city": params["city"], "state": params["state"], "country": params["country"],
+           "location": {"type": "Point", "coordinates": [1.5, 2.5]},
+           "current": {"pollution": {"ts": "2025-01-01T00:00:00Z", "aqius": 10, "mainus": "p2", "aqicn": 8, "maincn": "p2"}}}
+    return 200, json.dumps({"status": "success", "data": doc})
+
+
+hierarchy_fetch.calls = {}
+
+
+def failing_fetch(path, params):
+    raise AssertionError("a stored level was fetched again")
+
+
+def test_live_crawl_stores_levels_and_resumes(spark, tmp_path):
+    from airgrain.sources import crawl
+
+    root = str(tmp_path / "crawl")
+    out = crawl.crawl(spark, hierarchy_fetch, root, rate=1000.0, backoff=0.0)
+    assert sorted(map(tuple, out["places"].collect())) == [("A", "S1", "c1"), ("A", "S1", "c2"), ("A", "S2", "c3"), ("B", "S3", "c4")]
+    rows = snapshots.extract_city_snapshots(out["city"])["rows"].collect()
+    assert sorted(r.city for r in rows) == ["c1", "c2", "c3", "c4"]
+    assert {(r.geo_longitude, r.geo_latitude) for r in rows} == {(1.5, 2.5)}
+    again = crawl.crawl(spark, failing_fetch, root, rate=1000.0, backoff=0.0)
+    assert again["city"].count() == 4
