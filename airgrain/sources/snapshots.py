@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airgrain.operators.normalize import flatten_geo_point, split_child_tables
+from airgrain.operators.normalize import apply_steps, drop_columns, flatten_geo_point, split_child_tables
 from airgrain.session import prepare
 from airgrain.schemas import CITY_BODY_PARSE_SCHEMA, CORRUPT_COLUMN, POLLUTION_TYPE, WEATHER_TYPE
 
@@ -64,7 +64,7 @@ def snapshot_rows(docs: DataFrame) -> DataFrame:
     ``current__pollution__X`` / ``current__weather__X``; a missing object gives
     NULLs.
     """
-    flat = flatten_geo_point(docs, "location")
+    flat = apply_steps(docs, [lambda d: flatten_geo_point(d, "location"), lambda d: drop_columns(d, ["forecasts"])])
     pollution = [F.col("current.pollution")[f.name].alias(f"current__pollution__{f.name}") for f in POLLUTION_TYPE.fields]
     weather = [F.col("current.weather")[f.name].alias(f"current__weather__{f.name}") for f in WEATHER_TYPE.fields]
     return flat.select(
