@@ -44,13 +44,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, choosing a local one if unset.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is. Only when it is unset (local runs and tests) is a new local folder
-    created and registered with the session.
+    is; if it is unset there, this raises instead of guessing a folder the
+    executors could not reach. Only in local mode with no setting is a new
+    local folder created and registered with the session.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; on a cluster it must name shared storage "
+                "that every executor can reach"
+            )
         root = tempfile.mkdtemp(prefix="airgrain-")
         spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
