@@ -37,6 +37,13 @@ WAREHOUSE_START = "2025-01-01"
 PLACE = models.PLACE
 
 
+def _side_output(spark: SparkSession, df: DataFrame, name: str) -> str:
+    """Write a secondary result (rejects, reports, child rows) under a new folder; returns it."""
+    path = workspace(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "air_quality_raw")
 
@@ -350,12 +357,24 @@ def split_child_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_city_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat snapshot rows of the stored city responses.
+
+    Rejected responses and documents go to a quarantine folder with their
+    reason, kept non-point locations to a child table, and the rows are landed
+    in the lake under the UTC day they were fetched.
+    """
     out = snapshots.extract_city_snapshots(read_table(spark, tables_dir, "city_responses"))
-    return out["rows"].drop("fetched_at")
+    _side_output(spark, out["rejects"], "quarantine")
+    _side_output(spark, out["locations"], "locations")
+    rows = out["rows"]
+    lake.land_daily_partitions(daily.as_raw_rows(rows), workspace(spark, "lake"))
+    return rows.drop("fetched_at")
 
 
 def crawl_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities of the stored crawl; unusable responses are written to a report folder."""
     crawl = places.crawl_places(read_table(spark, tables_dir, "place_responses"))
+    _side_output(spark, crawl["rejects"], "place-rejects")
     return crawl["cities"].select("country", "state", "city")
 
 
@@ -363,12 +382,22 @@ def crawl_places(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unwrap_page_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per result of every stored page; pages without the envelope go to a rejects folder."""
     out = pages.unwrap_page_envelope(read_table(spark, tables_dir, "measurement_pages"))
+    _side_output(spark, out["rejects"], "page-rejects")
     return out["rows"].select("response_id", "position", "location_id", "parameter", "value", "date_utc_text")
 
 
 def extract_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.extract_measurements(read_table(spark, tables_dir, "measurement_pages"))["rows"]
+    """Measurements of the stored feed pages, walked run by run.
+
+    Malformed stopping pages are written to a report folder, and the rows are
+    appended to a stored measurement table in the declared ten-column shape.
+    """
+    out = pages.extract_measurements(read_table(spark, tables_dir, "measurement_pages"))
+    _side_output(spark, out["malformed"], "malformed-pages")
+    writers.write_append(normalize.measurements_to_stored(out["rows"]), workspace(spark, "measurements"))
+    return out["rows"]
 
 
 def store_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:

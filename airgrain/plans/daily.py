@@ -27,19 +27,28 @@ def load_stamp(day: dt.date) -> str:
     return f"{start.timestamp():.6f}"
 
 
-def day_snapshots(city_responses: DataFrame, day: dt.date) -> DataFrame:
-    """Raw-shaped snapshot rows of the city responses fetched on ``day`` (UTC)."""
-    fetched = city_responses.where(F.to_date("fetched_at") == F.lit(day.isoformat()).cast("date"))
-    rows = extract_city_snapshots(fetched)["rows"]
-    load_id = load_stamp(day)
+def as_raw_rows(rows: DataFrame) -> DataFrame:
+    """Raw-shaped rows of extracted snapshots, loaded on the UTC day they were fetched.
+
+    The load id is the epoch seconds of that day's start and the row id a hash
+    of the load id and the response id, so reloading a day gives the same ids.
+    """
+    load_date = F.to_date("fetched_at")
+    load_id = F.format_string("%.6f", F.unix_timestamp(load_date.cast("timestamp")).cast("double"))
     return rows.select(
         *schemas.SNAPSHOT_COLUMNS,
-        F.lit(load_id).alias("load_id"),
-        F.lit(day.isoformat()).cast("date").alias("load_date"),
-        F.md5(F.concat_ws("-", F.lit(load_id), F.col("response_id").cast("string"))).alias("row_id"),
+        load_id.alias("load_id"),
+        load_date.alias("load_date"),
+        F.md5(F.concat_ws("-", load_id, F.col("response_id").cast("string"))).alias("row_id"),
     )
 
 
+def day_snapshots(city_responses: DataFrame, day: dt.date) -> DataFrame:
+    """Raw-shaped snapshot rows of the city responses fetched on ``day`` (UTC)."""
+    fetched = city_responses.where(F.to_date("fetched_at") == F.lit(day.isoformat()).cast("date"))
+    return as_raw_rows(extract_city_snapshots(fetched)["rows"])
+
+
 def append_day_to_raw(spark: SparkSession, lake_root: str, day: dt.date, raw_root: str) -> None:
     """Put the lake's ``day`` into the raw table's ``load_date`` partition (replacing it)."""
     rows = scan_daily_partition(spark, lake_root, day)
