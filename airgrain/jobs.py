@@ -582,11 +582,11 @@ def _arrival_waves(raw: DataFrame, waves: int = 2) -> list[DataFrame]:
 def daily_run(spark: SparkSession, tables_dir: str, day: str = "2025-03-01") -> DataFrame:
     """Run one day end to end, starting from the raw rows loaded before it."""
     d = dt.date.fromisoformat(day)
-    raw_root = workspace(spark, "raw-table")
-    before = _raw(spark, tables_dir).where(F.col("load_date") < F.lit(day).cast("date"))
-    before.write.mode("overwrite").partitionBy("load_date").parquet(raw_root)
-    lake_root, wh_root = workspace(spark, "lake"), workspace(spark, "warehouse")
+    # The raw table before the run: the stored rows loaded before the day,
+    # read in place; the run appends its day under a new folder.
+    history = _raw(spark, tables_dir).where(F.col("load_date") < F.lit(day).cast("date"))
+    raw_root, lake_root, wh_root = workspace(spark, "raw-days"), workspace(spark, "lake"), workspace(spark, "warehouse")
     responses = read_table(spark, tables_dir, "city_responses")
-    out = daily.daily_run(spark, responses, d, lake_root, raw_root, wh_root, start=WAREHOUSE_START)
+    out = daily.daily_run(spark, responses, d, lake_root, raw_root, wh_root, start=WAREHOUSE_START, history=history)
     return out["counts"]
 

@@ -55,24 +55,45 @@ def append_day_to_raw(spark: SparkSession, lake_root: str, day: dt.date, raw_roo
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(raw_root)
 
 
-def read_raw_table(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The raw table stored by load day, in table column order."""
-    return spark.read.schema(schemas.RAW_SCHEMA).parquet(raw_root).select(*schemas.RAW_COLUMNS)
+def read_raw_table(spark: SparkSession, raw_root: str, history: DataFrame | None = None) -> DataFrame:
+    """The raw table stored by load day, in table column order.
+
+    With ``history`` the table is that frame plus the load days stored under
+    ``raw_root`` (days present in both are taken from ``raw_root``), so a run
+    can append to an existing table without copying it.
+    """
+    from airgrain.session import path_exists
+
+    appended = None
+    if path_exists(spark, raw_root):
+        appended = spark.read.schema(schemas.RAW_SCHEMA).parquet(raw_root).select(*schemas.RAW_COLUMNS)
+    if history is None:
+        if appended is None:
+            raise ValueError(f"no raw table at {raw_root}")
+        return appended
+    base = history.select(*schemas.RAW_COLUMNS)
+    if appended is None:
+        return base
+    days = appended.select("load_date").distinct()
+    return base.join(days, "load_date", "left_anti").select(*schemas.RAW_COLUMNS).unionByName(appended)
 
 
 def daily_run(spark: SparkSession, city_responses: DataFrame, day, lake_root: str, raw_root: str,
-              warehouse_root: str, start: str = "2025-01-01", prefix: str = "") -> dict:
+              warehouse_root: str, start: str = "2025-01-01", prefix: str = "",
+              history: DataFrame | None = None) -> dict:
     """Run ``day``: extract its snapshots, land them, append to raw, rebuild and check.
 
-    Returns ``counts`` (table, rows) for landed, air_quality_raw,
-    fact_air_quality and air_quality_mart, and ``report`` (the ten
-    assertions).
+    ``raw_root`` holds the raw table partitioned by load day; the day is put
+    into its ``load_date`` partition. With ``history``, the raw table is that
+    frame plus the days under ``raw_root``. Returns ``counts`` (table, rows)
+    for landed, air_quality_raw, fact_air_quality and air_quality_mart, and
+    ``report`` (the ten assertions).
     """
     prepare(spark)
     d = dt.date.fromisoformat(day) if isinstance(day, str) else day
     land_daily_partitions(day_snapshots(city_responses, d), lake_root)
     append_day_to_raw(spark, lake_root, d, raw_root)
-    raw = read_raw_table(spark, raw_root)
+    raw = read_raw_table(spark, raw_root, history)
     built = build_warehouse(spark, raw, warehouse_root, start=start, as_of=d.isoformat(), prefix=prefix)
     landed = scan_daily_partition(spark, lake_root, d)
     counted = {

@@ -183,3 +183,21 @@ def test_filters_reach_the_scan(spark):
     assert "EqualTo(country,XA)" in pushed or "In(country" in pushed
     assert "GreaterThanOrEqual(date_utc" in pushed and "LessThan(date_utc" in pushed
     assert "ReadSchema" in plan
+
+
+def test_daily_run_over_history_matches_copied_table(spark):
+    tables = data_dir("sf0.001")
+    raw = read_table(spark, tables, "air_quality_raw")
+    responses = read_table(spark, tables, "city_responses")
+    day = dt.date(2025, 3, 1)
+    history = raw.where(F.col("load_date") < F.lit(day.isoformat()).cast("date"))
+    copied = _scratch("raw")
+    history.write.partitionBy("load_date").parquet(copied)
+    a = daily.daily_run(spark, responses, day, _scratch("lake"), copied, _scratch("wh"), prefix="c_")
+    b_root = _scratch("days")
+    first_counts, first_report = rows_of(a["counts"]), rows_of(a["report"])
+    b = daily.daily_run(spark, responses, day, _scratch("lake"), b_root, _scratch("wh"), prefix="h_", history=history)
+    b_counts, b_report = rows_of(b["counts"]), rows_of(b["report"])
+    b2 = daily.daily_run(spark, responses, day, _scratch("lake"), b_root, _scratch("wh"), prefix="h_", history=history)
+    assert first_counts == b_counts == rows_of(b2["counts"])
+    assert first_report == b_report
