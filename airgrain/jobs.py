@@ -363,7 +363,7 @@ def extract_city_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     reason, kept non-point locations to a child table, and the rows are landed
     in the lake under the UTC day they were fetched.
     """
-    out = snapshots.extract_city_snapshots(read_table(spark, tables_dir, "city_responses"))
+    out = snapshots.extract_city_snapshots(read_table(spark, tables_dir, "city_responses"), reuse=True)
     _side_output(spark, out["rejects"], "quarantine")
     _side_output(spark, out["locations"], "locations")
     rows = out["rows"]

@@ -97,6 +97,11 @@ def walk_pages(pages: DataFrame, first_page: int = 1) -> dict[str, DataFrame]:
     chosen = meta.groupBy("run_id", "page").agg(
         F.min_by(F.struct("response_id", "fetched_at", "valid", "pages"), F.struct("fetched_at", "response_id")).alias("_p")
     ).select("run_id", "page", "_p.*")
+    # One small row per page feeds five branches below; checkpointing it
+    # (to the shared checkpoint folder) parses the page bodies once instead
+    # of once per branch.
+    checkpoint_root(pages.sparkSession)
+    chosen = chosen.checkpoint(eager=True)
     cont = F.coalesce(F.col("page") + 1 <= F.col("pages"), F.lit(False))
     breaks_invalid = chosen.where(~F.col("valid")).select("run_id", F.col("page").alias("at"))
     breaks_last = chosen.where(F.col("valid") & ~cont).select("run_id", (F.col("page") + 1).alias("at"))

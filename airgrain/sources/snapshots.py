@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrain.operators.normalize import apply_steps, drop_columns, flatten_geo_point, split_child_tables
-from airgrain.session import prepare
+from airgrain.session import checkpoint_root, prepare
 from airgrain.schemas import CITY_BODY_PARSE_SCHEMA, CORRUPT_COLUMN, POLLUTION_TYPE, WEATHER_TYPE
 
 
@@ -38,22 +38,25 @@ def parse_city_responses(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def city_documents(responses: DataFrame, include_corrupt: bool = True) -> DataFrame:
+def city_documents(responses: DataFrame, include_corrupt: bool = True, parsed: DataFrame | None = None) -> DataFrame:
     """Usable city documents: ``response_id``, ``fetched_at``, ``data_keys`` and the data fields.
 
     ``include_corrupt=False`` also drops documents whose values do not fit
-    their types.
+    their types. ``parsed`` reuses an existing ``parse_city_responses`` result.
     """
-    parsed = parse_city_responses(responses)
+    parsed = parse_city_responses(responses) if parsed is None else parsed
     ok = F.col("reason").isNull() | (F.col("reason") == "type_mismatch") if include_corrupt else F.col("reason").isNull()
     return parsed.where(ok).select("response_id", "fetched_at", "data_keys", "_doc.data.*")
 
 
-def city_response_rejects(responses: DataFrame) -> DataFrame:
-    """Quarantined responses and documents with the reason they were rejected."""
-    parsed = parse_city_responses(responses)
+def city_response_rejects(responses: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Quarantined responses and documents with the reason they were rejected.
+
+    The body stays in the response store; the quarantine names the response.
+    """
+    parsed = parse_city_responses(responses) if parsed is None else parsed
     return parsed.where(F.col("reason").isNotNull()).select(
-        "response_id", "country", "state", "city", "fetched_at", "status", "reason", "body"
+        "response_id", "country", "state", "city", "fetched_at", "status", "reason"
     )
 
 
@@ -72,19 +75,25 @@ def snapshot_rows(docs: DataFrame) -> DataFrame:
     )
 
 
-def extract_city_snapshots(responses: DataFrame) -> dict[str, DataFrame]:
+def extract_city_snapshots(responses: DataFrame, reuse: bool = False) -> dict[str, DataFrame]:
     """Decode stored city responses into flat snapshot rows.
 
     Returns ``rows`` (one per usable document; a document stored twice gives
     two rows), ``locations`` (child rows of a location kept because it is not a
     usable point, keyed by response_id) and ``rejects`` (responses and
-    documents with a reason).
+    documents with a reason). With ``reuse=True`` the parsed responses
+    (without their bodies) are checkpointed once, so several outputs of the
+    same call parse each body only once.
     """
-    docs = city_documents(responses, include_corrupt=False)
+    parsed = parse_city_responses(responses).drop("body")
+    if reuse:
+        checkpoint_root(responses.sparkSession)
+        parsed = parsed.checkpoint(eager=True)
+    docs = city_documents(responses, include_corrupt=False, parsed=parsed)
     flat = snapshot_rows(docs)
     kept = flatten_geo_point(docs, "location")
     locations = split_child_tables(kept.where(F.col("location").isNotNull()), "response_id", F.col("location.coordinates"))
-    return {"rows": flat, "locations": locations, "rejects": city_response_rejects(responses)}
+    return {"rows": flat, "locations": locations, "rejects": city_response_rejects(responses, parsed=parsed)}
 
 
 # Reference SQL (DuckDB) over the city_responses view.
