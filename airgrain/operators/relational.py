@@ -60,11 +60,19 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     small row per partition), a running sum of those counts, and a broadcast
     join of the offsets back. The sorted rows are checkpointed first so the
     counted rows are exactly the numbered ones, also after a lost executor.
-    No step gathers the data in one task.
+    No step gathers the data in one task. Rows equal in every ``order``
+    column take consecutive positions in an unspecified order among
+    themselves, so ``order`` should cover every column the caller shows.
     """
     checkpoint_root(df.sparkSession)
-    pid, mid = "_pos_partition", "_pos_id"
-    sorted_df = df.orderBy(*order).select("*", F.spark_partition_id().alias(pid), F.monotonically_increasing_id().alias(mid))
+    pid, mid, tie = "_pos_partition", "_pos_id", "_pos_tie"
+    # A unique last sort key lets the range partitioner split a run of rows
+    # whose order keys are all equal (many copies of one reading) over
+    # several partitions. Such rows are equal in every ordered column, so the
+    # tie-break cannot change what a position shows.
+    tied = df.select("*", F.monotonically_increasing_id().alias(tie))
+    sorted_df = tied.orderBy(*order, F.col(tie).asc()).drop(tie)
+    sorted_df = sorted_df.select("*", F.spark_partition_id().alias(pid), F.monotonically_increasing_id().alias(mid))
     sorted_df = sorted_df.checkpoint(eager=True)
     counts = sorted_df.groupBy(pid).agg(F.count(F.lit(1)).alias("_n"), F.min(mid).alias("_first"))
     # One row per partition: bounded by the partition count, not the data.
