@@ -41,11 +41,33 @@ def spark():
     session.stop()
 
 
+class Approx(float):
+    """A float that compares equal to another within a relative tolerance.
+
+    Sums of doubles differ in the last bits with the order of addition, which
+    depends on partitioning; rows are compared up to that.
+    """
+
+    def __eq__(self, other):
+        if isinstance(other, float):
+            return math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-12)
+        return NotImplemented
+
+    def __ne__(self, other):
+        eq = self.__eq__(other)
+        return eq if eq is NotImplemented else not eq
+
+    __hash__ = float.__hash__
+
+    def __repr__(self):
+        return f"{float(self):.4g}"
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return Approx(v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -58,7 +80,11 @@ def _norm(v):
 
 
 def rows_of(df) -> list[tuple]:
-    """Collected rows of a Spark DataFrame as normalized, sorted tuples."""
+    """Collected rows of a Spark DataFrame as normalized, sorted tuples.
+
+    Rows sort by their text with floats shown to four significant digits, and
+    floats compare within a relative tolerance.
+    """
     return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
 
 
