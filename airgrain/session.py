@@ -22,6 +22,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # splits skewed join partitions at run time.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Strict timestamp parsing relies on ANSI mode raising on bad text; every
+    # lenient path uses try_ functions and element access that yields NULL.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -201,3 +201,14 @@ def test_daily_run_over_history_matches_copied_table(spark):
     b2 = daily.daily_run(spark, responses, day, _scratch("lake"), b_root, _scratch("wh"), prefix="h_", history=history)
     assert first_counts == b_counts == rows_of(b2["counts"])
     assert first_report == b_report
+
+
+def test_warehouse_tables_keep_descriptions(spark, raw):
+    from airgrain.plans import warehouse
+
+    built = warehouse.build_warehouse(spark, raw, _scratch("wh"), as_of="2025-03-31", prefix="d_")
+    fields = {f.name: f.metadata.get("comment") for f in spark.table("d_air_quality_mart").schema.fields}
+    assert fields["aqi_us"] == warehouse.DESCRIPTIONS["aqi_us"]
+    assert spark.table("d_dim_time").count() == 454
+    assert {r.model for r in built["report"].collect()} == {"dim_geography", "dim_time", "fact_air_quality", "air_quality_mart"}
+    assert spark.table("d_stg_air_quality").count() == raw.count()
