@@ -526,8 +526,12 @@ def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     lake_obs = Observation("lake_rows")
     lake.land_daily_partitions(_raw(spark, tables_dir), workspace(spark, "lake"), observation=lake_obs)
-    target = workspace(spark, "measurements-table")
-    measured = writers.counted_write(_measurements(spark, tables_dir), lambda d: d.write.mode("overwrite").parquet(target), "measurement_rows")
+    path = workspace(spark, "measurements-table")
+
+    def to_table(d: DataFrame) -> None:
+        d.write.mode("overwrite").format("parquet").option("path", path).saveAsTable("loaded_measurements")
+
+    measured = writers.counted_write(_measurements(spark, tables_dir), to_table, "measurement_rows")
     rows = [("air_quality_raw", int(lake_obs.get["rows"])), ("measurements", measured)]
     schema = StructType([StructField("table", StringType(), False), StructField("rows", LongType(), False)])
     return spark.createDataFrame(rows, schema)
