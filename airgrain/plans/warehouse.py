@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airgrain.operators.quality import quality_report
-from airgrain.plans.models import build_models
+from airgrain.plans.models import air_quality_mart, build_models
 from airgrain.session import prepare
 from airgrain.sinks.writers import materialize_table, materialize_view
 
 STAGING_MODELS = ["stg_air_quality", "stg_cities", "stg_states", "stg_countries"]
+# In build order: the mart reads the stored fact and geography.
 TABLE_MODELS = ["dim_geography", "dim_time", "fact_air_quality", "air_quality_mart"]
 
 # Column descriptions stored with the published tables.
@@ -74,7 +75,12 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, location_root: str, sta
     stored = {}
     for name in TABLE_MODELS:
         table = prefix + name
-        materialize_table(models[name], table, path=f"{location_root.rstrip('/')}/{name}", descriptions=DESCRIPTIONS)
+        model = models[name]
+        if name == "air_quality_mart":
+            # Built from the stored fact and geography rather than from raw,
+            # so the full history is parsed and hashed once per rebuild.
+            model = air_quality_mart(stored["fact_air_quality"], stored["dim_geography"])
+        materialize_table(model, table, path=f"{location_root.rstrip('/')}/{name}", descriptions=DESCRIPTIONS)
         names[name] = table
         stored[name] = spark.table(table)
     return {"report": quality_report(stored), "tables": stored, "names": names}
