@@ -62,13 +62,14 @@ READING_COLUMNS = [
 ]
 
 
-def stg_air_quality(raw: DataFrame, strict: bool = False) -> DataFrame:
+def stg_air_quality(raw: DataFrame, strict: bool = False, keep=()) -> DataFrame:
     """Staging view of the raw snapshots: renamed columns and parsed times.
 
     One row per raw row. Both timestamps are parsed (lenient by default, see
     ``parse_utc_timestamp``); ``measurement_date`` and ``measurement_time`` are
     the UTC date and ``HH:mm:ss`` time of the pollution reading. The pollution
-    timestamp is parsed once and reused.
+    timestamp is parsed once and reused. Raw columns named in ``keep`` (such
+    as ``load_date``) are carried at the end.
     """
     prepare(raw.sparkSession)
     pollution_ts = parse_utc_timestamp("current__pollution__ts", strict=strict)
@@ -78,11 +79,14 @@ def stg_air_quality(raw: DataFrame, strict: bool = False) -> DataFrame:
         *[F.col(src).alias(dst) for src, dst in STAGING_RENAMES],
         parse_utc_timestamp("current__weather__ts", strict=strict).alias("weather_timestamp"),
         *[F.col(src).alias(dst) for src, dst in WEATHER_RENAMES],
+        *keep,
     )
+    staged = [c for c in parsed.columns if c not in keep]
     return parsed.select(
-        "*",
+        *staged,
         reading_date("pollution_timestamp").alias("measurement_date"),
         reading_time("pollution_timestamp").alias("measurement_time"),
+        *keep,
     )
 
 
@@ -171,12 +175,13 @@ def dim_time(bounds: DataFrame) -> DataFrame:
     return days.select(F.col("d").alias("date_id"), F.col("d").alias("full_date"), *calendar_parts("d"))
 
 
-def fact_air_quality(stg: DataFrame) -> DataFrame:
+def fact_air_quality(stg: DataFrame, keep=()) -> DataFrame:
     """Fact table: one row per staging row with keys and AQI categories.
 
     No filter and no deduplication; repeated loads of a reading give repeated
     fact rows (the uniqueness assertion reports them). Stateless, so it also
-    applies to a stream of staging rows.
+    applies to a stream of staging rows. Columns named in ``keep`` are
+    carried at the end.
     """
     return stg.select(
         measurement_key().alias("measurement_id"),
@@ -189,6 +194,7 @@ def fact_air_quality(stg: DataFrame) -> DataFrame:
         *READING_COLUMNS,
         aqi_category_us("aqi_us").alias("air_quality_category_us"),
         aqi_category_cn("aqi_cn").alias("air_quality_category_cn"),
+        *keep,
     )
 
 

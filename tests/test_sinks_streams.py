@@ -212,3 +212,28 @@ def test_warehouse_tables_keep_descriptions(spark, raw):
     assert spark.table("d_dim_time").count() == 454
     assert {r.model for r in built["report"].collect()} == {"dim_geography", "dim_time", "fact_air_quality", "air_quality_mart"}
     assert spark.table("d_stg_air_quality").count() == raw.count()
+
+
+def test_incremental_day_equals_full_rebuild(spark):
+    from airgrain.plans import incremental
+
+    tables = data_dir("sf0.001")
+    raw = read_table(spark, tables, "air_quality_raw")
+    responses = read_table(spark, tables, "city_responses")
+    day = dt.date(2025, 3, 1)
+    history = raw.where(F.col("load_date") < F.lit(day.isoformat()).cast("date"))
+    full = daily.daily_run(spark, responses, day, _scratch("lake"), _scratch("days"), _scratch("wh"), prefix="f_",
+                           history=history)
+    want_counts, want_report = rows_of(full["counts"]), rows_of(full["report"])
+    want_geo = rows_of(spark.table("f_dim_geography"))
+    want_mart = rows_of(spark.table("f_air_quality_mart"))
+    fact_root, state_root = _scratch("fact"), _scratch("state")
+    incremental.backfill(spark, history, fact_root, state_root)
+    roots = dict(lake_root=_scratch("lake"), raw_root=_scratch("days"), fact_root=fact_root, state_root=state_root,
+                 warehouse_root=_scratch("wh"))
+    for _ in range(2):  # a rerun of the day leaves the same tables
+        inc = incremental.daily_run_incremental(spark, responses, day, prefix="i_", history=history, **roots)
+        assert rows_of(inc["counts"]) == want_counts
+        assert rows_of(inc["report"]) == want_report
+        assert rows_of(spark.table("i_dim_geography")) == want_geo
+        assert rows_of(spark.table("i_air_quality_mart")) == want_mart
