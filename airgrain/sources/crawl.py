@@ -6,9 +6,9 @@ then one snapshot per city. Every level's responses are written to
 
 - no request is sent twice by later actions (a lazy plan would fetch again on
   every action);
-- a crawl that stops at any point resumes from the stored levels and never
-  fetches a completed level again (a level counts as complete once its folder
-  holds a committed write);
+- a crawl that stops at any point resumes from the stored responses: a request
+  with a final stored response (anything but a retryable failure) is never
+  sent again, and only missing or failed requests are fetched and appended;
 - the stored responses have the same shape as the place and city response
   tables, so the batch decoders read both alike.
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from airgrain import schemas
 from airgrain.session import path_exists, prepare
 from airgrain.sources.places import source_cities, source_countries, source_states
-from airgrain.sources.rest import rest_lookup
+from airgrain.sources.rest import RETRYABLE, rest_lookup
 
 LEVELS = ["countries", "states", "cities", "city"]
 
@@ -36,20 +36,37 @@ REQUESTS = {
 }
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def _final(stored: DataFrame) -> DataFrame:
+    """Stored responses that need no new request: any status except retryable ones."""
+    return stored.where(F.col("status").isNotNull() & ~F.col("status").isin(sorted(RETRYABLE)))
 
 
 def _store_level(spark: SparkSession, root: str, level: str, parents: DataFrame, fetch, rate: float, tasks: int,
                  retries: int, backoff: float) -> DataFrame:
+    """Fetch and append the responses of ``level`` that are not stored yet; return all stored ones.
+
+    Parents whose request already has a final stored response (anything but
+    a retryable failure) are not requested again, so a resumed crawl only
+    fetches what is missing, including children of responses that failed
+    before.
+    """
     path = f"{root.rstrip('/')}/{level}"
     schema = schemas.CITY_RESPONSES_SCHEMA if level == "city" else schemas.PLACE_RESPONSES_SCHEMA
-    if not _committed(spark, path):
-        request_path, params = REQUESTS[level]
-        fetched = rest_lookup(parents, request_path, params, fetch, rate=rate, tasks=tasks, retries=retries,
+    request_path, params = REQUESTS[level]
+    cols = list(params.values())
+    todo = parents
+    if path_exists(spark, path):
+        done = _final(spark.read.schema(schema).parquet(path))
+        if cols:
+            todo = parents.join(done.select(*cols).distinct(), cols, "left_anti")
+        elif done.limit(1).count() > 0:
+            todo = parents.limit(0)
+    if todo.limit(1).count() > 0:
+        fetched = rest_lookup(todo, request_path, params, fetch, rate=rate, tasks=tasks, retries=retries,
                               backoff=backoff)
-        key = F.concat_ws("|", F.lit(level), *[F.coalesce(F.col(c), F.lit("")) for c in params.values()])
-        cols = {
+        key = F.concat_ws("|", F.lit(level), *[F.coalesce(F.col(c), F.lit("")) for c in cols],
+                          F.col("fetched_at").cast("string"))
+        values = {
             "response_id": F.xxhash64(key),
             "level": F.lit(level),
             "country": F.col("country") if "country" in params else F.lit(None).cast("string"),
@@ -59,7 +76,7 @@ def _store_level(spark: SparkSession, root: str, level: str, parents: DataFrame,
             "status": F.col("status"),
             "body": F.col("body"),
         }
-        fetched.select(*[cols[f.name].alias(f.name) for f in schema.fields]).write.mode("overwrite").parquet(path)
+        fetched.select(*[values[f.name].alias(f.name) for f in schema.fields]).write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 

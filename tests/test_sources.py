@@ -276,3 +276,26 @@ def test_live_crawl_stores_levels_and_resumes(spark, tmp_path):
     assert {(r.geo_longitude, r.geo_latitude) for r in rows} == {(1.5, 2.5)}
     again = crawl.crawl(spark, failing_fetch, root, rate=1000.0, backoff=0.0)
     assert again["city"].count() == 4
+
+
+def test_crawl_resume_fetches_only_what_failed(spark, tmp_path):
+    from airgrain.sources import crawl
+
+    def flaky(path, params):
+        # Made up for the test: the cities of B/S3 stay unavailable during the first crawl.
+        if path == "cities" and params["state"] == "S3":
+            return 503, json.dumps({"status": "fail", "data": {"message": "unavailable"}})
+        return hierarchy_fetch(path, params)
+
+    def only_missing(path, params):
+        if (path == "cities" and params["state"] == "S3") or (path == "city" and params["city"] == "c4"):
+            return hierarchy_fetch(path, params)
+        raise AssertionError(f"request sent again: {path} {params}")
+
+    root = str(tmp_path / "crawl")
+    first = crawl.crawl(spark, flaky, root, rate=1000.0, retries=1, backoff=0.0)
+    assert first["places"].count() == 3
+    second = crawl.crawl(spark, only_missing, root, rate=1000.0, retries=1, backoff=0.0)
+    assert sorted(r.city for r in second["places"].collect()) == ["c1", "c2", "c3", "c4"]
+    rows = snapshots.extract_city_snapshots(second["city"])["rows"]
+    assert sorted(r.city for r in rows.collect()) == ["c1", "c2", "c3", "c4"]
