@@ -76,6 +76,7 @@ def stg_air_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stg_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (city, state, country) of the raw table, published as a view."""
     cities = models.stg_cities(_raw(spark, tables_dir))
     writers.materialize_view(cities, "stg_cities")
     return cities
@@ -84,12 +85,14 @@ def stg_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stg_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Distinct (state, country) of the cities equals that of the raw rows;
     # planning it straight from the scan needs one aggregate, not two.
+    """Distinct (state, country) of the cities, published as a view."""
     states = models.stg_states(_raw(spark, tables_dir))
     writers.materialize_view(states, "stg_states")
     return states
 
 
 def stg_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct countries of the states, published as a view."""
     countries = models.stg_countries(_raw(spark, tables_dir))
     writers.materialize_view(countries, "stg_countries")
     return countries
@@ -113,10 +116,12 @@ def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_air_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table over the whole raw table, stored as a table replaced in full."""
     return _replace_table(spark, _fact(spark, tables_dir), "fact_air_quality")
 
 
 def air_quality_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reporting mart (fact joined to geography), stored as a table replaced in full."""
     return _replace_table(spark, _mart(spark, tables_dir), "air_quality_mart")
 
 
@@ -126,6 +131,7 @@ def air_quality_mart_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_mean_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean longitude and latitude per city over the whole snapshot history."""
     return models.city_mean_coordinates(_raw(spark, tables_dir))
 
 
@@ -140,11 +146,13 @@ def geography_from_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geography_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surrogate key of every distinct city, state and country."""
     cities = models.stg_cities(_raw(spark, tables_dir))
     return cities.select(*PLACE, surrogate_key(*PLACE).alias("geography_id"))
 
 
 def measurement_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surrogate key of every distinct city and reading second."""
     stg = models.stg_air_quality(_raw(spark, tables_dir))
     cols = [*PLACE, "measurement_date", "measurement_time"]
     keyed = stg.select(*cols).distinct()
@@ -152,11 +160,13 @@ def measurement_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aqi_category_us(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """US AQI category of every distinct US index value, NULL included."""
     values = _raw(spark, tables_dir).select(F.col("current__pollution__aqius").alias("aqi")).distinct()
     return values.select("aqi", _aqi_us("aqi").alias("category"))
 
 
 def aqi_category_cn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """China AQI category of every distinct China index value, NULL included."""
     values = _raw(spark, tables_dir).select(F.col("current__pollution__aqicn").alias("aqi")).distinct()
     return values.select("aqi", _aqi_cn("aqi").alias("category"))
 
@@ -170,16 +180,19 @@ def parse_utc_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every calendar day from the first load day to the last one."""
     bounds = _raw(spark, tables_dir).agg(F.min("load_date").alias("start"), F.date_add(F.max("load_date"), 1).alias("end"))
     return _date_spine(bounds, "start", "end", "date_day")
 
 
 def calendar_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each load day, the date one calendar year later."""
     days = _raw(spark, tables_dir).select("load_date").distinct()
     return days.select("load_date", _horizon("load_date").alias("horizon"))
 
 
 def partition_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-padded year, month, day, stamp and folder path of each load day."""
     days = _raw(spark, tables_dir).select("load_date").distinct()
     return days.select("load_date", *_date_parts("load_date"))
 
@@ -188,14 +201,17 @@ def partition_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greatest pollution timestamp text per city, compared as text."""
     return relational.latest_per_city(_raw(spark, tables_dir))
 
 
 def first_city_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest city name per state and country, NULL before any name."""
     return relational.first_city_per_state(_raw(spark, tables_dir))
 
 
 def first_state_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest state name per country, NULL before any name."""
     return relational.first_state_per_country(_raw(spark, tables_dir))
 
 
@@ -203,14 +219,17 @@ def first_state_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact measurement ids held by more than one row, with their counts."""
     return quality.check_unique(_fact(spark, tables_dir), "measurement_id")
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows without a date id."""
     return quality.check_not_null(_fact(spark, tables_dir), "date_id", keep=["measurement_id", "geography_id", "date_id"])
 
 
 def check_foreign_key(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-31") -> DataFrame:
+    """Fact rows whose geography or date id has no dimension row."""
     built = _models(spark, tables_dir, as_of=as_of)
     fact = built["fact_air_quality"]
     geo = quality.check_foreign_key(fact, built["dim_geography"], "geography_id")
@@ -219,6 +238,7 @@ def check_foreign_key(spark: SparkSession, tables_dir: str, as_of: str = "2025-0
 
 
 def quality_report(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-31") -> DataFrame:
+    """The ten assertions over the models, with failure counts."""
     return quality.quality_report(_models(spark, tables_dir, as_of=as_of))
 
 
@@ -233,42 +253,52 @@ def build_warehouse(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-
 
 
 def daily_city_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, mean and maximum AQI per city and day of the mart."""
     return reports.daily_city_aqi(_mart(spark, tables_dir))
 
 
 def country_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mart rows per country, day and US AQI category."""
     return reports.country_category_mix(_mart(spark, tables_dir))
 
 
 def top_cities_by_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five cities with the highest US AQI on each day."""
     return reports.top_cities_by_aqi(_mart(spark, tables_dir), k=5)
 
 
 def approx_aqi_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of US AQI per city."""
     return reports.approx_aqi_quantiles(_mart(spark, tables_dir))
 
 
 def approx_distinct_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct reporting cities per load day."""
     return reports.approx_distinct_cities(_raw(spark, tables_dir))
 
 
 def measurement_value_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, sentinel, negative and valid values per pollutant and unit."""
     return reports.measurement_value_flags(_measurements(spark, tables_dir))
 
 
 def aqi_by_wind_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """US AQI per country and wind-speed band."""
     return reports.aqi_by_wind_band(_mart(spark, tables_dir))
 
 
 def city_reporting_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last load day, days reported and days missing per city."""
     return reports.city_reporting_coverage(_raw(spark, tables_dir))
 
 
 def hourly_pollutant_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly mean concentration per station, pollutant and unit, refetched copies dropped."""
     return reports.hourly_pollutant_means(_measurements(spark, tables_dir))
 
 
 def latest_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most recent reading of each station and pollutant."""
     return reports.latest_per_location(_measurements(spark, tables_dir))
 
 
@@ -276,30 +306,37 @@ def latest_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_lookback(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-08", days: int = 7) -> DataFrame:
+    """Measurements read in the seven UTC days before the run date."""
     return filters.filter_lookback(_measurements(spark, tables_dir), as_of, days)
 
 
 def filter_pollutants(spark: SparkSession, tables_dir: str, parameters=None) -> DataFrame:
+    """Measurements of the requested pollutants (the six standard ones by default)."""
     return filters.filter_pollutants(_measurements(spark, tables_dir), parameters)
 
 
 def filter_countries(spark: SparkSession, tables_dir: str, codes=("XA", "XG")) -> DataFrame:
+    """Measurements of the requested countries."""
     return filters.filter_countries(_measurements(spark, tables_dir), codes)
 
 
 def filter_cities(spark: SparkSession, tables_dir: str, names=("Marenhold", "Kessmere")) -> DataFrame:
+    """Measurements of the requested cities."""
     return filters.filter_cities(_measurements(spark, tables_dir), names)
 
 
 def filter_has_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurements that carry both coordinates."""
     return filters.filter_has_geo(_measurements(spark, tables_dir))
 
 
 def order_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurements numbered in reading-time order with a fixed tie-break."""
     return relational.order_by_time(_measurements(spark, tables_dir))
 
 
 def page_slice(spark: SparkSession, tables_dir: str, limit: int = 10000, page: int = 3) -> DataFrame:
+    """One page of the time-ordered measurements."""
     return relational.page_slice(_measurements(spark, tables_dir), limit=limit, page=page)
 
 
@@ -313,6 +350,7 @@ def union_loads(spark: SparkSession, tables_dir: str, cutoff: str = "2025-02-01
 
 
 def flatten_structs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurements with nested columns flattened to parent__child names."""
     return normalize.flatten_structs(_measurements(spark, tables_dir))
 
 
@@ -324,6 +362,7 @@ def _city_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_geo_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point flattening of each city document's location."""
     docs = _city_docs(spark, tables_dir)
     marked = docs.select(
         "response_id",
@@ -336,6 +375,7 @@ def flatten_geo_point(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_columns(spark: SparkSession, tables_dir: str, names=("forecasts",)) -> DataFrame:
+    """Top-level field names of each city document without the removed ones."""
     docs = _city_docs(spark, tables_dir)
     return docs.select("response_id", normalize.drop_keys(F.col("data_keys"), names).alias("kept_fields"))
 
@@ -351,6 +391,7 @@ def primitives_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_child_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of non-point locations as a child table."""
     docs = _city_docs(spark, tables_dir).select("response_id", "location")
     kept = normalize.flatten_geo_point(docs, "location").where(F.col("location").isNotNull())
     return normalize.split_child_tables(kept, "response_id", F.col("location.coordinates"))
@@ -442,6 +483,7 @@ def _landed_lake(spark: SparkSession, tables_dir: str) -> str:
 
 
 def land_daily_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw rows landed in the lake by load day (twice, to show replacement), read back."""
     root = workspace(spark, "lake")
     raw = _raw(spark, tables_dir)
     lake.land_daily_partitions(raw, root)
@@ -450,6 +492,7 @@ def land_daily_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table read with its declared schema."""
     from airgrain.session import table_path
     from airgrain.sources.tables import scan_raw as _scan
 
@@ -457,10 +500,12 @@ def scan_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_daily_partition(spark: SparkSession, tables_dir: str, day: str = "2025-02-10") -> DataFrame:
+    """One load day read from its lake folder only."""
     return lake.scan_daily_partition(spark, _landed_lake(spark, tables_dir), day)
 
 
 def load_daily_append(spark: SparkSession, tables_dir: str, days=("2025-02-10", "2025-02-11")) -> DataFrame:
+    """Two lake days appended to an empty raw table, read back."""
     root = _landed_lake(spark, tables_dir)
     target = workspace(spark, "raw-table")
     for day in days:
@@ -473,6 +518,7 @@ def _raw_on(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
 
 
 def write_replace(spark: SparkSession, tables_dir: str, format: str = "json") -> DataFrame:
+    """A day written and then replaced by the next day, read back."""
     target = workspace(spark, "landed")
     writers.write_replace(_raw_on(spark, tables_dir, "2025-01-15"), target, format)
     writers.write_replace(_raw_on(spark, tables_dir, "2025-01-16"), target, format)
@@ -480,6 +526,7 @@ def write_replace(spark: SparkSession, tables_dir: str, format: str = "json") ->
 
 
 def write_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A day written and the next day appended twice, read back."""
     target = workspace(spark, "appended")
     writers.write_append(_raw_on(spark, tables_dir, "2025-01-15"), target)
     writers.write_append(_raw_on(spark, tables_dir, "2025-01-16"), target)
@@ -488,6 +535,7 @@ def write_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_destination(spark: SparkSession, tables_dir: str, kind: str = "TaBlE") -> DataFrame:
+    """Rows of one country sent to a destination chosen by a case-insensitive kind."""
     rows = _measurements(spark, tables_dir).where(F.col("country") == "XN")
     name = "measurements_xn"
     path = workspace(spark, name)
@@ -499,6 +547,7 @@ def write_destination(spark: SparkSession, tables_dir: str, kind: str = "TaBlE")
 
 
 def write_run_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two runs written side by side; the first run read back."""
     root = workspace(spark, "runs")
     raw = _raw(spark, tables_dir)
     writers.write_run_snapshot(raw.where(F.col("load_date") <= F.lit("2025-01-31").cast("date")), root, "r1")
