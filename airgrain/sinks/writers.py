@@ -103,9 +103,14 @@ def write_declared_table(df: DataFrame, name: str, schema: StructType, path: str
                          descriptions: dict[str, str] | None = None, mode: str = "overwrite") -> str:
     """Store ``df`` as catalog table ``name`` with declared types and column descriptions.
 
-    ``df.to(schema)`` reorders and casts to the declared schema and fails on a
-    missing column. ``path`` places the table's files (an external table).
+    A column of the declared schema missing from ``df`` raises ``ValueError``
+    before anything is written; ``df.to(schema)`` then reorders and casts to
+    the declared types and drops extra columns. ``path`` places the table's
+    files (an external table).
     """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing for table {name}: {missing}")
     typed = df.to(schema)
     if descriptions:
         typed = with_descriptions(typed, descriptions)

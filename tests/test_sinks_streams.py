@@ -237,3 +237,24 @@ def test_incremental_day_equals_full_rebuild(spark):
         assert rows_of(inc["report"]) == want_report
         assert rows_of(spark.table("i_dim_geography")) == want_geo
         assert rows_of(spark.table("i_air_quality_mart")) == want_mart
+
+
+def test_declared_table_needs_every_declared_column(spark, raw):
+    with pytest.raises(ValueError):
+        writers.write_declared_table(raw.drop("row_id"), "declared_raw", schemas.RAW_SCHEMA, path=_scratch("declared"))
+    writers.write_declared_table(raw, "declared_raw", schemas.RAW_SCHEMA, path=_scratch("declared"),
+                                 descriptions={"row_id": "Row id assigned at landing"})
+    field = [f for f in spark.table("declared_raw").schema.fields if f.name == "row_id"][0]
+    assert field.metadata.get("comment") == "Row id assigned at landing"
+
+
+def test_only_paths_made_by_the_run_are_deleted(spark):
+    from airgrain.session import delete_created_path
+
+    kept, made = _scratch("kept"), _scratch("made")
+    os.makedirs(kept)
+    os.makedirs(made)
+    assert delete_created_path(spark, kept, created_by_this_run=False) is False
+    assert os.path.isdir(kept)
+    assert delete_created_path(spark, made, created_by_this_run=True) is True
+    assert not os.path.exists(made)
