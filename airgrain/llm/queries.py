@@ -2,14 +2,51 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrain.llm import simhash
+from airgrain.llm import packing, simhash, token_files
 from airgrain.llm.storage import documents_table
+from airgrain.session import workspace
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a public tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its 4-word SimHash fingerprint (hex) and near-duplicate group."""
     found = simhash.near_duplicates(documents_table(spark, tables_dir), words=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' token ids as compressed files, read them back and sum up each document."""
+    path = workspace(spark, "token-files")
+    token_files.write_token_files(
+        documents_table(spark, tables_dir), path, tokenizer_file("word_bpe_49k.json"), end_id=2
+    )
+    return token_files.read_token_files(spark, path).select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 1024 tokens, one row for each piece."""
+    pieces = packing.pack(documents_table(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return pieces.select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "loss_tokens",
+    )
