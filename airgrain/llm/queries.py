@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrain.llm import packing, simhash, token_files
+from airgrain.llm import license_scan, packing, piece_encoding, quality_rules, secret_scan, simhash, token_files
 from airgrain.llm.storage import documents_table
 from airgrain.session import workspace
 
@@ -50,3 +50,52 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "offset",
         "loss_tokens",
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text measures and whether the quality rules keep it."""
+    judged = quality_rules.apply_rules(documents_table(spark, tables_dir).select("doc_id", "text"))
+    first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    ratios = ["mean_word_chars", "symbol_ratio", "stop_word_ratio", "dup_line_ratio", "repeat_word_ratio"]
+    return judged.select("doc_id", *[F.col(f"quality.{c}") for c in first + ratios])
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's licence labels, and where the counted phrases stand in it."""
+    found = license_scan.scan_licenses(documents_table(spark, tables_dir))
+    starts = F.transform(F.filter("places", lambda p: p["base"]), lambda p: p["start"])
+    labels = lambda places: F.array_join(F.sort_array(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(starts).cast("bigint").alias("n_base"),
+        F.array_min(starts).cast("bigint").alias("first_word"),
+        F.array_max(starts).cast("bigint").alias("last_word"),
+        labels(F.filter("places", lambda p: p["base"])).alias("base_labels"),
+        labels(F.col("places")).alias("labels"),
+        "score",
+    )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's credentials: counts, spans, and a digest of those of the plain kinds."""
+    found = secret_scan.scan_secrets(documents_table(spark, tables_dir))
+    plain = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.PLAIN_KINDS))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in secret_scan.PLAIN_KINDS],
+        F.sha2(secret_scan.spans_text(plain), 256).alias("base_sha256"),
+        secret_scan.spans_text(F.col("spans")).alias("spans"),
+    )
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids and the text that they decode to, as digests."""
+    encoded = piece_encoding.encode_pieces(documents_table(spark, tables_dir), tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
