@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrain.llm.storage import stored
 
 
+def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the groups of ``a[i]`` and ``b[i]`` for every i.
+
+    ``label`` has the smallest index of each index's group, before and after;
+    it starts as ``arange(n)``. For groups small enough for one task.
+    """
+    a, b, joined = label[a], label[b], np.arange(len(label))
+    while len(a):
+        low = np.minimum(joined[a], joined[b])
+        new = joined.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        new = new[new]
+        if np.array_equal(new, joined):
+            break
+        joined = new
+    return joined[label]
+
+
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
 

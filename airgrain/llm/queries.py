@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrain.llm import license_scan, packing, piece_encoding, quality_rules, secret_scan, simhash, token_files
+from airgrain.llm import (
+    embedding_dedup,
+    html_extraction,
+    license_scan,
+    packing,
+    piece_encoding,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    simhash,
+    token_files,
+)
 from airgrain.llm.storage import documents_table
 from airgrain.session import workspace
 
@@ -99,3 +110,28 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's number of links at cosine 0.9 and its near-duplicate group."""
+    return embedding_dedup.near_duplicate_vectors(documents_table(spark, tables_dir, "embeddings"), min_cosine=0.9)
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, by a network trained on the labels that aren't held out."""
+    documents = documents_table(spark, tables_dir)
+    network = quality_classifier.train_on(documents, documents_table(spark, tables_dir, "labels"))
+    scored = documents.select(
+        "doc_id",
+        quality_classifier.held_out(F.col("doc_id")).alias("held_out"),
+        quality_classifier.quality_score(network).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= quality_classifier.GOOD_SCORE).cast("int"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page, by a labeller trained on a sample of the pages."""
+    pages = documents_table(spark, tables_dir, "pages")
+    labeller = html_extraction.train_on(pages)
+    texts = pages.select("page_id", "url", html_extraction.main_text(labeller).alias("text"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrain.llm import bktree
-from airgrain.llm.components import connected_components
+from airgrain.llm.components import connected_components, merge_labels
 from airgrain.llm.storage import stored, text_slices
 
 SEED = 42
@@ -90,22 +90,10 @@ def _links_of_units(unit: np.ndarray, value: np.ndarray, node: np.ndarray, side:
     label = np.arange(len(unit))
     largest = np.bincount(unit[tree], minlength=1).max(initial=1)
     step = max(1, 4_000_000 // int(largest))
-    pairs = []
     for at in range(0, len(query), step):
         part = query[at : at + step]
         q, t = bktree.search(forest, value[part], unit[part], radius)
-        q, t = part[q], tree[t]
-        pairs.append(np.stack([q, t])[:, q != t])
-    a, b = np.concatenate(pairs, axis=1) if pairs else np.empty((2, 0), np.int64)
-    while len(a):
-        low = np.minimum(label[a], label[b])
-        new = label.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if np.array_equal(new, label):
-            break
-        label = new
+        label = merge_labels(label, part[q], tree[t])
     linked = np.flatnonzero(label != np.arange(len(label)))
     return pa.record_batch([pa.array(node[linked]), pa.array(node[label[linked]])], ["a", "b"])
 
