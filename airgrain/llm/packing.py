@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrain.llm.storage import text_slices
-from airgrain.llm.token_ids import text_encoder
+from airgrain.llm.token_ids import byte_encoder
 
 POOL = 512  # pieces to choose from
 
@@ -118,6 +118,7 @@ def pack(
 ) -> DataFrame:
     """Encode ``documents`` (``doc_id``, ``text``) and pack them into sequences of at most ``max_tokens`` tokens.
 
+    ``tokenizer`` is a byte-level tokenizer's file that every executor can open.
     ``end_id`` follows each document, so an empty or null text has that token
     alone. Documents are cut where a sequence is full; each token lies in one
     piece. A sequence has ``max_tokens`` tokens or a power of two. Column
@@ -134,7 +135,7 @@ def pack(
     limits = (max_tokens, max_segments, max_loss_tokens or max_tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = text_encoder(tokenizer, True), Packer(limits)
+        encoder, packer = byte_encoder(tokenizer), Packer(limits)
         number = TaskContext.get().partitionId() << 32
 
         def rows(sequences: list[list[Piece]]) -> pa.RecordBatch:

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airgrain.llm.storage import text_slices
-from airgrain.llm.token_ids import text_encoder
+from airgrain.llm.token_ids import word_encoder
 
 BLOCK_IDS = 1 << 18  # a block is closed at this many ids
 LEAST_USES = 12  # a pair that occurs less often gets no rule
-LEAST_GAIN = 0.01  # rounds end when one shortens the sequence by less
+LEAST_GAIN = 0.03  # rounds end when one shortens the sequence by less
 BUCKETS = 1 << 20
 
 BLOCK_SCHEMA = (
@@ -105,17 +105,18 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int, spaces_kept: bool = False) -> None:
+def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode ``documents`` (``doc_id``, ``text``) and write their ids to ``path`` in ascending order of doc_id.
 
-    ``tokenizer`` is a tokenizer file that every executor can open. ``end_id``
+    ``tokenizer`` is the file, which every executor can open, of a tokenizer
+    that lower-cases and drops white space. ``end_id``
     follows each document, so an empty or null text has that id alone. Rows
     with a null doc_id come first; rows that repeat one follow each other in
     order of text. Other columns are ignored. An empty table gives no blocks.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = text_encoder(tokenizer, spaces_kept), TaskContext.get().partitionId()
+        encoder, shard = word_encoder(tokenizer), TaskContext.get().partitionId()
         doc_ids, ids, held, start, block = [], [], 0, 0, 0
 
         def closed() -> pa.RecordBatch:

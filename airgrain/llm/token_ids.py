@@ -1,14 +1,14 @@
-"""Token ids of whole texts, asking the tokenizer once for each distinct word."""
+"""Token ids of whole texts by a tokenizer file of the ``tokenizers`` library, without special tokens."""
 
 from __future__ import annotations
 
-import re
+import json
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
-WORDS_KEPT = 500_000
+WORDS_KEPT = 800_000
 SEPARATOR = "~"
 WORDS_AT_ONCE = 64
 
@@ -26,22 +26,14 @@ class _Numbers(dict):
         return number
 
 
-class TextEncoder:
-    """Encodes texts with a tokenizer file of the ``tokenizers`` library, without special tokens.
+class WordEncoder:
+    """Encodes texts with a tokenizer that lower-cases and drops white space, asking it once for each distinct word."""
 
-    Two kinds of tokenizer can be cut into words without changing their ids:
-    one that drops white space (``spaces_kept=False``) at each space or line
-    feed, and a byte-level one that joins a space to the word after it
-    (``spaces_kept=True``) before each single space. A text of the second kind
-    with white space beside a space is encoded as a whole.
-    """
-
-    def __init__(self, path: str, spaces_kept: bool) -> None:
+    def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.spaces_kept = Tokenizer.from_file(path), spaces_kept
-        self.wide_space = re.compile(r" \s|\s ")
-        self.separator = " " + SEPARATOR + " " * (not spaces_kept)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.separator = f" {SEPARATOR} "
         self.separator_ids = self._plain([self.separator])[0]
         self._forget()
 
@@ -50,14 +42,6 @@ class TextEncoder:
         self.ids, self.used = np.empty(1 << 16, np.uint32), 0
         self.starts, self.lengths = np.empty(1 << 14, np.int64), np.empty(1 << 14, np.int64)
 
-    def _words(self, text: str) -> list[str]:
-        if not self.spaces_kept:
-            return text.replace("\n", " ").split(" ")
-        if self.wide_space.search(text):
-            return [text]
-        first, *rest = text.split(" ")
-        return [first, *[" " + w for w in rest]]
-
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -76,44 +60,105 @@ class TextEncoder:
             out.append(ids[start:])
         return out
 
+    @staticmethod
+    def _parts(word: str) -> tuple[str, str] | None:
+        """The word in lower case and its last sign, for a word that only differs by capitals, a full stop or a comma.
+
+        Letters and other signs are encoded apart. The capital sigma is left
+        out, as Python lower-cases it by its place in a word.
+        """
+        stem, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+        plain = stem.lower()
+        return (plain, end) if plain != word and stem.isalpha() and plain.isalpha() and "Σ" not in stem else None
+
     def _learn(self) -> None:
-        """Encode the words met for the first time."""
+        """Find the ids of the words met for the first time."""
+        at, whole, composed, parts = len(self.numbers) - len(self.numbers.fresh), [], [], []
+        for number, word in enumerate(self.numbers.fresh, at):  # grows as parts are met
+            if two := self._parts(word):
+                composed.append(number)
+                parts.extend(self.numbers[p] for p in two)
+            else:
+                whole.append(number)
         fresh, self.numbers.fresh = self.numbers.fresh, []
-        # In a byte-level tokenizer the space before a word belongs to it, and white space must not meet the separator's.
-        alone = [
-            SEPARATOR in w or (self.spaces_kept and (w[:1] != " " or w[-1:].isspace())) for w in fresh
-        ]
-        apart = iter(self._plain([w for w, a in zip(fresh, alone, strict=True) if a]))
-        joined = iter(self._joined([w for w, a in zip(fresh, alone, strict=True) if not a]))
-        found = [next(apart if a else joined) for a in alone]
+        words = [fresh[n - at] for n in whole]
+        apart = iter(self._plain([w for w in words if SEPARATOR in w]))
+        joined = iter(self._joined([w for w in words if SEPARATOR not in w]))
+        found = [next(apart if SEPARATOR in w else joined) for w in words]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
-        at, n = len(self.numbers) - len(fresh), len(self.numbers)
-        if n > len(self.starts):
-            self.starts, self.lengths = (np.resize(x, 2 * n) for x in (self.starts, self.lengths))
+        self._keep(np.array(whole, np.int64), lengths, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())))
+        if composed:
+            ids, ends = self._ids_of(np.array(parts))
+            self._keep(np.array(composed), np.diff(ends[::2]), ids)
+
+    def _keep(self, numbers: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+        """Store the ids of words, which follow each other in ``ids``."""
+        if len(self.numbers) > len(self.starts):
+            self.starts, self.lengths = (np.resize(x, 2 * len(self.numbers)) for x in (self.starts, self.lengths))
         if self.used + len(ids) > len(self.ids):
             self.ids = np.resize(self.ids, 2 * (self.used + len(ids)))
-        self.lengths[at:n] = lengths
-        self.starts[at:n] = self.used + np.cumsum(lengths) - lengths
+        self.lengths[numbers] = lengths
+        self.starts[numbers] = self.used + np.cumsum(lengths) - lengths
         self.ids[self.used : self.used + len(ids)] = ids
         self.used += len(ids)
 
+    def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a sequence of words, and where each word begins, with the end."""
+        lengths = self.lengths[numbers]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return self.ids[np.repeat(self.starts[numbers] - ends[:-1], lengths) + np.arange(ends[-1])], ends
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids (uint32) of each text; a null text has none."""
         if len(self.numbers) > WORDS_KEPT:
             self._forget()
-        words = [self._words(t or "") for t in texts]
+        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
         counts = np.fromiter(map(len, words), np.int64, len(words))
         which = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
         if self.numbers.fresh:
             self._learn()
-        lengths = self.lengths[which]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(self.starts[which] - ends[:-1], lengths) + np.arange(ends[-1])]
+        ids, ends = self._ids_of(which)
         return np.split(ids, ends[np.cumsum(counts)][:-1]) if texts else []
 
 
-@lru_cache(maxsize=2)
-def text_encoder(path: str, spaces_kept: bool) -> TextEncoder:
+#: How byte-level tokenizers part a text before they join bytes.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+class ByteEncoder:
+    """Encodes texts with a byte-level tokenizer whose ids are in the order of its merges.
+
+    Its vocabulary then serves as ranks for ``tiktoken``, which gives the same
+    ids several times faster. Special tokens' texts become their ids, as in the
+    ``tokenizers`` library.
+    """
+
+    def __init__(self, path: str) -> None:
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        # Vocabulary files write bytes that don't print as characters from 256 on.
+        printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in set(printed)]
+        as_byte = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
+        special = {t["content"]: t["id"] for t in rules["added_tokens"]}
+        vocabulary = {w: i for w, i in rules["model"]["vocab"].items() if w not in special}
+        ranks = {bytes(map(as_byte.__getitem__, w)): i for w, i in vocabulary.items()}
+        self.encoding = tiktoken.Encoding("vocabulary", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids (uint32) of each text; a null text has none."""
+        return [self.encoding.encode_to_numpy(t or "", allowed_special="all") for t in texts]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker for ``path``, kept from task to task."""
+    return WordEncoder(path)
+
+
+@lru_cache(maxsize=1)
+def byte_encoder(path: str) -> ByteEncoder:
     """The encoder of this Python worker for ``path``, kept from task to task."""
-    return TextEncoder(path, spaces_kept)
+    return ByteEncoder(path)

@@ -10,24 +10,24 @@ import pytest
 from tokenizers import Tokenizer
 
 from airgrain.llm import packing, token_files
-from airgrain.llm.token_ids import TextEncoder
+from airgrain.llm.token_ids import ByteEncoder, WordEncoder
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = [
     None, "", " ", "  ", "\n", "a", " a", "a ", "a  b", "a \n b\n\nc", "tab\there\x1cthere\x85x", "Ελλάς ΟΔΟΣ İstanbul ß",
     "it's we'll 'tis a'll", "é x ́y", " nbsp   em", "no\x00null", "<|endoftext|> x<|endoftext|>y <|startoftext|>",
-    "a~b ~ ~~ !~ x~", "日本語 テスト 👩‍👩‍👧 ok", "x" * 3000, "12 345,6 $$$ ###", "The quick brown fox. " * 400,
+    "a~b ~ ~~ !~ x~", "日本語 テスト 👩‍👩‍👧 ok", "x" * 3000, "12 345,6 $$$ ###", "The the THE the. The, the., tHe.. ΟΔΟΣ. İS, ß. İ. ., , .", "The quick brown fox. " * 400,
 ]
 
 
-@pytest.mark.parametrize(("path", "spaces_kept"), [(WORDS, False), (BYTES, True)])
-def test_ids_equal_the_tokenizers(path, spaces_kept):
+@pytest.mark.parametrize(("path", "kind"), [(WORDS, WordEncoder), (BYTES, ByteEncoder)])
+def test_ids_equal_the_tokenizers(path, kind):
     rng = random.Random(1)
     letters = "ab c d~~\n\t'sé.,!1  ΣİX  "
     texts = ODD + ["".join(rng.choices(letters, k=rng.randint(1, 60))) for _ in range(1500)]
     plain = Tokenizer.from_file(path)
-    encoder = TextEncoder(path, spaces_kept)
+    encoder = kind(path)
     for part in (texts[:700], texts[700:], texts):
         for text, ids in zip(part, encoder.encode(part), strict=True):
             assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
