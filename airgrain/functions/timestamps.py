@@ -17,9 +17,9 @@ STRICT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 
 # Seconds with an optional fraction and a Z or +HH:MM / -HH:MM offset.
 LENIENT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
-LENIENT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+LENIENT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
-WALL_CLOCK_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
+WALL_CLOCK_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)\d*(Z|[+-]\d{2}:\d{2})?$"
 
 
 def _col(c) -> Column:
@@ -37,7 +37,8 @@ def parse_utc_timestamp(text, strict: bool = False) -> Column:
     c = _col(text)
     if strict:
         return F.to_timestamp(c, STRICT_FORMAT)
-    return F.when(c.rlike(LENIENT_PATTERN), F.try_to_timestamp(c, F.lit(LENIENT_FORMAT)))
+    micros = F.regexp_replace(c, r"(\.\d{6})\d+", "$1")  # an instant holds microseconds; more digits are cut off
+    return F.when(c.rlike(LENIENT_PATTERN), F.try_to_timestamp(micros, F.lit(LENIENT_FORMAT)))
 
 
 def strict_utc_text(text) -> Column:

@@ -35,6 +35,7 @@ from airgrain.streaming import dedup, loads
 
 WAREHOUSE_START = "2025-01-01"
 PLACE = models.PLACE
+STREAM_FILES = 1000  # in a micro-batch
 
 
 def _side_output(spark: SparkSession, df: DataFrame, name: str) -> str:
@@ -470,11 +471,16 @@ def late_data_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     source = stream_path(spark, table_path(tables_dir, "measurements"))
     target, checkpoint = workspace(spark, "measurements-dedup"), workspace(spark, "measurements-dedup-checkpoint")
-    dedup.late_data_reload(spark, source, target, checkpoint)
+    dedup.late_data_reload(spark, source, target, checkpoint, max_files_per_trigger=STREAM_FILES)
     dedup.late_data_reload(spark, source, target, checkpoint)  # a restart finds nothing new
     return dedup.read_deduplicated(spark, target)
 
 
+def station_daily_exceedance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid readings per station, pollutant and UTC day, and how many were above the pollutant's threshold."""
+    return reports.station_daily_exceedance(_measurements(spark, tables_dir))
+
+
 # --- lake and loads ----------------------------------------------------------------
 
 
@@ -508,8 +514,8 @@ def load_daily_append(spark: SparkSession, tables_dir: str, days=("2025-02-10",
     """Two lake days appended to an empty raw table, read back."""
     root = _landed_lake(spark, tables_dir)
     target = workspace(spark, "raw-table")
-    for day in days:
-        lake.load_daily_append(spark, root, day, target)
+    loaded = [(day, lake.load_daily_append(spark, root, day, target)) for day in days]
+    _side_output(spark, spark.createDataFrame(loaded, "load_day string, rows bigint"), "loaded-days")
     return spark.read.schema(schemas.RAW_SCHEMA).parquet(target)
 
 
@@ -563,7 +569,8 @@ def apply_retention(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-
     """
     root = _landed_lake(spark, tables_dir)
     split = writers.apply_retention(lake.read_lake(spark, root), as_of, days)
-    expired_days = [r["load_date"] for r in split["expired"].select("load_date").collect()]
+    report = spark.read.parquet(_side_output(spark, split["expired"], "expired-days"))  # before the folders go
+    expired_days = [r["load_date"] for r in report.select("load_date").collect()]
     for d in expired_days:
         delete_created_path(spark, f"{root}/year={d.year:04d}/month={d.month:02d}/day={d.day:02d}", created_by_this_run=True)
     return lake.read_lake(spark, root).select(*schemas.RAW_COLUMNS)
@@ -633,7 +640,7 @@ def _arrival_waves(raw: DataFrame, waves: int = 2) -> list[DataFrame]:
 
 
 def daily_run(spark: SparkSession, tables_dir: str, day: str = "2025-03-01") -> DataFrame:
-    """Run one day end to end, starting from the raw rows loaded before it."""
+    """Run one day end to end, starting from the raw rows loaded before it; the assertion report is stored."""
     d = dt.date.fromisoformat(day)
     # The raw table before the run: the stored rows loaded before the day,
     # read in place; the run appends its day under a new folder.
@@ -641,5 +648,6 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str = "2025-03-01") ->
     raw_root, lake_root, wh_root = workspace(spark, "raw-days"), workspace(spark, "lake"), workspace(spark, "warehouse")
     responses = read_table(spark, tables_dir, "city_responses")
     out = daily.daily_run(spark, responses, d, lake_root, raw_root, wh_root, start=WAREHOUSE_START, history=history)
+    _side_output(spark, out["report"], "assertions")
     return out["counts"]
 

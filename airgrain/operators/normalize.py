@@ -97,6 +97,11 @@ def split_child_tables(df: DataFrame, key: str, array: Column, value: str = "val
     return exploded.select(key, F.col("position").cast("bigint").alias("position"), value)
 
 
+def station_id(value: Column) -> Column:
+    """A station id as text; a number sent with zero decimals (``2178.0``) is the whole number."""
+    return F.regexp_replace(value, r"^(\d+)\.0+$", "$1")
+
+
 def conform_measurements(records: DataFrame, record: str = "r", fetched_at: str = "fetched_at", keep=()) -> DataFrame:
     """Typed measurement columns from a decoded feed record struct.
 
@@ -108,7 +113,7 @@ def conform_measurements(records: DataFrame, record: str = "r", fetched_at: str
     r = F.col(record)
     return records.select(
         *keep,
-        r["locationId"].alias("location_id"),
+        station_id(r["locationId"]).alias("location_id"),
         r["location"].alias("location"),
         r["parameter"].alias("parameter"),
         r["value"].alias("value"),

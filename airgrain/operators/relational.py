@@ -8,7 +8,7 @@ group in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrain.plans.models import PLACE
@@ -28,16 +28,6 @@ def first_per_key(df: DataFrame, keys: list[str], value: str, name: str, descend
     return agg.select(*keys, F.when(~F.col("_has_null"), F.col("_min")).alias(name))
 
 
-def distinct_state_cities(cities: DataFrame) -> DataFrame:
-    """Distinct (state, country, city); NULL is a value."""
-    return cities.select("state", "country", "city").distinct()
-
-
-def distinct_country_states(states: DataFrame) -> DataFrame:
-    """Distinct (country, state); NULL is a value."""
-    return states.select("country", "state").distinct()
-
-
 def latest_per_city(raw: DataFrame) -> DataFrame:
     """Greatest pollution timestamp text per city, compared as text."""
     return first_per_key(raw, PLACE, "current__pollution__ts", "latest_pollution_ts", descending=True)
@@ -87,8 +77,6 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
 
 
 def _running(col: str):
-    from pyspark.sql import Window
-
     return Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -101,39 +89,32 @@ def order_by_time(df: DataFrame) -> DataFrame:
     Ties on all four order columns are broken by value (NULL first), so the
     numbering is the same on every run.
     """
-    ordered = with_positions(df, [F.col(c).asc() for c in MEASUREMENT_ORDER] + [F.col("value").asc_nulls_first()])
-    return ordered.select("position", "location_id", "parameter", "date_utc", "ingestion_timestamp", "value")
+    shown = df.select("location_id", "parameter", "date_utc", "ingestion_timestamp", "value")
+    ordered = with_positions(shown, [F.col(c).asc() for c in MEASUREMENT_ORDER] + [F.col("value").asc_nulls_first()])
+    return ordered
 
 
 def page_slice(df: DataFrame, limit: int = 10000, page: int = 1) -> DataFrame:
     """One 1-based page of the time-ordered measurements; ``limit`` is the page size.
 
-    The order starts with ``date_utc``, so the first ``page * limit`` rows
-    are exactly the rows up to some reading time. An approximate percentile
-    (a partial aggregate) proposes such a time, an exact count confirms the
-    prefix holds enough rows (widening the guess if not), and only that
-    prefix is sorted and numbered. A page near the end falls back to
-    numbering the whole table. Every step is distributed; only scalars
-    (a count and a time) reach the driver.
+    Rows are counted per reading hour, a small table, in the order's own
+    sequence (a NULL time comes first). The hours that hold the page are then
+    sorted and numbered on from the rows before them, and no others. Hours are
+    whole numbers since 1970, so no time zone enters.
     """
     if limit < 1 or page < 1:
         raise ValueError("limit and page must be positive")
-    first = (page - 1) * limit + 1
-    last = page * limit
-    source = df
-    total = df.count()
-    fraction = 2.0 * last / total if total else 1.0
-    while fraction < 0.5:
-        micros = F.unix_micros("date_utc")
-        cutoff = df.agg(F.percentile_approx(micros, fraction, 10000).alias("t")).first()["t"]
-        if cutoff is None:
-            break
-        prefix = df.where(F.unix_micros("date_utc") <= F.lit(cutoff))
-        if prefix.count() >= last:
-            source = prefix
-            break
-        fraction *= 2
-    ordered = order_by_time(source)
+    first, last = (page - 1) * limit + 1, page * limit
+    hour = F.floor(F.unix_micros("date_utc") / F.lit(3_600_000_000))
+    hours = df.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    ends = F.sum("n").over(Window.orderBy(F.col("hour").asc_nulls_first()))
+    held = hours.select("hour", (ends - F.col("n")).alias("before"), ends.alias("end")).where(
+        (F.col("end") >= first) & (F.col("before") < last)
+    )
+    span = held.agg(F.min("before"), F.min("hour"), F.max("hour"), F.max(F.col("hour").isNull())).first()
+    before, low, high, without_time = span
+    within = F.coalesce(hour.between(F.lit(low), F.lit(high)), F.lit(bool(without_time)) & F.col("date_utc").isNull())
+    ordered = order_by_time(df.where(within)).withColumn("position", F.col("position") + F.lit(before or 0))
     return ordered.where(F.col("position").between(first, last))
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airgrain.operators.normalize import conform_measurements
+from airgrain.operators.normalize import conform_measurements, station_id
 from airgrain.schemas import PAGE_BODY_TYPE
 from airgrain.session import checkpoint_root, prepare
 
@@ -41,7 +41,7 @@ def unwrap_page_envelope(pages: DataFrame) -> dict[str, DataFrame]:
     rows = rows.select(
         "response_id",
         F.col("position").cast("bigint").alias("position"),
-        F.col("r.locationId").alias("location_id"),
+        station_id(F.col("r.locationId")).alias("location_id"),
         F.col("r.parameter").alias("parameter"),
         F.col("r.value").alias("value"),
         F.col("r.date.utc").alias("date_utc_text"),
@@ -59,15 +59,14 @@ def unwrap_page_envelope(pages: DataFrame) -> dict[str, DataFrame]:
 def page_metadata(pages: DataFrame) -> DataFrame:
     """Per stored page: run, page, response id, fetch time, validity and ``meta.pages``.
 
-    A page is valid when its body is a JSON object with ``results`` and a
-    non-NULL ``meta`` and at least one result. Only the body's envelope is
+    A page is valid when its body is a JSON object with the keys ``results``
+    and ``meta`` and at least one result; a null ``meta`` announces no next page. Only the body's envelope is
     scanned; records are not built.
     """
     body = F.col("body")
     n_results = F.json_array_length(F.get_json_object(body, "$.results"))
     valid = (
         _envelope_ok(body)
-        & F.get_json_object(body, "$.meta").isNotNull()
         & F.coalesce(n_results > 0, F.lit(False))
     )
     last = F.get_json_object(body, "$.meta.pages").try_cast("bigint")

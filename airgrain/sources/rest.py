@@ -80,17 +80,22 @@ def rest_lookup(parents: DataFrame, path: str, params: dict[str, str], fetch: Ca
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
+
+        def capped(at: str, bound: dict) -> tuple:
+            """Fetch once the interval since the last request, be it a retry, is over."""
+            nonlocal last
+            wait = 0 if last is None else interval - (time.monotonic() - last)
+            if wait > 0:
+                sleep(wait)
+            last = time.monotonic()
+            return fetch(at, bound)
+
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
                 record = dict(zip(columns, row))
                 bound = {name: record[col] for name, col in params.items()}
-                if last is not None:
-                    wait = interval - (time.monotonic() - last)
-                    if wait > 0:
-                        sleep(wait)
-                last = time.monotonic()
-                status, body, error = _call(fetch, path, bound, retries, backoff, sleep)
+                status, body, error = _call(capped, path, bound, retries, backoff, sleep)
                 out.append({**record, "status": status, "body": body, "error": error,
                             "fetched_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc)).tz_convert(None)})
             yield pd.DataFrame(out, columns=columns + [f.name for f in RESPONSE_FIELDS])

@@ -80,7 +80,7 @@ def extract_city_snapshots(responses: DataFrame, reuse: bool = False) -> dict[st
 
     Returns ``rows`` (one per usable document; a document stored twice gives
     two rows), ``locations`` (child rows of a location kept because it is not a
-    usable point, keyed by response_id) and ``rejects`` (responses and
+    usable point: response_id, type and coordinates, which may be missing) and ``rejects`` (responses and
     documents with a reason). With ``reuse=True`` the parsed responses
     (without their bodies) are checkpointed once, so several outputs of the
     same call parse each body only once.
@@ -92,7 +92,7 @@ def extract_city_snapshots(responses: DataFrame, reuse: bool = False) -> dict[st
     docs = city_documents(responses, include_corrupt=False, parsed=parsed)
     flat = snapshot_rows(docs)
     kept = flatten_geo_point(docs, "location")
-    locations = split_child_tables(kept.where(F.col("location").isNotNull()), "response_id", F.col("location.coordinates"))
+    locations = kept.where(F.col("location").isNotNull()).select("response_id", F.col("location.type").alias("type"), "location.coordinates")
     return {"rows": flat, "locations": locations, "rejects": city_response_rejects(responses, parsed=parsed)}
 
 

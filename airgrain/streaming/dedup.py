@@ -1,32 +1,25 @@
 """Dropping readings that the overlapping fetch window brings in again.
 
 Each extract fetches the last seven days, so a reading arrives again on later
-days. The stream keeps the first arrival of each reading key. It runs as
-``foreachBatch``: a micro-batch is reduced to the earliest copy of each key,
-then keys already written by earlier batches are removed with a left anti
-join. Because the key contains the reading time, the anti join only needs the
-target's rows whose reading time lies inside the batch's own reading-time
-range, a bounded, pushed-down slice of the target however long the stream
-runs, and exact for repeats of any age.
-
-The target is partitioned by batch, and each batch's files are sorted by
-reading time, so the Parquet row-group statistics let the anti join's range
-predicate skip everything outside the batch's reading-time range. The anti
-join only reads earlier batches, and each batch replaces its own
-``batch_id=`` folder with dynamic partition overwrite, so a batch replayed
-after a failure rewrites the same rows instead of adding them twice.
+days. Of the copies of a reading the earliest-ingested one is kept. The target
+is stored by reading day, and a copy has the day of its reading. A micro-batch
+is therefore combined with the stored rows of the days it touches, the earliest
+copies are chosen anew, and those days are replaced. The result doesn't depend
+on the order of files or the size of batches, and a batch that is replayed
+changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from airgrain import schemas
 from airgrain.operators.reports import FIRST_ARRIVALS_SQL, first_arrivals
-from airgrain.session import path_exists, prepare
+from airgrain.session import delete_created_path, path_exists, prepare, workspace
 
+STORED_BY = "reading_day"  # the target's partition column
 READING_KEY = ["location_id", "parameter", "date_utc"]
 
 
@@ -36,41 +29,30 @@ def earliest_copies(df: DataFrame, keys=READING_KEY) -> DataFrame:
 
 
 def _target_schema(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
+    return StructType([*schema.fields, StructField(STORED_BY, StringType(), True)])
 
 
 def _batch_writer(spark: SparkSession, target: str, keys, schema: StructType, time_col: str):
-    target_schema = _target_schema(schema)
+    # Days as text: a date that passes through Python could shift with the driver's time zone.
+    day = F.coalesce(F.to_date(time_col).cast("string"), F.lit("none"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (its reading-time range, then the write), so
-        # it is kept in memory for the duration of this call.
-        batch.persist()
-        try:
-            _write(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _write(batch: DataFrame, batch_id: int) -> None:
-        bounds = batch.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
-            return
-        first = earliest_copies(batch, keys)
-        new = first
+        rows = batch.withColumn(STORED_BY, day)
         if path_exists(spark, target):
-            lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
-            seen = spark.read.schema(target_schema).parquet(target).where(
-                (F.col("batch_id") < batch_id) & F.col(time_col).between(lo, hi)
-            ).select(*keys)
-            new = first.join(seen, list(keys), "left_anti")
-        out = new.select(*schema.fieldNames(), F.lit(batch_id).cast("bigint").alias("batch_id"))
+            days = [r[0] for r in rows.select(STORED_BY).distinct().collect()]
+            stored = spark.read.schema(_target_schema(schema)).parquet(target).where(F.col(STORED_BY).isin(days))
+            rows = rows.unionByName(stored)
+        # The days are combined in a folder of their own before any of them is replaced.
+        combined = workspace(spark, "combined-days")
+        earliest_copies(rows.drop(STORED_BY), keys).withColumn(STORED_BY, day).write.parquet(combined)
         (
-            out.sortWithinPartitions(time_col)
+            spark.read.schema(_target_schema(schema)).parquet(combined)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(STORED_BY)
             .parquet(target)
         )
+        delete_created_path(spark, combined, created_by_this_run=True)
 
     return write_batch
 
@@ -82,8 +64,7 @@ def late_data_reload(spark: SparkSession, source_root: str, target: str, checkpo
 
     Runs every available file, then stops. Restarting from ``checkpoint``
     resumes after the last committed batch. ``max_files_per_trigger`` bounds
-    each micro-batch; files are taken oldest first, so arrival order is kept
-    across batches.
+    each micro-batch.
     """
     prepare(spark)
     reader = spark.readStream.schema(schema)

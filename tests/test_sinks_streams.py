@@ -85,7 +85,7 @@ def test_stream_in_waves_equals_batch(spark, raw):
         loads.streaming_fact(spark, root, target, ckpt)
     loads.streaming_fact(spark, root, target, ckpt)
     batch = models.fact_air_quality(models.stg_air_quality(raw))
-    streamed = spark.read.schema(batch.schema).parquet(target)
+    streamed = loads.read_target(spark, target, batch.schema)
     assert rows_of(streamed) == rows_of(batch)
 
 

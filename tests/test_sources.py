@@ -135,7 +135,7 @@ def test_flatten_geo_point_cases(spark):
     assert flat[4].geo_longitude is None and flat[4].location is None
     assert (flat[5].geo_longitude, flat[5].geo_latitude) == (10.0, None)
     children = snapshots.extract_city_snapshots(_docs(spark, locations))["locations"]
-    assert sorted((r.response_id, r.position, r.value) for r in children.collect()) == [(2, 0, 10.0), (2, 1, 50.0)]
+    assert sorted(map(tuple, children.collect())) == [(2, "point", [10.0, 50.0]), (3, "Point", None)]
 
 
 def test_snapshot_rejects(spark):
