@@ -26,7 +26,7 @@ from airgrain.functions.keys import surrogate_key
 from airgrain.functions.timestamps import parse_utc_timestamp as _parse_ts
 from airgrain.functions.timestamps import strict_utc_text
 from airgrain.operators import filters, normalize, quality, relational, reports
-from airgrain.plans import daily, models, warehouse
+from airgrain.plans import daily, incremental, models, warehouse
 from airgrain.session import delete_created_path, workspace
 from airgrain.sinks import lake, writers
 from airgrain.sources import pages, places, snapshots
@@ -59,7 +59,10 @@ def _models(spark: SparkSession, tables_dir: str, as_of=None) -> dict[str, DataF
 
 def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     stg = models.stg_air_quality(_raw(spark, tables_dir))
-    return models.air_quality_mart(models.fact_air_quality(stg), models.dim_geography(stg))
+    # Once stored, the geography's size is known before the join is planned, so
+    # the fact isn't shuffled only to find that the geography can be broadcast.
+    geography = spark.read.parquet(_side_output(spark, models.dim_geography(stg), "geography"))
+    return models.air_quality_mart(models.fact_air_quality(stg), geography)
 
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -647,7 +650,20 @@ def daily_run(spark: SparkSession, tables_dir: str, day: str = "2025-03-01") ->
     history = _raw(spark, tables_dir).where(F.col("load_date") < F.lit(day).cast("date"))
     raw_root, lake_root, wh_root = workspace(spark, "raw-days"), workspace(spark, "lake"), workspace(spark, "warehouse")
     responses = read_table(spark, tables_dir, "city_responses")
-    out = daily.daily_run(spark, responses, d, lake_root, raw_root, wh_root, start=WAREHOUSE_START, history=history)
+    out = daily.daily_run(spark, responses, d, lake_root, raw_root, wh_root, start=WAREHOUSE_START, prefix="daily_",
+                          history=history)
     _side_output(spark, out["report"], "assertions")
     return out["counts"]
 
+
+def daily_run_incremental(spark: SparkSession, tables_dir: str, day: str = "2025-03-01") -> DataFrame:
+    """Run one day end to end, changing only that day's part of the stored tables; the assertion report is stored."""
+    history = _raw(spark, tables_dir).where(F.col("load_date") < F.lit(day).cast("date"))
+    fact_root, state_root = workspace(spark, "fact-days"), workspace(spark, "geography-sums")
+    incremental.backfill(spark, history, fact_root, state_root)
+    out = incremental.daily_run_incremental(
+        spark, read_table(spark, tables_dir, "city_responses"), day, workspace(spark, "lake"), workspace(spark, "raw-days"),
+        fact_root, state_root, workspace(spark, "warehouse"), start=WAREHOUSE_START, prefix="incremental_", history=history,
+    )
+    _side_output(spark, out["report"], "assertions")
+    return out["counts"]
