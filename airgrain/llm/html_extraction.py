@@ -226,8 +226,11 @@ def train_on(pages: DataFrame, rows: int = TRAINING_PAGES) -> BlockLabeller:
     The sample takes the pages whose hashed page_id is smallest, without those
     of over ``TRAINING_CHARS`` characters, so it has a bounded size on the driver.
     """
-    chosen = pages.select("page_id", "html").where(F.char_length("html") <= TRAINING_CHARS)
-    return train([r.html for r in chosen.orderBy(F.xxhash64("page_id"), "page_id", "html").limit(rows).collect()])
+    known = pages.select("page_id", "html").where(F.char_length("html") <= TRAINING_CHARS)
+    # Ids are chosen first, as each task sends its own first rows to be compared.
+    chosen = known.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(rows)
+    sample = known.join(F.broadcast(chosen), "page_id").groupBy("page_id").agg(F.min("html").alias("html"))
+    return train([r.html for r in sorted(sample.collect(), key=lambda r: r.page_id)])
 
 
 def main_text(labeller: BlockLabeller, html: str = "html") -> Column:
