@@ -20,12 +20,13 @@ from pyspark.sql.types import StringType
 
 from airgrain.llm.html_blocks import Block, page_blocks
 
-PATH_DIM, WORD_DIM, UNITS = 512, 24, 12
+# In 541 places no name listed below shares both of its own with names that say the opposite.
+PATH_DIM, WORD_DIM, UNITS = 541, 24, 12
 CELLS_AT_ONCE = 20_000  # blocks in a batch, padding included
 
 TRAINING_PAGES = 400
 TRAINING_CHARS = 100_000  # longer pages are left out of the training sample
-TRAINING_STEPS = 500
+TRAINING_STEPS = 700
 BATCH = 24
 
 # What tags, and words in their class, id or role, say of a block.
@@ -69,7 +70,8 @@ def _practice_page(blocks: list[Block], texts: list[str], rng: random.Random) ->
         within = labelled[at - 1][0].path[:-1] if at and box != ("header",) and rng.random() < 0.5 else outer
         labelled[at:at] = [(Block(within + box, rng.choice(texts)), False) for _ in range(rng.randint(1, 5))]
     plain = lambda: tuple(rng.choices(PLAIN_TAGS, k=rng.choice((0, 0, 1, 2, 3))))
-    return [Block(b.path + plain(), b.text) for b, _ in labelled], [m for _, m in labelled]
+    text = lambda b: rng.choice(texts) if rng.random() < 0.3 else b.text  # a block's length alone tells little
+    return [Block(b.path + plain(), text(b)) for b, _ in labelled], [m for _, m in labelled]
 
 
 @lru_cache(maxsize=20_000)
