@@ -25,8 +25,8 @@ from airgrain.functions.calendar import partition_date_parts as _date_parts
 from airgrain.functions.keys import surrogate_key
 from airgrain.functions.timestamps import parse_utc_timestamp as _parse_ts
 from airgrain.functions.timestamps import strict_utc_text
-from airgrain.operators import filters, normalize, quality, relational, reports
-from airgrain.plans import daily, incremental, models, warehouse
+from airgrain.operators import filters, normalize, proximity, quality, relational, reports
+from airgrain.plans import daily, feed, incremental, models, warehouse
 from airgrain.session import delete_created_path, workspace
 from airgrain.sinks import lake, writers
 from airgrain.sources import pages, places, snapshots
@@ -423,6 +423,19 @@ def crawl_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl["cities"].select("country", "state", "city")
 
 
+def crawl_city_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest snapshot of every city of the stored crawl; cities without one are written to a report folder.
+
+    Stored responses answer every request. ``sources.crawl.crawl`` sends the
+    requests to the live service and stores responses of the same shape.
+    """
+    cities = places.crawl_places(read_table(spark, tables_dir, "place_responses"))["cities"]
+    found = snapshots.latest_city_snapshots(cities, read_table(spark, tables_dir, "city_responses"))
+    found = spark.read.parquet(_side_output(spark, found, "city-snapshots"))
+    _side_output(spark, found.where(F.col("response_id").isNull()).select(*PLACE), "cities-without-snapshot")
+    return found
+
+
 # --- measurement feed -------------------------------------------------------------
 
 
@@ -445,6 +458,17 @@ def extract_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out["rows"]
 
 
+def load_measurement_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every stored extract run to one measurement table; rows loaded and table size per run.
+
+    Malformed pages that ended a run are written to a report folder.
+    """
+    pages_table = read_table(spark, tables_dir, "measurement_pages")
+    out = feed.load_measurement_feed(spark, pages_table, workspace(spark, "measurement-feed"))
+    _side_output(spark, out["malformed"], "malformed-pages")
+    return out["runs"]
+
+
 def store_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extracted measurements written as the declared stored table and read back."""
     rows = pages.extract_measurements(read_table(spark, tables_dir, "measurement_pages"))["rows"]
@@ -479,6 +503,22 @@ def late_data_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.read_deduplicated(spark, target)
 
 
+def aqi_against_measured_pm25(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city day's mean US AQI beside the PM2.5 measured within 25 km of the city."""
+    geography = models.dim_geography(models.stg_air_quality(_raw(spark, tables_dir)))
+    return proximity.aqi_against_measured_pm25(daily_city_aqi(spark, tables_dir), geography, _measurements(spark, tables_dir))
+
+
+def unhealthy_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's unbroken runs of days with an unhealthy US AQI or worse."""
+    return reports.unhealthy_episodes(daily_city_aqi(spark, tables_dir))
+
+
+def merge_city_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of a city's name in the raw table with the city's main spelling."""
+    return reports.merge_city_spellings(_raw(spark, tables_dir))
+
+
 def station_daily_exceedance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid readings per station, pollutant and UTC day, and how many were above the pollutant's threshold."""
     return reports.station_daily_exceedance(_measurements(spark, tables_dir))

@@ -128,9 +128,13 @@ def conform_measurements(records: DataFrame, record: str = "r", fetched_at: str
     )
 
 
-def measurements_to_stored(df: DataFrame) -> DataFrame:
-    """The declared ten-column stored shape: nested coordinates, flat dates, no station id."""
+def measurements_to_stored(df: DataFrame, keep=()) -> DataFrame:
+    """The declared ten-column stored shape: nested coordinates, flat dates, no station id.
+
+    Columns named in ``keep`` lead the output unchanged.
+    """
     return df.select(
+        *keep,
         "location",
         "parameter",
         "value",

@@ -24,7 +24,9 @@ def first_per_key(df: DataFrame, keys: list[str], value: str, name: str, descend
     """
     if descending:
         return df.groupBy(*keys).agg(F.max(value).alias(name))
-    agg = df.groupBy(*keys).agg(F.min(value).alias("_min"), F.max(F.col(value).isNull()).alias("_has_null"))
+    # Equal names fall together in a hash aggregate, so the one that compares text sorts few rows.
+    names = df.select(*keys, value).distinct()
+    agg = names.groupBy(*keys).agg(F.min(value).alias("_min"), F.max(F.col(value).isNull()).alias("_has_null"))
     return agg.select(*keys, F.when(~F.col("_has_null"), F.col("_min")).alias(name))
 
 

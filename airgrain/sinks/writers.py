@@ -15,6 +15,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 FORMATS = ("json", "parquet")
 
+# JSON text of times, to the microsecond.
+JSON_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def write_replace(df: DataFrame, target: str, format: str = "json") -> str:
     """Replace the dataset at ``target`` with ``df``; only the last write remains.
@@ -26,7 +32,7 @@ def write_replace(df: DataFrame, target: str, format: str = "json") -> str:
         raise ValueError(f"unknown format {format!r}; expected one of {FORMATS}")
     writer = df.write.mode("overwrite")
     if format == "json":
-        writer.option("compression", "gzip").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(target)
+        writer.options(compression="gzip", **JSON_TIMES).json(target)
     else:
         writer.parquet(target)
     return target
@@ -36,7 +42,7 @@ def read_landed(spark: SparkSession, target: str, schema: StructType, format: st
     """Read a landed dataset back with its declared schema."""
     reader = spark.read.schema(schema)
     if format == "json":
-        return reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(target)
+        return reader.options(**JSON_TIMES).json(target)
     return reader.parquet(target)
 
 
@@ -46,7 +52,7 @@ def write_append(df: DataFrame, target: str, format: str = "parquet") -> str:
         raise ValueError(f"unknown format {format!r}; expected one of {FORMATS}")
     writer = df.write.mode("append")
     if format == "json":
-        writer.option("compression", "gzip").json(target)
+        writer.options(compression="gzip", **JSON_TIMES).json(target)
     else:
         writer.parquet(target)
     return target

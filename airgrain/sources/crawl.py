@@ -6,7 +6,8 @@ then one snapshot per city. Every level's responses are written to
 
 - no request is sent twice by later actions (a lazy plan would fetch again on
   every action);
-- a crawl that stops at any point resumes from the stored responses: a request
+- responses are stored in groups of ``REQUESTS_AT_ONCE`` requests, about; a
+  crawl that stops at any point loses one group at most and resumes from the stored responses: a request
   with a final stored response (anything but a retryable failure) is never
   sent again, and only missing or failed requests are fetched and appended;
 - the stored responses have the same shape as the place and city response
@@ -25,6 +26,8 @@ from airgrain.session import path_exists, prepare
 from airgrain.sources.places import source_cities, source_countries, source_states
 from airgrain.sources.rest import RETRYABLE, rest_lookup
 
+REQUESTS_AT_ONCE = 1000
+
 LEVELS = ["countries", "states", "cities", "city"]
 
 # Request path and the parameters bound from parent columns, per level.
@@ -61,8 +64,10 @@ def _store_level(spark: SparkSession, root: str, level: str, parents: DataFrame,
             todo = parents.join(done.select(*cols).distinct(), cols, "left_anti")
         elif done.limit(1).count() > 0:
             todo = parents.limit(0)
-    if todo.limit(1).count() > 0:
-        fetched = rest_lookup(todo, request_path, params, fetch, rate=rate, tasks=tasks, retries=retries,
+    groups = -(-todo.count() // REQUESTS_AT_ONCE)
+    for group in range(groups):
+        some = todo.where(F.pmod(F.xxhash64(*todo.columns), F.lit(groups)) == group)
+        fetched = rest_lookup(some, request_path, params, fetch, rate=rate, tasks=tasks, retries=retries,
                               backoff=backoff)
         key = F.concat_ws("|", F.lit(level), *[F.coalesce(F.col(c), F.lit("")) for c in cols],
                           F.col("fetched_at").cast("string"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airgrain.operators.normalize import conform_measurements, station_id
 from airgrain.schemas import PAGE_BODY_TYPE
-from airgrain.session import checkpoint_root, prepare
+from airgrain.session import checkpoint_root, prepare, workspace
 
 
 def _envelope_ok(body) -> F.Column:
@@ -122,21 +122,27 @@ def walk_pages(pages: DataFrame, first_page: int = 1) -> dict[str, DataFrame]:
     return {"emitted": emitted, "malformed": malformed}
 
 
-def extract_measurements(pages: DataFrame, first_page: int = 1) -> dict[str, DataFrame]:
+def extract_measurements(pages: DataFrame, first_page: int = 1, keep=()) -> dict[str, DataFrame]:
     """Conformed measurements with coordinates from the stored pages of each run.
 
     Returns ``rows`` (run_id, page and the conformed measurement columns; a
-    record repeated across pages stays repeated) and ``malformed``. The pages
-    to decode are selected by a left semi join on response id against the
-    walked metadata (one small row per page).
+    record repeated across pages stays repeated) and ``malformed``. Columns of
+    the pages named in ``keep`` follow run_id and page. The pages to decode are
+    selected by a left semi join on response id. The ids are stored before it:
+    their size is then known when the join is planned, so they are broadcast
+    where they are small enough and the page bodies stay where they are.
     """
-    prepare(pages.sparkSession)
+    spark = pages.sparkSession
+    prepare(spark)
     walked = walk_pages(pages, first_page)
-    bodies = pages.where(F.col("status") == 200).join(walked["emitted"].select("response_id"), "response_id", "left_semi")
+    chosen = workspace(spark, "chosen-pages")
+    walked["emitted"].select("response_id").write.parquet(chosen)
+    ids = spark.read.schema("response_id bigint").parquet(chosen)
+    bodies = pages.where(F.col("status") == 200).join(ids, "response_id", "left_semi")
     decoded = bodies.select(
-        "run_id", "page", "fetched_at", F.explode(F.from_json(F.col("body"), PAGE_BODY_TYPE)["results"]).alias("r")
+        "run_id", "page", *keep, "fetched_at", F.explode(F.from_json(F.col("body"), PAGE_BODY_TYPE)["results"]).alias("r")
     )
-    rows = conform_measurements(decoded, "r", "fetched_at", keep=("run_id", "page"))
+    rows = conform_measurements(decoded, "r", "fetched_at", keep=("run_id", "page", *keep))
     rows = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return {"rows": rows, "malformed": walked["malformed"]}
 
@@ -149,10 +155,11 @@ def source_paged_measurements(spark, fetch, limit: int = 10000, page: int = 1, d
     Requests carry the lookback window (``days`` whole UTC days before
     ``as_of``), the pollutant, country and city lists, ``limit`` as the page
     size, ascending time order and the coordinates requirement. The first
-    page is fetched alone to learn ``meta.pages``; the remaining pages are
-    then fetched in parallel as one keyed lookup per page number, and the
-    stored responses are walked with the feed's paging rule starting at
-    ``page``. The same filters are also applied to the decoded rows.
+    page is fetched alone to learn ``meta.pages``; the pages up to there are
+    then fetched in parallel as one keyed lookup per page number. If they
+    announce more pages, because the feed grew meanwhile, those follow in the
+    same way. The stored responses are walked with the feed's paging rule
+    starting at ``page``. The same filters are also applied to the decoded rows.
 
     Returns ``responses`` (the fetched pages in the stored page shape; write
     them out before reuse, since every action would fetch again), ``rows``
@@ -187,14 +194,13 @@ def source_paged_measurements(spark, fetch, limit: int = 10000, page: int = 1, d
     checkpoint_root(spark)
     # Responses are checkpointed (written to the shared checkpoint folder)
     # before they are read again, so no page is requested twice.
-    first = rest_lookup(requests(spark.range(page, page + 1)), "measurements", names, fetch,
-                        rate=rate, tasks=1, retries=retries, backoff=backoff).checkpoint(eager=True)
-    last = first.select(F.get_json_object("body", "$.meta.pages").try_cast("bigint").alias("n")).first()["n"]
-    fetched = first
-    if last is not None and last > page:
-        rest = rest_lookup(requests(spark.range(page + 1, last + 1)), "measurements", names, fetch,
-                           rate=rate, tasks=tasks, retries=retries, backoff=backoff)
-        fetched = first.unionByName(rest)
+    fetched, done, last = None, page - 1, page
+    while last > done:
+        part = rest_lookup(requests(spark.range(done + 1, last + 1)), "measurements", names, fetch,
+                           rate=rate, tasks=1 if fetched is None else tasks, retries=retries, backoff=backoff)
+        part = part.checkpoint(eager=True)
+        fetched, done = part if fetched is None else fetched.unionByName(part), last
+        last = part.select(F.max(F.get_json_object("body", "$.meta.pages").try_cast("bigint"))).first()[0] or done
     responses = fetched.select(
         (F.lit(run_id).cast("bigint") * 1_000_000 + F.col("page")).alias("response_id"),
         F.lit(run_id).cast("bigint").alias("run_id"),
@@ -231,7 +237,7 @@ FROM x
 EXTRACT_MEASUREMENTS_SQL = rf"""
 WITH m AS (
   SELECT run_id, page, response_id, fetched_at,
-    CASE WHEN {_ENVELOPE_OK} THEN json_type(body, '$.meta') <> 'NULL' AND coalesce(json_array_length(body, '$.results'), 0) > 0
+    CASE WHEN {_ENVELOPE_OK} THEN coalesce(json_array_length(body, '$.results'), 0) > 0
       ELSE false END AS valid,
     CASE WHEN json_valid(body) THEN TRY_CAST(json_extract_string(body, '$.meta.pages') AS BIGINT) END AS pages
   FROM measurement_pages WHERE status = 200

@@ -38,15 +38,17 @@ def parse_city_responses(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def city_documents(responses: DataFrame, include_corrupt: bool = True, parsed: DataFrame | None = None) -> DataFrame:
+def city_documents(responses: DataFrame, include_corrupt: bool = True, parsed: DataFrame | None = None,
+                   keep=()) -> DataFrame:
     """Usable city documents: ``response_id``, ``fetched_at``, ``data_keys`` and the data fields.
 
     ``include_corrupt=False`` also drops documents whose values do not fit
     their types. ``parsed`` reuses an existing ``parse_city_responses`` result.
+    ``keep`` names further columns of the responses to carry along.
     """
     parsed = parse_city_responses(responses) if parsed is None else parsed
     ok = F.col("reason").isNull() | (F.col("reason") == "type_mismatch") if include_corrupt else F.col("reason").isNull()
-    return parsed.where(ok).select("response_id", "fetched_at", "data_keys", "_doc.data.*")
+    return parsed.where(ok).select("response_id", "fetched_at", "data_keys", *keep, "_doc.data.*")
 
 
 def city_response_rejects(responses: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
@@ -60,21 +62,40 @@ def city_response_rejects(responses: DataFrame, parsed: DataFrame | None = None)
     )
 
 
-def snapshot_rows(docs: DataFrame) -> DataFrame:
+def snapshot_rows(docs: DataFrame, keep=()) -> DataFrame:
     """Flat snapshot rows of city documents with a flattened point location.
 
     Fields of ``current.pollution`` and ``current.weather`` become
     ``current__pollution__X`` / ``current__weather__X``; a missing object gives
-    NULLs.
+    NULLs. Columns named in ``keep`` follow unchanged.
     """
     flat = apply_steps(docs, [lambda d: flatten_geo_point(d, "location"), lambda d: drop_columns(d, ["forecasts"])])
     pollution = [F.col("current.pollution")[f.name].alias(f"current__pollution__{f.name}") for f in POLLUTION_TYPE.fields]
     weather = [F.col("current.weather")[f.name].alias(f"current__weather__{f.name}") for f in WEATHER_TYPE.fields]
     return flat.select(
-        "response_id", "city", "state", "country", *pollution, *weather, "geo_longitude", "geo_latitude", "fetched_at"
+        "response_id", "city", "state", "country", *pollution, *weather, "geo_longitude", "geo_latitude", "fetched_at", *keep
     )
 
 
+def latest_city_snapshots(cities: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each of ``cities`` (country, state, city) with its latest usable snapshot among ``responses``.
+
+    A response belongs to the city that its request parameters name exactly.
+    The one fetched last counts, ties going to the greatest response id. A city
+    without a usable response keeps a row of NULLs.
+    """
+    names = ["country", "state", "city"]
+    asked = F.struct(*names).alias("asked")
+    parsed = parse_city_responses(responses).drop("body").select("*", asked)
+    rows = snapshot_rows(city_documents(responses, include_corrupt=False, parsed=parsed, keep=("asked",)), keep=("asked",))
+    readings = [c for c in rows.columns if c not in ("response_id", "fetched_at", "asked", *names)]
+    latest = rows.groupBy(*[F.col(f"asked.{n}").alias(n) for n in names]).agg(
+        F.max(F.struct("fetched_at", "response_id", *readings)).alias("s")
+    )
+    columns = [F.col(f"s.{c}").alias(c) for c in ["response_id", "fetched_at", *readings]]
+    return cities.join(latest, names, "left").select(*names, *columns)
+
+
 def extract_city_snapshots(responses: DataFrame, reuse: bool = False) -> dict[str, DataFrame]:
     """Decode stored city responses into flat snapshot rows.
 
