@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -130,12 +130,14 @@ class ByteEncoder:
 
     Its vocabulary then serves as ranks for ``tiktoken``, which gives the same
     ids several times faster. Special tokens' texts become their ids, as in the
-    ``tokenizers`` library.
+    ``tokenizers`` library. That library itself encodes the rare texts with runs
+    of white space too long for the pattern search of ``tiktoken``.
     """
 
     def __init__(self, path: str) -> None:
         import tiktoken
 
+        self.path = path
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
         # Vocabulary files write bytes that don't print as characters from 256 on.
@@ -149,7 +151,19 @@ class ByteEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids (uint32) of each text; a null text has none."""
-        return [self.encoding.encode_to_numpy(t or "", allowed_special="all") for t in texts]
+        return [self._ids(t or "") for t in texts]
+
+    def _ids(self, text: str) -> np.ndarray:
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
 
 
 @lru_cache(maxsize=1)

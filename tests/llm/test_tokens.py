@@ -33,6 +33,16 @@ def test_ids_equal_the_tokenizers(path, kind):
             assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize(("path", "kind"), [(WORDS, WordEncoder), (BYTES, ByteEncoder)])
+@pytest.mark.parametrize("run", [" ", "\n", "\t \n", "ab", "-"])
+def test_ids_of_very_long_runs(path, kind, run):
+    text = "a" + run * (900_000 // len(run) if run.isspace() else 50_000) + "b"
+    short, ids = kind(path).encode(["a b", text])
+    plain = Tokenizer.from_file(path)
+    assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert short.tolist() == plain.encode("a b", add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("kind", ["words", "run", "random", "one", "none"])
 def test_grammar_round_trip_and_random_access(kind):
     rng = np.random.default_rng(5)
