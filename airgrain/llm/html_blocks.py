@@ -6,10 +6,12 @@ import re
 from html import unescape
 from typing import NamedTuple
 
-# Elements whose text is never shown as part of the page, and what else isn't text.
+# Elements whose text is never shown as part of the page, and what else isn't text. A name ends at white space, "/" or
+# ">", so <svg-icon> is an element of its own. Of the elements left out, only <svg/> may end in its start tag.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*(?<=/)>"""
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
     r"|</?[a-z!?][^>]*>",
     re.DOTALL | re.IGNORECASE,

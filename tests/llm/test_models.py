@@ -118,3 +118,11 @@ def test_blocks_of_broken_pages():
     assert text("<ul><li>a<ul><li>b</ul><li>c</ul></div></div>d<!-- open") == ["a", "b", "c", "d"]
     assert text("<p>" * 3000 + "deep") == ["deep"]
     assert page_blocks("<div class='x-Y1' id=main><i>t")[0].path == ("div", ".x", ".y", ".main", "i")
+
+
+def test_only_whole_names_and_closed_elements_are_left_out():
+    page = (
+        "<article><p>One <svg class='a>b' /> two</p><svg-icon>star</svg-icon><p>three</p><title-card><p>four</p></title-card>"
+        "<select-menu/><p>five</p><svg><text>no</text></svg ><SVG/><script>no</script\n><p>six</p></article>"
+    )
+    assert [b.text for b in page_blocks(page)] == ["One two", "star", "three", "four", "five", "six"]
