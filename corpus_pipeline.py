@@ -28,9 +28,18 @@ def keep_good_scores(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group; rows without a doc_id stay."""
-    groups = simhash.near_duplicates(docs, words=4, max_bits=4)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    """Keep one row of each near-duplicate group: that with the smallest doc_id, or any if none has one.
+
+    Rows are told apart by a number of their own, so rows that repeat a doc_id
+    or lack one are compared by their texts like all others.
+    """
+    # The numbers depend on how the rows are read, so they are stored before anything refers to them.
+    rows = stored(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), words=4, max_bits=4)
+    members = groups.withColumnRenamed("doc_id", "row_id").join(rows.select("row_id", "doc_id"), "row_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint", "row_id")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.row_id")
+    return rows.join(kept, "row_id", "left_semi").select(*docs.columns)
 
 
 def cover_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -40,3 +40,13 @@ def test_stages_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_one_row_of_each_group_stays_where_ids_repeat_or_are_missing(spark):
+    rng = random.Random(3)
+    text = {name: " ".join(rng.choices(WORDS, k=200)) for name in ("a", "b", "c", "d", "e")}
+    rows = [(1, "a")] * 30 + [(2, "a"), (2, "b"), (None, "b"), (None, "c"), (None, "c"), (3, "d"), (3, "e")]
+    docs = spark.createDataFrame([(i, text[name]) for i, name in rows], "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    want = [(1, "a"), (2, "b"), (None, "c"), (3, "d"), (3, "e")]
+    assert sorted(map(tuple, kept), key=repr) == sorted([(i, text[name]) for i, name in want], key=repr)
