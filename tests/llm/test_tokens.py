@@ -59,6 +59,13 @@ def test_grammar_round_trip_and_random_access(kind):
         assert token_files.expand(grammar, start, min(start + 13, len(ids))).tolist() == ids[start : start + 13].tolist()
 
 
+def test_a_pair_that_shortens_a_block_by_two_percent_gets_a_rule():
+    ids = np.arange(10, 6010).reshape(60, 100)
+    ids[:, :4] = [1, 2, 1, 2]
+    grammar = token_files.compress(ids.ravel())
+    assert [1, 2] in grammar.rules.tolist() and len(grammar.sequence) <= 6000 - 120
+
+
 def test_files_hold_all_documents_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 500)
     texts = [*ODD, *ODD]
