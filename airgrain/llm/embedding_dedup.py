@@ -164,42 +164,43 @@ def _links(blocks: Blocks, min_cosine: float):
     return run
 
 
+def _links_of_length(vectors: DataFrame, size: int, min_cosine: float, n_blocks: int) -> DataFrame:
+    """``node, links, low`` as the tasks over ``vectors``, all with ``size`` components, found them."""
+    blocks = choose_blocks(_mean_outer_product(vectors, size), n_blocks, 2 - 2 * min_cosine)
+    slabs = stored(_slabs(vectors, blocks), "slabs")
+    counts = slabs.select(F.posexplode("slabs").alias("block", "slab")).groupBy("block", "slab").count()
+    tiles = {(r["block"], r["slab"]): -(-r["count"] // TILE) for r in counts.collect()}  # a few for each block
+    found = _tasks(slabs, tiles).groupBy(*TASK).applyInArrow(_links(blocks, min_cosine), "node bigint, links bigint, low bigint")
+    return stored(found, "vector-links")
+
+
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, n_blocks: int = 4) -> DataFrame:
     """Link all rows of ``vectors`` (``vec_id``, ``embedding``) whose cosine is at least ``min_cosine``, above 0.
 
     Returns one row for each input row: ``vec_id``, ``n_links`` (other rows it
     links with), ``component_id`` (the smallest vec_id reachable over links,
     itself included) and ``kept``, true where these are equal. A vector links
-    with nothing if it is null, empty or zero, has null or non-finite
-    components, or has another length than most. Equal vectors link, and so do
-    rows that repeat a vec_id. Rows with a null vec_id are not kept. Other
-    columns are ignored.
+    with nothing if it is null, empty or zero, or has null or non-finite
+    components. Vectors are compared with all others of their length. Equal
+    vectors link, and so do rows that repeat a vec_id. Rows with a null vec_id
+    are not kept. Other columns are ignored.
     """
     spark = vectors.sparkSession
     given = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     rows = given.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
-    sizes = rows.where("embedding IS NOT NULL").groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n"))
-    size = (sizes.orderBy(F.desc("n"), "size").first() or [0])[0]
-    rows = rows.withColumn("embedding", F.when(F.size("embedding") == size, F.col("embedding")))
-    classes = stored(
-        rows.where("embedding IS NOT NULL").groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),
-        "vector-classes",
-    )
+    classes = rows.where("embedding IS NOT NULL").groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    classes = stored(classes.withColumn("size", F.size("embedding")), "vector-classes")
     named = classes.where("node IS NOT NULL")
-    if size:
-        blocks = choose_blocks(_mean_outer_product(named, size), n_blocks, 2 - 2 * min_cosine)
-        slabs = stored(_slabs(named, blocks), "slabs")
-        counts = slabs.select(F.posexplode("slabs").alias("block", "slab")).groupBy("block", "slab").count()
-        tiles = {(r["block"], r["slab"]): -(-r["count"] // TILE) for r in counts.collect()}  # a few for each block
-        found = _tasks(slabs, tiles).groupBy(*TASK).applyInArrow(_links(blocks, min_cosine), "node bigint, links bigint, low bigint")
-        found = stored(found, "vector-links")
-    else:
-        found = spark.createDataFrame([], "node bigint, links bigint, low bigint")
+    sizes = sorted(r["size"] for r in named.groupBy("size").count().where("count > 1").collect())
+    found = spark.createDataFrame([], "node bigint, links bigint, low bigint, size int")
+    for size in sizes:
+        links = _links_of_length(named.where(F.col("size") == size), size, min_cosine, n_blocks)
+        found = found.unionByName(links.withColumn("size", F.lit(size)))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("low").alias("b")))
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    labelled = classes.join(links, "node", "left").join(components, "node", "left")
+    links = found.groupBy("node", "size").agg(F.sum("links").alias("links"))
+    labelled = classes.join(links, ["node", "size"], "left").join(components, "node", "left")
     labelled = labelled.select(
         "embedding",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

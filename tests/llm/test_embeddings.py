@@ -49,3 +49,10 @@ def test_odd_tables(spark):
     rows = [(None, [1.0, 0.0], "a"), (5, [1.0, 0.0], "a"), (5, [1.0, 0.0], "a"), (None, None, "b")]
     got = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, got), key=repr) == [(5, 2, 5, True), (5, 2, 5, True), (None, 0, None, False), (None, 2, 5, False)]
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    vectors = {1: [1.0, 0.0, 0.0], 2: [0.0, 1.0, 0.0], 3: [0.0, 1.0, 0.1], 4: [1.0, 1.0], 5: [1.0, 1.1], 6: [1.0, 1.0], 7: [1.0, -1.0], 8: [2.0]}
+    got = near_duplicate_vectors(spark.createDataFrame([(i, v, "x") for i, v in vectors.items()], SCHEMA)).collect()
+    groups = {1: (0, 1), 2: (1, 2), 3: (1, 2), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7), 8: (0, 8)}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == groups
