@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
-# Frequent short words of English, German, French and Spanish prose.
+# Frequent short words of English, German, French and Spanish prose, and the codes of these languages.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in is that for it as was with by on are this be at from or an "
     "der die und das ist ein eine zu den von mit nicht auf für im "
@@ -24,21 +25,25 @@ STOP_WORDS = (
 
 
 class Rule(NamedTuple):
-    """A text passes if ``measure`` lies from ``least`` to ``most``, both included (None: no bound)."""
+    """A text passes if ``measure`` lies from ``least`` to ``most``, both included (None: no bound).
+
+    A rule with ``languages`` is not for texts known to be in another language.
+    """
 
     measure: str
     least: float | None = None
     most: float | None = None
+    languages: tuple[str, ...] = ()
 
 
 #: What every text must meet.
 BASE_RULES = (Rule("n_words", least=50), Rule("repeat_word_ratio", most=0.5))
 
-#: Further thresholds for running text, in any of the languages above.
+#: Further thresholds for running text.
 TEXT_RULES = (
     Rule("mean_word_chars", least=2, most=14),
     Rule("symbol_ratio", most=0.1),
-    Rule("stop_word_ratio", least=0.04),
+    Rule("stop_word_ratio", least=0.04, languages=STOP_WORD_LANGUAGES),
     Rule("dup_line_ratio", most=0.5),
 )
 
@@ -108,14 +113,16 @@ def measures(text: Column) -> Column:
     return _let(_let(split_words(text), counts), ratios)
 
 
-def passes(found: Column, rules: tuple[Rule, ...]) -> Column:
-    """The condition that the measures in ``found`` meet all ``rules``."""
+def passes(found: Column, rules: tuple[Rule, ...], language: Column) -> Column:
+    """The condition that the measures in ``found`` meet all ``rules`` for texts in ``language`` (empty: unknown)."""
     met = F.lit(True)
     for rule in rules:
+        within = F.lit(True)
         if rule.least is not None:
-            met &= found[rule.measure] >= rule.least
+            within &= found[rule.measure] >= rule.least
         if rule.most is not None:
-            met &= found[rule.measure] <= rule.most
+            within &= found[rule.measure] <= rule.most
+        met &= within | ~language.isin("", *rule.languages) if rule.languages else within
     return met
 
 
@@ -126,15 +133,19 @@ def apply_rules(
 
     A text is kept if it meets the base rules and the others. A null or empty
     text has no words and fails. An existing column ``quality`` is replaced.
+    Column ``lang``, if there is one, has codes such as ``en`` or ``en-GB``;
+    texts without a code are held to the rules of all languages.
     """
+    code = F.col("lang").cast("string") if "lang" in map(str.lower, documents.columns) else F.lit("")
+    language = F.lower(F.regexp_extract(F.coalesce(code, F.lit("")), "^[A-Za-z]*", 0))
 
     def verdict(m: Column) -> Column:
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
         ratios = ("mean_word_chars", "symbol_ratio", "stop_word_ratio", "dup_line_ratio", "repeat_word_ratio")
         return F.struct(
             *[m[k].alias(k) for k in (*names, *ratios)],
-            (~passes(m, base)).alias("base_failed"),
-            (passes(m, base) & passes(m, rules)).alias("kept"),
+            (~passes(m, base, language)).alias("base_failed"),
+            (passes(m, base, language) & passes(m, rules, language)).alias("kept"),
         )
 
     # Exploding an array of one keeps a later filter from computing the measures a second time.

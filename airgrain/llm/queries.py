@@ -65,7 +65,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text measures and whether the quality rules keep it."""
-    judged = quality_rules.apply_rules(documents_table(spark, tables_dir).select("doc_id", "text"))
+    judged = quality_rules.apply_rules(documents_table(spark, tables_dir).select("doc_id", "text", "lang"))
     first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     ratios = ["mean_word_chars", "symbol_ratio", "stop_word_ratio", "dup_line_ratio", "repeat_word_ratio"]
     return judged.select("doc_id", *[F.col(f"quality.{c}") for c in first + ratios])

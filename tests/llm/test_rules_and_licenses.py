@@ -42,6 +42,15 @@ def test_measures_equal_plain_python(spark):
     assert got[len(ODD) - 1].kept and not got[12].kept
 
 
+def test_stop_words_are_asked_only_of_languages_that_have_a_list(spark):
+    nouns = "река камень хлеб окно сад письмо утро бумага серебро дорога музыка стол вода".split()
+    rng = random.Random(8)
+    text = " ".join(rng.choices(nouns, k=150))
+    rows = [("ru", text), ("ru-RU", text), ("en", text), ("EN-gb", text), (None, text), ("ru", "### " * 5 + text[:20]), ("ru", "$$ " + text.replace(" ", " $$ "))]
+    kept = apply_rules(spark.createDataFrame(rows, "lang string, text string")).collect()
+    assert [r.quality.kept for r in kept] == [True, True, False, False, False, False, False]
+
+
 def test_rules_are_applied_once_when_filtered(spark):
     kept = apply_rules(spark.createDataFrame([(1, "a")], "doc_id bigint, text string")).where("quality.kept")
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
