@@ -16,6 +16,7 @@ from airgrain.llm import (
     quality_classifier,
     quality_rules,
     secret_scan,
+    sharding,
     simhash,
     token_files,
 )
@@ -135,3 +136,21 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     labeller = html_extraction.train_on(pages)
     texts = pages.select("page_id", "url", html_extraction.main_text(labeller).alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """Write all documents to shards by doc_id and sum up what lies in them; ``grown_shard`` is for one shard more."""
+    documents, path = documents_table(spark, tables_dir), workspace(spark, "document-shards")
+    sharding.write_shards(documents, path, shards)
+    text = F.coalesce("row.text", F.lit(""))
+    return sharding.with_slots(
+        sharding.read_shards(spark, path, documents.schema, shards).select(
+            "row.doc_id",
+            (F.octet_length(text) + 8).cast("bigint").alias("size"),
+            F.crc32(text.cast("binary")).alias("text_crc32"),
+            F.lit("key").alias("law"),
+            "shard",
+            "place",
+            sharding.jump_hash("row.doc_id", shards + 1).alias("grown_shard"),
+        )
+    ).select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("bigint"), "grown_shard")
