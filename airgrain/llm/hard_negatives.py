@@ -128,7 +128,8 @@ def _search(rows: DataFrame, wanted: Wanted, positives: np.ndarray | None = None
         size = ANCHORS_IN_TILE  # small at first, as any vector may be among the best until some are found
         for batch in batches:
             ids, labels = batch.column("vec_id").to_numpy(), batch.column("label").to_numpy()
-            vectors = batch.column("vector").flatten().to_numpy().reshape(len(ids), wanted.vectors.shape[1])
+            width = len(batch.column("vector")[0]) if len(ids) else 0  # vectors have one length
+            vectors = batch.column("vector").flatten().to_numpy().reshape(len(ids), width)
             start = 0
             while start < len(ids):
                 part = slice(start, start + size)
