@@ -91,6 +91,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_writes(spark: SparkSession, path: str) -> list[str]:
+    """The folders right below ``path`` whose write was completed, as their success marker tells."""
+    jvm = spark.sparkContext._jvm
+    markers = jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    fs = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(found.getPath().getParent()) for found in fs.globStatus(markers) or ())
+
+
 def delete_created_path(spark: SparkSession, path: str, created_by_this_run: bool) -> bool:
     """Recursively delete ``path``, but only when this run created it.
 

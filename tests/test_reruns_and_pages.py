@@ -89,3 +89,67 @@ def test_retries_keep_to_the_rate(spark):
     with open(log) as file:
         times = [float(x) for x in file]
     assert len(times) == 4 and min(b - a for a, b in zip(times, times[1:])) > 0.24
+
+
+FEED = dt.datetime(2025, 1, 10, 6, tzinfo=UTC)
+
+
+def _copies(spark, rows):
+    """Copies of one reading, ingested together: (location, value, unit, city, country, coordinates, local day)."""
+    full = [("7", n, "pm25", v, u, c, k, xy, FEED, dt.datetime(2025, 1, d), FEED) for n, v, u, c, k, xy, d in rows]
+    return spark.createDataFrame(full, schemas.MEASUREMENTS_SCHEMA)
+
+
+@pytest.mark.parametrize(
+    "first, second",
+    [
+        (("S", 9.0, "u", "C", "XA", (1.0, 2.0), 1), (None, 1.0, "u", "C", "XA", (1.0, 2.0), 1)),
+        (("S", 9.0, "u", None, "XA", (1.0, 2.0), 1), ("S", 1.0, "u", "C", "XA", None, 1)),
+        (("S", 9.0, "u", None, "XA", (1.0, 2.0), 1), ("S", 1.0, "u", "C", "XA", (None, None), 1)),
+        (("S", 1.0, None, "C", "XA", (1.0, 2.0), 1), ("S", 2.0, "u", "C", "XA", (1.0, None), 1)),
+        (("S", None, "u", "C", "XA", (1.0, 2.0), 1), ("S", None, "u", "C", "XA", (1.0, None), 1)),
+        (("Z", 1.0, "a", "C", "XA", (1.0, 2.0), 1), ("S", 1.0, "b", "C", "XA", (1.0, 2.0), 1)),
+        (("S", 1.0, "u", "Z", "XA", (1.0, 2.0), 1), ("T", 1.0, "u", "C", "XA", (1.0, 2.0), 1)),
+        (("S", 1.0, "u", "C", "XA", (9.0, 2.0), 1), ("S", 1.0, "u", "c", "XA", (1.0, 2.0), 1)),
+        (("S", 1.0, "u", "C", "XA", (1.0, 2.0), 5), ("S", 1.0, "u", "C", "XB", (1.0, 2.0), 1)),
+        (("S", 1.0, "u", "C", "XA", (1.0, 2.0), 5), ("S", 1.0, "u", "C", "XA", (1.0, 3.0), 1)),
+        (("S", 1.0, "u", "C", "XA", (None, None), 5), ("S", 1.0, "u", "C", "XA", None, 1)),
+        (("S", 1.0, "u", "C", "XA", (1.0, 2.0), 1), ("S", 1.0, "u", "C", "XA", (1.0, 2.0), 2)),
+    ],
+)
+def test_of_copies_that_arrive_together_the_first_in_order_stays(spark, first, second):
+    for rows in ([first, second], [second, first]):
+        copies = _copies(spark, rows)
+        (kept,) = reports.first_arrivals(copies).collect()
+        name, value, unit, city, country, place, day = first
+        assert (kept.location, kept.value, kept.unit, kept.city, kept.country) == (name, value, unit, city, country)
+        assert (kept.coordinates and tuple(kept.coordinates), kept.date_local.day) == (place, day)
+        (latest,) = reports.latest_per_location(copies).collect()
+        (hourly,) = reports.hourly_pollutant_means(copies).collect()
+        assert (latest.value, latest.unit, hourly.mean_value, hourly.unit) == (value, unit, value, unit)
+
+
+def test_stop_while_days_are_replaced_loses_no_reading(spark, monkeypatch):
+    import shutil
+
+    source, target, checkpoint = _folder(), _folder(), _folder()
+    day = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    hours = [day + dt.timedelta(hours=h) for h in range(30)]
+    _readings(spark, [("a", t, t, 1.0) for t in hours]).write.parquet(source)
+    dedup.late_data_reload(spark, source, target, checkpoint)
+    later = _readings(spark, [("a", hours[3], day, 2.0), ("b", hours[4], hours[5], 3.0), ("b", hours[28], hours[29], 4.0)])
+    later.write.mode("append").parquet(source)
+
+    def stop(days, target):
+        shutil.rmtree(os.path.join(target, "reading_day=2025-01-01"))
+        raise RuntimeError("the run stops here")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(dedup, "_replace_days", stop)
+        with pytest.raises(Exception, match="stops here"):
+            dedup.late_data_reload(spark, source, target, checkpoint)
+    assert dedup.read_deduplicated(spark, target).where("location_id = 'a'").count() == 6
+    for _ in range(2):
+        dedup.late_data_reload(spark, source, target, checkpoint)
+        found = {(r.location_id, r.date_utc.hour, r.date_utc.day): r.value for r in dedup.read_deduplicated(spark, target).collect()}
+        assert len(found) == 32 and found["a", hours[3].hour, 1] == 2.0
