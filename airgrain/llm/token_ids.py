@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from functools import cached_property, lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -13,6 +14,13 @@ SEPARATOR = "~"
 WORDS_AT_ONCE = 64
 
 
+def _byte_letters() -> dict[int, str]:
+    """How vocabulary files write bytes: those that don't print as characters from 256 on."""
+    printed = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printed]
+    return {b: chr(b) for b in printed} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class _Numbers(dict):
     """Numbers words in order of appearance and lists those it has not met before."""
 
@@ -33,6 +41,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.byte_letters = self.tokenizer.model, _byte_letters()
         self.separator = f" {SEPARATOR} "
         self.separator_ids = self._plain([self.separator])[0]
         self._forget()
@@ -60,6 +69,14 @@ class WordEncoder:
             out.append(ids[start:])
         return out
 
+    def _letters(self, word: str) -> list[int] | None:
+        """The ids of a word of small letters, which the tokenizer's model takes as it is; None for any other."""
+        if not word.isalpha() or word.lower() != word or not is_normalized("NFC", word):
+            return None
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.byte_letters)
+        return [token.id for token in self.model.tokenize(word)]
+
     @staticmethod
     def _parts(word: str) -> tuple[str, str] | None:
         """The word in lower case and its last sign, for a word that only differs by capitals, a full stop or a comma.
@@ -82,9 +99,11 @@ class WordEncoder:
                 whole.append(number)
         fresh, self.numbers.fresh = self.numbers.fresh, []
         words = [fresh[n - at] for n in whole]
-        apart = iter(self._plain([w for w in words if SEPARATOR in w]))
-        joined = iter(self._joined([w for w in words if SEPARATOR not in w]))
-        found = [next(apart if SEPARATOR in w else joined) for w in words]
+        found = [self._letters(w) for w in words]
+        others = [w for w, ids in zip(words, found, strict=True) if ids is None]
+        apart = iter(self._plain([w for w in others if SEPARATOR in w]))
+        joined = iter(self._joined([w for w in others if SEPARATOR not in w]))
+        found = [next(apart if SEPARATOR in w else joined) if ids is None else ids for w, ids in zip(words, found, strict=True)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self._keep(np.array(whole, np.int64), lengths, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())))
         if composed:
@@ -140,10 +159,7 @@ class ByteEncoder:
         self.path = path
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
-        # Vocabulary files write bytes that don't print as characters from 256 on.
-        printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in set(printed)]
-        as_byte = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
+        as_byte = {letter: b for b, letter in _byte_letters().items()}
         special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         vocabulary = {w: i for w, i in rules["model"]["vocab"].items() if w not in special}
         ranks = {bytes(map(as_byte.__getitem__, w)): i for w, i in vocabulary.items()}
