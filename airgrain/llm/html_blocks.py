@@ -7,11 +7,12 @@ from html import unescape
 from typing import NamedTuple
 
 # Elements whose text is never shown as part of the page, and what else isn't text. A name ends at white space, "/" or
-# ">", so <svg-icon> is an element of its own. Of the elements left out, only <svg/> may end in its start tag.
+# ">", so <svg-icon> is an element of its own. Of the elements left out, only <svg/> may end in its start tag. Groups: the
+# end of the page within a comment; an element left out, and the end of the page within it; "/", name and rest of a tag.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--.*?(?:-->|(\Z))"
     r"""|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*(?<=/)>"""
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)(?=[\s/>])[^>]*>.*?(?:</\2(?=[\s/>])[^>]*>|(\Z))"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
     r"|</?[a-z!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
@@ -68,10 +69,13 @@ def page_blocks(html: str | None) -> list[Block]:
             blocks.append(Block(path, text))
         parts.clear()
 
-    for token in TOKEN.finditer(html):
+    # No tag ends after the last ">". What follows it is looked at once, not from every "<" in it to the end.
+    searched = html.rfind(">") + 1
+    for token in TOKEN.finditer(html, 0, searched):
         take(html[at : token.start()])
-        at = token.end()
-        tag = (token[3] or "").lower()
+        hidden = token[1] is not None or token[3] is not None
+        at = len(html) if hidden else token.end()
+        tag = (token[5] or "").lower()
         if not tag:
             continue
         if tag not in INLINE:
@@ -79,15 +83,16 @@ def page_blocks(html: str | None) -> list[Block]:
                 parts.append(" ")
             else:
                 end_block()
-        if token[2]:
+        if token[4]:
             _close(open_tags, (tag,))
         elif tag not in EMPTY:
             if tag in ENDS:
                 _close(open_tags, ENDS[tag], HOLDS)
             elif tag not in INLINE:
                 _close(open_tags, ("p",))
-            words = [w for m in NAMES.finditer(token[4]) for w in WORD.findall((m[1] or m[2] or m[3] or "").lower())]
+            words = [w for m in NAMES.finditer(token[6]) for w in WORD.findall((m[1] or m[2] or m[3] or "").lower())]
             open_tags.append((tag, (tag, *["." + w for w in words])))
-    take(html[at:])
+    comment = html.find("<!--", max(at, searched))
+    take(html[at:comment] if comment >= 0 else html[at:])
     end_block()
     return blocks

@@ -126,3 +126,17 @@ def test_only_whole_names_and_closed_elements_are_left_out():
         "<select-menu/><p>five</p><svg><text>no</text></svg ><SVG/><script>no</script\n><p>six</p></article>"
     )
     assert [b.text for b in page_blocks(page)] == ["One two", "star", "three", "four", "five", "six"]
+
+
+def test_tags_that_never_end():
+    import time
+
+    start = time.perf_counter()
+    for tail in ("<a " * 350_000, "<svg " * 200_000, "<script " * 120_000, "</p " * 250_000, '<a b="' * 170_000):
+        first, *_ = page_blocks("<p>Before it.</p>" + tail)
+        assert first.text == "Before it."
+    assert time.perf_counter() - start < 5
+    assert [b.text for b in page_blocks("<p>Shown.</p> also <!-- hidden")] == ["Shown.", "also"]
+    assert [b.text for b in page_blocks("<p>Shown.</p><!-- hidden <b> and more")] == ["Shown."]
+    assert [b.text for b in page_blocks("<p>Shown.</p><script>if (a > b) then")] == ["Shown."]
+    assert [b.text for b in page_blocks("a < b")] == ["a < b"]
