@@ -17,7 +17,9 @@ from airgrain.llm.storage import documents_table, stored
 
 def follow_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject; empty and null texts are among them."""
-    return quality_rules.apply_rules(docs).where("quality.kept").select(*docs.columns)
+    # The documents lie in a struct, so that columns of their own never meet those that a stage adds.
+    judged = quality_rules.apply_rules(docs.select(F.struct("*").alias("document"), "text", "lang"))
+    return judged.where("quality.kept").select("document.*")
 
 
 def keep_good_scores(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,12 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     or lack one are compared by their texts like all others.
     """
     # The numbers depend on how the rows are read, so they are stored before anything refers to them.
-    rows = stored(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
-    groups = simhash.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), words=4, max_bits=4)
-    members = groups.withColumnRenamed("doc_id", "row_id").join(rows.select("row_id", "doc_id"), "row_id")
+    numbered = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row_id"))
+    rows = stored(numbered, "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "document.text"), words=4, max_bits=4)
+    members = groups.withColumnRenamed("doc_id", "row_id").join(rows.select("row_id", "document.doc_id"), "row_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint", "row_id")).alias("first")
     kept = members.groupBy("component_id").agg(first).select("first.row_id")
-    return rows.join(kept, "row_id", "left_semi").select(*docs.columns)
+    return rows.join(kept, "row_id", "left_semi").select("document.*")
 
 
 def cover_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
