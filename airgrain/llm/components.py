@@ -32,6 +32,11 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
 
 
+def with_lowest(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Edges ``a, b`` with ``m``, the smallest neighbour that the stored table ``lowest`` has for ``a``."""
+    return edges.join(lowest, "a")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns ``a``, ``b``: bigint) with the smallest node it reaches.
 
@@ -44,9 +49,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     larger neighbours to its smallest one, the second links its smaller
     neighbours to the smallest of them, so every component shrinks to a star
     in a number of passes that grows with the logarithm of its size. The
-    smallest neighbour is a map-side aggregate, and the joins are equi-joins
-    whose skewed partitions Spark splits, so a node with very many edges is
-    never gathered in one task. Each pass is written to the shared folder.
+    smallest neighbour is a map-side aggregate. It is stored before it is joined
+    with the edges, as Spark splits the partition of a node with very many edges
+    only where a join reads its keys' shuffle itself.
     """
     edges = stored(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
@@ -56,9 +61,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while state[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = with_lowest(both.where("b > a"), stored(lowest, "lowest-neighbours"))
+        large = stored(larger.select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(), "large-edges")
+        lowest = stored(large.groupBy("a").agg(F.min("b").alias("m")), "lowest-neighbours")
+        small = with_lowest(large, lowest).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stored(small.unionByName(lowest.select("a", F.col("m").alias("b"))).distinct(), "edges")
         before, state = state, _state(edges)
         if state == before:

@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType
 STEP = 4  # bytes from one place of a filter to the next; a filter reads two steps
 HALF = 32  # steps in half a chunk
 BYTE_DIM, FILTERS, UNITS = 8, 32, 24
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 2_000_000  # whole halves of chunks
 
 TRAINING_ROWS = 4000
 TRAINING_BYTES = 50_000  # longer texts are left out of the training sample
@@ -78,9 +78,23 @@ class ByteNetwork:
         """Probability that each text is good."""
         out = []
         for part in _by_size(texts, BYTES_AT_ONCE):
-            out.append(1 / (1 + np.exp(-self.forward(part)["logits"].astype(float))))
+            logits = self._long_logits(part[0]) if len(part[0]) > BYTES_AT_ONCE else self.forward(part)["logits"]
+            out.append(1 / (1 + np.exp(-logits.astype(float))))
         return np.concatenate(out) if out else np.empty(0)
 
+    def _long_logits(self, text: bytes) -> np.ndarray:
+        """The logit of a text that is read in ranges, so that its layers never lie in memory whole.
+
+        Ranges overlap by two halves of a chunk. The last chunk of a range
+        lacks the step that follows it, and is left to the next range.
+        """
+        top, start = np.zeros(UNITS, np.float32), 0
+        while start + BYTES_AT_ONCE < len(text):
+            units = self.forward([text[start : start + BYTES_AT_ONCE]])["units"][:-1]
+            top, start = np.maximum(top, units.max(0)), start + BYTES_AT_ONCE - 2 * STEP * HALF
+        top = np.maximum(top, self.forward([text[start:]])["top"])
+        return top @ self.weights["out"] + self.weights["out_at"]
+
     def gradients(self, texts: list[bytes], labels: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
         """Derivatives of the weighted mean log loss."""
         w, v = self.weights, self.forward(texts)
@@ -147,12 +161,14 @@ def train_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     """Fit the network on ``labels.quality`` (0 or 1) of at most ``rows`` documents that aren't held out.
 
     The sample takes the documents whose hashed doc_id is smallest, without
-    those of over ``TRAINING_BYTES``, so it has a bounded size on the driver.
+    those of over ``TRAINING_BYTES``, and one text of each doc_id, so it has a
+    bounded size on the driver.
     """
     known = labels.where("quality IS NOT NULL").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
     texts = documents.where(F.octet_length("text") <= TRAINING_BYTES).select("doc_id", "text")
-    sample = texts.join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "text", "quality"])
+    texts = texts.join(F.broadcast(chosen.distinct()), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    sample = texts.toPandas().sort_values(["doc_id", "text", "quality"])
     return train([t.encode() for t in sample["text"]], sample["quality"].to_numpy(np.float32))
 
 

@@ -152,7 +152,8 @@ def near_duplicates(documents: DataFrame, words: int = 4, max_bits: int = 4) ->
     members = classes.select("fingerprint", "node", F.explode(_block_keys(max_bits)).alias("key")).select(
         "fingerprint", "node", "key.*"
     )
-    crowded = members.groupBy("pair", "bits").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored before the join, so that Spark can split the partition of a very frequent block.
+    crowded = stored(members.groupBy("pair", "bits").agg(F.count("*").alias("n")).where("n > 1"), "crowded-blocks")
     trees = F.ceil(F.col("n") / TREE_SIZE).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("trees")).cast("int")
     units = (

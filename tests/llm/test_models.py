@@ -140,3 +140,12 @@ def test_tags_that_never_end():
     assert [b.text for b in page_blocks("<p>Shown.</p><!-- hidden <b> and more")] == ["Shown."]
     assert [b.text for b in page_blocks("<p>Shown.</p><script>if (a > b) then")] == ["Shown."]
     assert [b.text for b in page_blocks("a < b")] == ["a < b"]
+
+
+def test_long_texts_are_scored_in_ranges(monkeypatch):
+    rng = np.random.default_rng(4)
+    network = quality_classifier.ByteNetwork.untrained(2)
+    texts = [rng.integers(0, 256, n, np.uint8).tobytes() for n in (5, 1280, 1281, 2560, 9_999, 40_000)]
+    whole = network.scores(texts)
+    monkeypatch.setattr(quality_classifier, "BYTES_AT_ONCE", 10 * 128)
+    assert np.allclose(network.scores(texts), whole, atol=1e-6)

@@ -50,3 +50,12 @@ def test_one_row_of_each_group_stays_where_ids_repeat_or_are_missing(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     want = [(1, "a"), (2, "b"), (None, "c"), (3, "d"), (3, "e")]
     assert sorted(map(tuple, kept), key=repr) == sorted([(i, text[name]) for i, name in want], key=repr)
+
+
+def test_columns_of_the_documents_stay_as_they_are(spark):
+    rng = random.Random(5)
+    names = "doc_id bigint, text string, lang string, quality string, row_id int, document int, component_id int, fingerprint int"
+    rows = [(i, " ".join(rng.choices(WORDS, k=200)), "en", f"own {i}", 77, 78, 79, i) for i in range(5)]
+    docs = spark.createDataFrame(rows, names)
+    for stage in (corpus_pipeline.follow_quality_rules, corpus_pipeline.drop_near_duplicates):
+        assert sorted(map(tuple, stage(spark, docs, "").collect())) == rows

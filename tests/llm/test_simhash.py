@@ -95,3 +95,28 @@ def test_components_of_chains_stars_and_loops(spark):
     edges = [*chain, *star, (9, 9), (None, 4), (3, 2), (2, 3), (3, 2)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     assert got == {**{i: 100 for i in range(100, 161)}, **{i: 500 for i in range(500, 540)}, 2: 2, 3: 2}
+
+
+def test_a_node_with_very_many_edges_is_split(spark):
+    from pyspark.sql import functions as F
+
+    from airgrain.llm.components import with_lowest
+    from airgrain.llm.storage import stored
+
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {name: spark.conf.get(name, None) for name in limits}
+    edges = spark.range(1, 200_000).select(F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")).alias("a"), F.col("id").alias("b"))
+    edges = stored(edges.repartition(6), "test-edges")
+    lowest = stored(edges.groupBy("a").agg(F.min("b").alias("m")), "test-lowest")
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        joined = with_lowest(edges, lowest).select("b", "m").distinct()
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
