@@ -109,13 +109,13 @@ def scan_licenses(documents: DataFrame, templates: tuple[Template, ...] = TEMPLA
     def matches(template: Template) -> Column:
         own, key = template.text.split(), template.key.split()
         first = next(i for i in range(len(own)) if own[i : i + len(key)] == key)
-        total = sum(weights[w] for w in own)
+        total, certain = sum(weights[w] for w in own), sum(weights[w] for w in key)
+        others = [i for i in range(len(own)) if not first <= i < first + len(key)]
 
         def match(start: Column) -> Column:
-            score = sum(
-                F.when(F.array_contains(F.col("hits"), F.struct(F.lit(w).alias("word"), (start + i).alias("place"))), weights[w]).otherwise(0.0)
-                for i, w in enumerate(own)
-            )
+            # The key phrase's words are known to be there, so a notice without others needs no search.
+            has = lambda i: F.array_contains(F.col("hits"), F.struct(F.lit(own[i]).alias("word"), (start + i).alias("place")))
+            score = sum((F.when(has(i), weights[own[i]]).otherwise(0.0) for i in others), F.lit(certain))
             return F.struct(
                 F.lit(template.label).alias("label"), F.lit(template.base).alias("base"), (start + first).alias("start"),
                 F.lit(len(key)).alias("length"), F.round(score / total, 6).alias("score"),

@@ -91,3 +91,16 @@ def test_whole_notices_score_one(spark):
 
 def test_empty_table_has_no_notices(spark):
     assert license_scan.scan_licenses(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_a_notice_repeated_very_often(spark):
+    import time
+
+    times = []
+    for n in (4_000, 16_000):
+        docs = spark.createDataFrame([(1, "All rights reserved. " * n)], "doc_id bigint, text string")
+        start = time.perf_counter()
+        (row,) = license_scan.scan_licenses(docs).collect()
+        times.append(time.perf_counter() - start)
+        assert len(row.places) == n and {p.score for p in row.places} == {1.0}
+    assert times[1] < 8 * times[0] + 2
