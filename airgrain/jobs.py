@@ -26,10 +26,10 @@ from airgrain.functions.keys import surrogate_key
 from airgrain.functions.timestamps import parse_utc_timestamp as _parse_ts
 from airgrain.functions.timestamps import strict_utc_text
 from airgrain.operators import filters, normalize, proximity, quality, relational, reports
-from airgrain.plans import daily, feed, incremental, models, warehouse
+from airgrain.plans import daily, feed, incremental, models, uniqueness, warehouse
 from airgrain.session import delete_created_path, workspace
 from airgrain.sinks import lake, writers
-from airgrain.sources import pages, places, snapshots
+from airgrain.sources import pages, places, replay, snapshots
 from airgrain.sources.tables import read_table
 from airgrain.streaming import dedup, loads
 
@@ -54,15 +54,22 @@ def _measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _models(spark: SparkSession, tables_dir: str, as_of=None) -> dict[str, DataFrame]:
-    return models.build_models(spark, _raw(spark, tables_dir), start=WAREHOUSE_START, as_of=as_of)
+    built = models.build_models(spark, _raw(spark, tables_dir), start=WAREHOUSE_START, as_of=as_of)
+    built["dim_geography"] = _stored_geography(spark, built["dim_geography"])
+    return built | {"air_quality_mart": models.air_quality_mart(built["fact_air_quality"], built["dim_geography"])}
+
+
+def _stored_geography(spark: SparkSession, geography: DataFrame) -> DataFrame:
+    """Once stored, the geography's size is known before joins are planned.
+
+    So the fact isn't shuffled only to find that the geography can be broadcast.
+    """
+    return spark.read.parquet(_side_output(spark, geography, "geography"))
 
 
 def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     stg = models.stg_air_quality(_raw(spark, tables_dir))
-    # Once stored, the geography's size is known before the join is planned, so
-    # the fact isn't shuffled only to find that the geography can be broadcast.
-    geography = spark.read.parquet(_side_output(spark, models.dim_geography(stg), "geography"))
-    return models.air_quality_mart(models.fact_air_quality(stg), geography)
+    return models.air_quality_mart(models.fact_air_quality(stg), _stored_geography(spark, models.dim_geography(stg)))
 
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +123,8 @@ def dim_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar from 2025-01-01 to one year after the latest load day, stored as a table."""
-    return _replace_table(spark, _models(spark, tables_dir)["dim_time"], "dim_time")
+    built = models.build_models(spark, _raw(spark, tables_dir), start=WAREHOUSE_START)
+    return _replace_table(spark, built["dim_time"], "dim_time")
 
 
 def fact_air_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,6 +235,15 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_unique(_fact(spark, tables_dir), "measurement_id")
 
 
+def check_unique_by_day(spark: SparkSession, tables_dir: str, day: str = "2025-03-01") -> DataFrame:
+    """Fact measurement ids held by more than one row up to a load day, from the state of the day before and the day's ids."""
+    raw, fact_root, state_root = _raw(spark, tables_dir), workspace(spark, "fact-days"), workspace(spark, "uniqueness")
+    incremental.write_fact_days(raw.where(F.col("load_date") < F.lit(day).cast("date")), fact_root)
+    uniqueness.start(spark, fact_root, state_root)
+    incremental.write_fact_days(_raw_on(spark, tables_dir, day), fact_root)
+    return uniqueness.add_day(spark, fact_root, state_root, day)
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows without a date id."""
     return quality.check_not_null(_fact(spark, tables_dir), "date_id", keep=["measurement_id", "geography_id", "date_id"])
@@ -385,10 +402,10 @@ def drop_columns(spark: SparkSession, tables_dir: str, names=("forecasts",)) ->
 
 
 def primitives_first(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column order of the normalised city documents after moving scalars first."""
+    """Store the normalised city documents with scalar columns first; the order of the stored table's columns."""
     docs = _city_docs(spark, tables_dir).select("city", "state", "country", "location", "current")
     normalised = normalize.flatten_geo_point(docs, "location")
-    ordered = normalize.primitives_first(normalised)
+    ordered = spark.read.parquet(_side_output(spark, normalize.primitives_first(normalised), "city-documents"))
     rows = [(i + 1, c) for i, c in enumerate(ordered.columns)]
     schema = StructType([StructField("position", LongType(), False), StructField("column_name", StringType(), False)])
     return spark.createDataFrame(rows, schema)
@@ -398,7 +415,7 @@ def split_child_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinates of non-point locations as a child table."""
     docs = _city_docs(spark, tables_dir).select("response_id", "location")
     kept = normalize.flatten_geo_point(docs, "location").where(F.col("location").isNotNull())
-    return normalize.split_child_tables(kept, "response_id", F.col("location.coordinates"))
+    return normalize.child_tables(kept, "response_id")["location__coordinates"].drop("parent")
 
 
 def extract_city_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,6 +440,11 @@ def crawl_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl["cities"].select("country", "state", "city")
 
 
+def rest_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lookup of every crawled state's cities, sent again to the stored responses."""
+    return replay.replay_city_lookups(read_table(spark, tables_dir, "place_responses"))
+
+
 def crawl_city_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest snapshot of every city of the stored crawl; cities without one are written to a report folder.
 
@@ -548,14 +570,16 @@ def scan_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scan(spark, table_path(tables_dir, "air_quality_raw"))
 
 
-def scan_daily_partition(spark: SparkSession, tables_dir: str, day: str = "2025-02-10") -> DataFrame:
-    """One load day read from its lake folder only."""
-    return lake.scan_daily_partition(spark, _landed_lake(spark, tables_dir), day)
+def scan_daily_partition(spark: SparkSession, tables_dir: str, day: str = "2025-02-10", lake_root: str | None = None) -> DataFrame:
+    """One load day read from its folder only, in the lake at ``lake_root``; without one, the raw rows are landed first."""
+    return lake.scan_daily_partition(spark, lake_root or _landed_lake(spark, tables_dir), day)
 
 
-def load_daily_append(spark: SparkSession, tables_dir: str, days=("2025-02-10", "2025-02-11")) -> DataFrame:
-    """Two lake days appended to an empty raw table, read back."""
-    root = _landed_lake(spark, tables_dir)
+def load_daily_append(
+    spark: SparkSession, tables_dir: str, days=("2025-02-10", "2025-02-11"), lake_root: str | None = None
+) -> DataFrame:
+    """Lake days appended to an empty raw table, read back; without a lake at ``lake_root``, the raw rows are landed first."""
+    root = lake_root or _landed_lake(spark, tables_dir)
     target = workspace(spark, "raw-table")
     loaded = [(day, lake.load_daily_append(spark, root, day, target)) for day in days]
     _side_output(spark, spark.createDataFrame(loaded, "load_day string, rows bigint"), "loaded-days")
@@ -586,9 +610,8 @@ def write_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_destination(spark: SparkSession, tables_dir: str, kind: str = "TaBlE") -> DataFrame:
     """Rows of one country sent to a destination chosen by a case-insensitive kind."""
     rows = _measurements(spark, tables_dir).where(F.col("country") == "XN")
-    name = "measurements_xn"
-    path = workspace(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    path = workspace(spark, "measurements_xn")
+    name = path.rsplit("/", 1)[1].replace("-", "_")  # a table of this run's own
     writers.write_destination(rows, kind, name if kind.lower() == "table" else path, table_path=path)
     if kind.lower() == "table":
         return spark.table(name)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from airgrain.functions.timestamps import parse_utc_timestamp, parse_wall_clock
 
@@ -91,10 +91,42 @@ def flatten_structs(df: DataFrame, sep: str = "__") -> DataFrame:
     return df.select(*out)
 
 
-def split_child_tables(df: DataFrame, key: str, array: Column, value: str = "value") -> DataFrame:
-    """Child table of an array column: parent ``key``, 0-based ``position`` and element."""
-    exploded = df.select(F.col(key), F.posexplode(array).alias("position", value))
-    return exploded.select(key, F.col("position").cast("bigint").alias("position"), value)
+def child_tables(df: DataFrame, key: str, sep: str = "__") -> dict[str, DataFrame]:
+    """``df`` without its arrays, under the name "", and a table for each array at any depth, named by its path.
+
+    Structs become ``parent__child`` columns. A row of a child table has the
+    ``key`` of its document, its 0-based ``position`` in the array, and in
+    ``parent`` the positions of the elements that the array lies in, from the
+    outermost (none for an array of the document itself). Elements that are
+    structs give their fields as columns, others the column ``value``. NULL and
+    empty arrays have no rows; NULL elements have one. Raises ``ValueError`` if
+    two columns of a table would have one name.
+    """
+    tables: dict[str, DataFrame] = {}
+
+    def walk(rows: DataFrame, name: str, links: list[str], columns: list[tuple[str, Column, DataType]]) -> None:
+        flat: dict[str, Column] = {}
+        arrays: list[tuple[str, Column, DataType]] = []
+        while columns:
+            path, value, kind = columns.pop(0)
+            if isinstance(kind, StructType):
+                inner = [(f"{path}{sep}{f.name}" if path else f.name, value.getField(f.name), f.dataType) for f in kind.fields]
+                columns = inner + columns
+            elif isinstance(kind, ArrayType):
+                arrays.append((path or "value", value, kind.elementType))
+            elif (path or "value") in (*flat, *links):
+                raise ValueError(f"two columns named {path!r} in table {name!r}")
+            else:
+                flat[path or "value"] = value
+        tables[name] = rows.select(*links, *[value.alias(column) for column, value in flat.items()])
+        for path, value, element in arrays:
+            above = F.concat("parent", F.array("position")) if "parent" in links else F.array().cast("array<bigint>")
+            inner = rows.select(F.col(key), above.alias("parent"), F.posexplode(value).alias("position", "_element"))
+            inner = inner.withColumn("position", F.col("position").cast("bigint"))
+            walk(inner, f"{name}{sep}{path}" if name else path, [key, "parent", "position"], [("", F.col("_element"), element)])
+
+    walk(df, "", [key], [(f.name, F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields if f.name != key])
+    return tables
 
 
 def station_id(value: Column) -> Column:
@@ -111,7 +143,7 @@ def conform_measurements(records: DataFrame, record: str = "r", fetched_at: str
     in ``keep`` lead the output unchanged.
     """
     r = F.col(record)
-    return records.select(
+    return stamp_ingestion(records, F.col(fetched_at)).select(
         *keep,
         station_id(r["locationId"]).alias("location_id"),
         r["location"].alias("location"),
@@ -124,7 +156,7 @@ def conform_measurements(records: DataFrame, record: str = "r", fetched_at: str
         r["coordinates"]["longitude"].alias("longitude"),
         parse_utc_timestamp(r["date"]["utc"]).alias("date_utc"),
         parse_wall_clock(r["date"]["local"]).alias("date_local"),
-        F.col(fetched_at).alias("ingestion_timestamp"),
+        "ingestion_timestamp",
     )
 
 

@@ -155,6 +155,10 @@ SELECT measurement_id AS value, count(*) AS n FROM fact WHERE measurement_id IS
 GROUP BY measurement_id HAVING count(*) > 1
 """)
 
+CHECK_UNIQUE_BY_DAY_SQL = CHECK_UNIQUE_SQL.replace(
+    "FROM air_quality_raw", "FROM (SELECT * FROM air_quality_raw WHERE load_date <= DATE '2025-03-01')"
+)
+
 CHECK_NOT_NULL_SQL = _over_models("SELECT measurement_id, geography_id, date_id FROM fact WHERE date_id IS NULL")
 
 CHECK_FOREIGN_KEY_SQL = _over_models("""

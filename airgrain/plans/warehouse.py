@@ -18,6 +18,7 @@ from airgrain.sinks.writers import materialize_table, materialize_view
 STAGING_MODELS = ["stg_air_quality", "stg_cities", "stg_states", "stg_countries"]
 # In build order: the mart reads the stored fact and geography.
 TABLE_MODELS = ["dim_geography", "dim_time", "fact_air_quality", "air_quality_mart"]
+JOINED_BY_GEOGRAPHY = ["dim_geography", "fact_air_quality"]
 
 # Column descriptions stored with the published tables.
 DESCRIPTIONS = {
@@ -58,12 +59,14 @@ DESCRIPTIONS = {
 
 
 def build_warehouse(spark: SparkSession, raw: DataFrame, location_root: str, start: str = "2025-01-01",
-                    as_of=None, prefix: str = "") -> dict:
+                    as_of=None, prefix: str = "", buckets: int = 0) -> dict:
     """Rebuild all models over ``raw`` and run the ten assertions.
 
     Staging models are published as temporary views; the dimensions, fact
     and mart replace catalog tables stored under ``location_root`` (one
-    folder per table) with column descriptions. Returns ``report`` (the
+    folder per table) with column descriptions. With ``buckets``, the fact and
+    the geography are stored in as many buckets by geography_id, so that they
+    join in place where the geography is too large to be broadcast. Returns ``report`` (the
     assertion report, read from the stored tables), ``tables`` (name to the
     stored table's DataFrame) and ``names`` (model to catalog name).
     """
@@ -80,7 +83,8 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, location_root: str, sta
             # Built from the stored fact and geography rather than from raw,
             # so the full history is parsed and hashed once per rebuild.
             model = air_quality_mart(stored["fact_air_quality"], stored["dim_geography"])
-        materialize_table(model, table, path=f"{location_root.rstrip('/')}/{name}", descriptions=DESCRIPTIONS)
+        in_buckets = buckets if name in JOINED_BY_GEOGRAPHY else 0
+        materialize_table(model, table, f"{location_root.rstrip('/')}/{name}", DESCRIPTIONS, in_buckets, "geography_id")
         names[name] = table
         stored[name] = spark.table(table)
     return {"report": quality_report(stored), "tables": stored, "names": names}

@@ -7,6 +7,7 @@ format so the semantics (replace, append, per-run side-by-side) are explicit.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -134,16 +135,57 @@ def materialize_view(df: DataFrame, name: str) -> str:
 
 
 def materialize_table(df: DataFrame, name: str, path: str | None = None,
-                      descriptions: dict[str, str] | None = None) -> str:
-    """Rebuild catalog table ``name`` in full from ``df``."""
+                      descriptions: dict[str, str] | None = None, buckets: int = 0, key: str | None = None) -> str:
+    """Rebuild catalog table ``name`` in full from ``df``.
+
+    With ``path``, each rebuild is written to a new folder below it. Once that
+    is complete, the table's location is switched, so readers see the old rows
+    or the new ones, and a rebuild that fails leaves the table as it was. Old
+    folders stay for queries that still read them; their expiry belongs to the
+    store's lifecycle rules. A table whose columns have changed is replaced.
+
+    With ``buckets``, rows are stored by the hash of ``key``, a file for each
+    bucket. Tables with as many buckets of the same key join without moving a
+    row. A very frequent key makes its bucket as large, so this is for joins
+    whose smaller side is too large to be broadcast.
+    """
+    spark, version = df.sparkSession, uuid.uuid4().hex
     out = with_descriptions(df, descriptions) if descriptions else df
-    writer = out.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    writer = (out.repartition(buckets, key) if buckets else out).write.format("parquet")
+    if buckets:
+        writer = writer.bucketBy(buckets, key).sortBy(key)
+    if not path:
+        writer.mode("overwrite").saveAsTable(name)
+        return name
+    location, new = f"{path.rstrip('/')}/{version}", f"{name}_{version}"
+    writer.option("path", location).saveAsTable(new)
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+        return name
+    if _layout(spark, name) == _layout(spark, new):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{_location(spark, new)}'")
+        spark.catalog.refreshTable(name)
+    else:
+        writer.mode("overwrite").option("path", f"{location}-replaced").saveAsTable(name)
+    spark.sql(f"DROP TABLE {new}")  # its files are the table's now
     return name
 
 
+def _described(spark: SparkSession, name: str) -> list[tuple]:
+    return [tuple(r) for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()]
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    return next(value for field, value, _ in _described(spark, name) if field == "Location")
+
+
+def _layout(spark: SparkSession, name: str) -> list[tuple]:
+    """Columns with types and descriptions, and what tells how rows are stored."""
+    rows = _described(spark, name)
+    end = next(i for i, row in enumerate(rows) if row[0].startswith("#"))
+    return rows[:end] + [row for row in rows[end:] if row[0] in ("Type", "Provider", "Num Buckets", "Bucket Columns", "Sort Columns")]
+
+
 def apply_retention(df: DataFrame, as_of, days: int = 30, load_date_col: str = "load_date") -> dict[str, DataFrame]:
     """Split rows into kept and expired by the age of their load day.
 

@@ -1,18 +1,18 @@
-"""Job for the keyed REST lookup, with stored responses in place of the service.
+"""Send keyed lookups to stored responses instead of the service.
 
-There is no network here. Each crawled state carries the city list that is
-stored for it, and whether the service refused it at first; the fetch below
-answers from these, so refused requests are sent again.
+This repeats a crawl offline, for example to find out how a new rate or retry
+rule would have fared. Each crawled state carries the city list that is stored
+for it, and whether the service refused it at first; the fetch below answers
+from these, so refused requests are sent again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrain.sources.places import crawl_places
 from airgrain.sources.rest import rest_lookup
-from airgrain.sources.tables import read_table
 
 
 def replay_factory():
@@ -28,8 +28,8 @@ def replay_factory():
     return replay
 
 
-def rest_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    responses = read_table(spark, tables_dir, "place_responses")
+def replay_city_lookups(responses: DataFrame) -> DataFrame:
+    """Look up the cities of every crawled state; ``responses`` are the stored ones of the place hierarchy."""
     good = F.col("status") == 200
     stored = responses.where(F.col("level") == "cities").groupBy("country", "state").agg(
         F.max(F.when(good, F.struct("fetched_at", "response_id", "body")))["body"].alias("stored"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airgrain.operators.normalize import apply_steps, drop_columns, flatten_geo_point, split_child_tables
+from airgrain.operators.normalize import apply_steps, drop_columns, flatten_geo_point
 from airgrain.session import checkpoint_root, prepare
 from airgrain.schemas import CITY_BODY_PARSE_SCHEMA, CORRUPT_COLUMN, POLLUTION_TYPE, WEATHER_TYPE
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airgrain import jobs, schemas
-from airgrain.plans import daily, models
+from airgrain.plans import daily, models, uniqueness, warehouse
 from airgrain.sinks import lake, writers
 from airgrain.sources.tables import read_table
 from airgrain.streaming import dedup, loads
@@ -258,3 +258,73 @@ def test_only_paths_made_by_the_run_are_deleted(spark):
     assert os.path.isdir(kept)
     assert delete_created_path(spark, made, created_by_this_run=True) is True
     assert not os.path.exists(made)
+
+
+def test_bucketed_fact_and_geography_join_in_place(spark, tmp_path):
+    raw = read_table(spark, data_dir("odd"), "air_quality_raw")
+    plain = warehouse.build_warehouse(spark, raw, str(tmp_path / "plain"), as_of="2025-03-31", prefix="plain_")["tables"]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        built = warehouse.build_warehouse(spark, raw, str(tmp_path / "buckets"), as_of="2025-03-31", prefix="bucketed_", buckets=4)
+        tables = built["tables"]
+        mart = models.air_quality_mart(tables["fact_air_quality"], tables["dim_geography"])
+        plan = mart._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert rows_of(mart) == rows_of(tables["air_quality_mart"]) == rows_of(plain["air_quality_mart"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_day_of_an_existing_lake_is_read_without_writing(spark, tmp_path):
+    raw, root = read_table(spark, data_dir("odd"), "air_quality_raw"), str(tmp_path / "lake")
+    lake.land_daily_partitions(raw, root)
+    day = jobs.scan_daily_partition(spark, str(tmp_path / "no tables here"), "2025-02-10", lake_root=root)
+    assert rows_of(day) == rows_of(raw.where("load_date = DATE '2025-02-10'"))
+
+
+def _fact_days(spark, days):
+    """days: load day -> measurement ids."""
+    rows = [(i, day) for day, ids in days.items() for i in ids]
+    return spark.createDataFrame(rows, "measurement_id string, load_date string").withColumn("load_date", F.to_date("load_date"))
+
+
+def test_repeated_ids_are_kept_up_day_by_day(spark, tmp_path):
+    days = {
+        "2025-01-01": ["a", "b", "b", None, *map(str, range(3000))],
+        "2025-01-02": ["c", None, None],
+        "2025-01-03": ["a", "b", "d", "d", "17", "2999", "new"],
+        "2025-01-05": ["a", "c", "e"],
+    }
+    fact, state = str(tmp_path / "fact"), str(tmp_path / "unique")
+    write = lambda part: part.write.mode("append").partitionBy("load_date").parquet(fact)
+    first = dict(list(days.items())[:2])
+    write(_fact_days(spark, first))
+    uniqueness.start(spark, fact, state)
+    for day in ("2025-01-03", "2025-01-05"):
+        write(_fact_days(spark, {day: days[day]}))
+        for _ in range(2):  # a day that is run again gives the same
+            found = uniqueness.add_day(spark, fact, state, day)
+            expected = uniqueness.check_unique(spark.read.parquet(fact), "measurement_id")
+            assert rows_of(found) == rows_of(expected)
+    assert uniqueness.days_that_may_hold(spark, state, _fact_days(spark, {"2025-01-05": ["a", "c", "e"]}), "2025-01-05").keys() == {
+        "2025-01-01", "2025-01-02", "2025-01-03"
+    }
+    assert list(uniqueness.days_that_may_hold(spark, state, _fact_days(spark, {"2025-01-05": ["c", "e"]}), "2025-01-05")) == ["2025-01-02"]
+
+
+def test_tables_are_published_by_a_switch_of_location(spark, tmp_path):
+    path = str(tmp_path / "switched")
+    write = lambda df: writers.materialize_table(df, "switched", path, {"id": "Row number"})
+    write(spark.range(5))
+    before = spark.table("switched")
+    broken = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("no more"))).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="no more"):
+        write(broken)
+    assert spark.table("switched").count() == 5
+    write(spark.table("switched").union(spark.range(5, 8)))  # built from the rows that it replaces
+    assert (before.count(), spark.table("switched").count()) == (5, 8)
+    assert spark.table("switched").schema["id"].metadata["comment"] == "Row number"
+    write(spark.range(3).select("id", F.lit("x").alias("more")))
+    assert spark.table("switched").columns == ["id", "more"] and spark.table("switched").count() == 3
+    assert [t.name for t in spark.catalog.listTables() if t.name.startswith("switched")] == ["switched"]

@@ -15,6 +15,7 @@ from airgrain import schemas
 from airgrain.operators import normalize
 from airgrain.sources import pages, places, snapshots
 from airgrain.sources.rest import rest_lookup
+from tests.conftest import rows_of
 
 T0 = dt.datetime(2025, 1, 10, 0, 0)
 
@@ -299,3 +300,27 @@ def test_crawl_resume_fetches_only_what_failed(spark, tmp_path):
     assert sorted(r.city for r in second["places"].collect()) == ["c1", "c2", "c3", "c4"]
     rows = snapshots.extract_city_snapshots(second["city"])["rows"]
     assert sorted(r.city for r in rows.collect()) == ["c1", "c2", "c3", "c4"]
+
+
+def test_arrays_inside_arrays_become_linked_tables(spark):
+    schema = (
+        "id int, name string, place struct<at:struct<x:double>, tags:array<string>>, "
+        "days array<struct<day:int, hours:array<struct<h:int, values:array<double>>>>>, grid array<array<int>>"
+    )
+    rows = [
+        (1, "a", ((1.5,), ["p", None]), [(1, [(0, [0.5, 0.6]), (1, [])]), (2, None), (3, [(7, [0.7])])], [[1, 2], [], [3]]),
+        (2, "b", None, [], None),
+    ]
+    tables = {name: rows_of(df) for name, df in normalize.child_tables(spark.createDataFrame(rows, schema), "id").items()}
+    assert tables == {
+        "": [(1, "a", 1.5), (2, "b", None)],
+        "place__tags": [(1, (), 0, "p"), (1, (), 1, None)],
+        "days": [(1, (), 0, 1), (1, (), 1, 2), (1, (), 2, 3)],
+        "days__hours": [(1, (0,), 0, 0), (1, (0,), 1, 1), (1, (2,), 0, 7)],
+        "days__hours__values": [(1, (0, 0), 0, 0.5), (1, (0, 0), 1, 0.6), (1, (2, 0), 0, 0.7)],
+        "grid": [(1, (), 0), (1, (), 1), (1, (), 2)],
+        "grid__value": [(1, (0,), 0, 1), (1, (0,), 1, 2), (1, (2,), 0, 3)],
+    }
+    clash = spark.createDataFrame([(1, [(2,)])], "id int, a array<struct<position:int>>")
+    with pytest.raises(ValueError, match="position"):
+        normalize.child_tables(clash, "id")
