@@ -28,7 +28,7 @@ from airgrain.functions.timestamps import strict_utc_text
 from airgrain.operators import filters, normalize, proximity, quality, relational, reports
 from airgrain.plans import daily, feed, incremental, models, uniqueness, warehouse
 from airgrain.session import delete_created_path, workspace
-from airgrain.sinks import lake, writers
+from airgrain.sinks import hours, lake, writers
 from airgrain.sources import pages, places, replay, snapshots
 from airgrain.sources.tables import read_table
 from airgrain.streaming import dedup, loads
@@ -361,6 +361,15 @@ def page_slice(spark: SparkSession, tables_dir: str, limit: int = 10000, page: i
     return relational.page_slice(_measurements(spark, tables_dir), limit=limit, page=page)
 
 
+def stored_page(spark: SparkSession, tables_dir: str, limit: int = 10000, page: int = 3) -> DataFrame:
+    """One page of the measurements from a store by reading hour, loaded month by month."""
+    rows, path = _measurements(spark, tables_dir), workspace(spark, "measurements-by-hour")
+    month = F.date_format("ingestion_timestamp", "yyyy-MM")
+    for (load,) in rows.select(month).distinct().collect():  # one row a month
+        hours.add_load(rows.where(month.eqNullSafe(load)), path, load or "undated")
+    return hours.stored_page(spark, path, limit=limit, page=page)
+
+
 def union_loads(spark: SparkSession, tables_dir: str, cutoff: str = "2025-02-01 00:00:00") -> DataFrame:
     """An older load without ``location_id`` and a newer load with it, combined by name."""
     m = _measurements(spark, tables_dir)

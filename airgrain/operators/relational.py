@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airgrain.functions.types import as_type, common_type
 from airgrain.plans.models import PLACE
 from airgrain.session import checkpoint_root
 
@@ -101,32 +102,56 @@ def page_slice(df: DataFrame, limit: int = 10000, page: int = 1) -> DataFrame:
 
     Rows are counted per reading hour, a small table, in the order's own
     sequence (a NULL time comes first). The hours that hold the page are then
-    sorted and numbered on from the rows before them, and no others. Hours are
-    whole numbers since 1970, so no time zone enters.
+    sorted and numbered on from the rows before them, and no others.
+    ``sinks.hours`` keeps the counts stored, so that a page needs no scan.
     """
-    if limit < 1 or page < 1:
-        raise ValueError("limit and page must be positive")
-    first, last = (page - 1) * limit + 1, page * limit
-    hour = F.floor(F.unix_micros("date_utc") / F.lit(3_600_000_000))
-    hours = df.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-    ends = F.sum("n").over(Window.orderBy(F.col("hour").asc_nulls_first()))
-    held = hours.select("hour", (ends - F.col("n")).alias("before"), ends.alias("end")).where(
-        (F.col("end") >= first) & (F.col("before") < last)
-    )
+    hour = reading_hour("date_utc")
+    held = hours_of_page(df.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("n")), limit, page)
     span = held.agg(F.min("before"), F.min("hour"), F.max("hour"), F.max(F.col("hour").isNull())).first()
     before, low, high, without_time = span
     within = F.coalesce(hour.between(F.lit(low), F.lit(high)), F.lit(bool(without_time)) & F.col("date_utc").isNull())
-    ordered = order_by_time(df.where(within)).withColumn("position", F.col("position") + F.lit(before or 0))
-    return ordered.where(F.col("position").between(first, last))
+    return page_within(df.where(within), before or 0, limit, page)
+
+
+def reading_hour(time: str) -> Column:
+    """Whole hours since 1970, so no time zone enters."""
+    return F.floor(F.unix_micros(time) / F.lit(3_600_000_000))
+
+
+def hours_of_page(hours: DataFrame, limit: int, page: int) -> DataFrame:
+    """Those of ``hours`` (``hour``, ``n`` rows) that hold rows of the page, with the number of rows ``before`` each."""
+    if limit < 1 or page < 1:
+        raise ValueError("limit and page must be positive")
+    end = F.sum("n").over(Window.orderBy(F.col("hour").asc_nulls_first()))
+    counted = hours.select("hour", (end - F.col("n")).alias("before"), end.alias("end"))
+    return counted.where((F.col("end") > (page - 1) * limit) & (F.col("before") < page * limit)).drop("end")
+
+
+def page_within(rows: DataFrame, before: int, limit: int, page: int) -> DataFrame:
+    """The page's rows out of ``rows``, whole hours that follow ``before`` other rows."""
+    ordered = order_by_time(rows).withColumn("position", F.col("position") + F.lit(before))
+    return ordered.where(F.col("position").between((page - 1) * limit + 1, page * limit))
 
 
 def union_loads(*dfs: DataFrame) -> DataFrame:
-    """Successive loads combined by column name; columns a load lacks are NULL."""
+    """Successive loads combined by column name; columns a load lacks are NULL.
+
+    A column whose type changed between loads gets the type that holds the
+    values of all (see ``functions.types``), so no load's values are lost or fail.
+    """
     if not dfs:
         raise ValueError("union_loads needs at least one DataFrame")
-    out = dfs[0]
+    together = dfs[0].schema
+    for d in dfs[1:]:
+        together = common_type(together, d.schema)
+    types = {f.name: f.dataType for f in together}
+
+    def conformed(df: DataFrame) -> DataFrame:
+        return df.select(*[as_type(df[f.name], f.dataType, types[f.name]).alias(f.name) for f in df.schema])
+
+    out = conformed(dfs[0])
     for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
+        out = out.unionByName(conformed(d), allowMissingColumns=True)
     return out
 
 

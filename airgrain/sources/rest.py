@@ -62,6 +62,21 @@ def _call(fetch, path: str, params: dict, retries: int, backoff: float, sleep) -
     return status, body, error
 
 
+def _rate_capped(fetch, interval: float, sleep):
+    """``fetch`` that waits until ``interval`` seconds have passed since its last request, be it a retry."""
+    last = None
+
+    def capped(path: str, params: dict) -> tuple:
+        nonlocal last
+        wait = 0 if last is None else interval - (time.monotonic() - last)
+        if wait > 0:
+            sleep(wait)
+        last = time.monotonic()
+        return fetch(path, params)
+
+    return capped
+
+
 def rest_lookup(parents: DataFrame, path: str, params: dict[str, str], fetch: Callable[[str, dict], tuple],
                 rate: float = 5.0, tasks: int = 4, retries: int = 3, backoff: float = 5.0,
                 sleep: Callable[[float], None] = time.sleep) -> DataFrame:
@@ -79,17 +94,7 @@ def rest_lookup(parents: DataFrame, path: str, params: dict[str, str], fetch: Ca
     columns = list(parents.columns)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-
-        def capped(at: str, bound: dict) -> tuple:
-            """Fetch once the interval since the last request, be it a retry, is over."""
-            nonlocal last
-            wait = 0 if last is None else interval - (time.monotonic() - last)
-            if wait > 0:
-                sleep(wait)
-            last = time.monotonic()
-            return fetch(at, bound)
-
+        capped = _rate_capped(fetch, interval, sleep)
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):

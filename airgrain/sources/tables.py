@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrain import schemas
+from airgrain.operators.relational import union_loads
 from airgrain.session import prepare, table_path
 
 DECLARED = {
@@ -41,6 +42,23 @@ def scan_raw(spark: SparkSession, table_or_path: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RAW_SCHEMA.fields])
 
 
+def read_loads(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Loads of one dataset, each stored in a folder of its own with the column types of its day.
+
+    One read of all folders fails as soon as a column changed its type. Here
+    folders with the same columns are read together, so the plan grows with
+    the number of changes, not of loads, and their types are reconciled.
+    """
+    prepare(spark)
+    alike: dict[str, list[str]] = {}
+    schemas_found = {}
+    for folder in folders:
+        schema = spark.read.parquet(folder).schema
+        alike.setdefault(schema.json(), []).append(folder)
+        schemas_found[schema.json()] = schema
+    return union_loads(*[spark.read.schema(schemas_found[key]).parquet(*paths) for key, paths in alike.items()])
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can read for a stored table.
 
