@@ -50,7 +50,11 @@ TEMPLATES = (
 
 
 def _word_places(documents: DataFrame, words: list[str]) -> DataFrame:
-    """``doc_id, n_words`` and ``hits``: the place and word of each of ``words`` in the text."""
+    """``doc_id, n_words``, ``hits`` (the place and word of each of ``words`` in the text) and ``numbers``.
+
+    ``numbers`` has an entry for each word of the text, its position in
+    ``words`` from 1 or else 0, so that the word at a place is found at once.
+    """
     text = F.regexp_replace(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), "^" + NOT_WORD, "")
 
     def found(all_words: Column) -> Column:
@@ -58,9 +62,11 @@ def _word_places(documents: DataFrame, words: list[str]) -> DataFrame:
             F.transform(all_words, lambda w, i: F.when(w.isin(words), F.struct(w.alias("word"), i.alias("place")))),
             lambda hit: hit.isNotNull(),
         )
+        listed = F.array(*[F.lit(w) for w in words])
+        numbers = F.transform(all_words, lambda w: F.when(w.isin(words), F.array_position(listed, w)).otherwise(0).cast("smallint"))
         # Text that ends in other characters leaves an empty string behind.
         size = F.size(all_words) - F.when(F.element_at(all_words, -1) == "", 1).otherwise(0)
-        return F.struct(size.cast("bigint").alias("n_words"), hits.alias("hits"))
+        return F.struct(size.cast("bigint").alias("n_words"), hits.alias("hits"), numbers.alias("numbers"))
 
     counted = F.explode(F.transform(F.array(F.split(text, NOT_WORD)), found))
     return documents.select(F.col("doc_id"), counted.alias("found")).select("doc_id", "found.*")
@@ -114,7 +120,7 @@ def scan_licenses(documents: DataFrame, templates: tuple[Template, ...] = TEMPLA
 
         def match(start: Column) -> Column:
             # The key phrase's words are known to be there, so a notice without others needs no search.
-            has = lambda i: F.array_contains(F.col("hits"), F.struct(F.lit(own[i]).alias("word"), (start + i).alias("place")))
+            has = lambda i: F.get("numbers", start + i) == words.index(own[i]) + 1
             score = sum((F.when(has(i), weights[own[i]]).otherwise(0.0) for i in others), F.lit(certain))
             return F.struct(
                 F.lit(template.label).alias("label"), F.lit(template.base).alias("base"), (start + first).alias("start"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from airgrain.llm import license_scan, queries
 from airgrain.llm.quality_rules import apply_rules
 
@@ -93,12 +95,13 @@ def test_empty_table_has_no_notices(spark):
     assert license_scan.scan_licenses(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 
 
-def test_a_notice_repeated_very_often(spark):
+@pytest.mark.parametrize("notice", ["All rights reserved. ", "Licensed under the Apache License, Version 2.0. "])
+def test_a_notice_repeated_very_often(spark, notice):
     import time
 
     times = []
     for n in (4_000, 16_000):
-        docs = spark.createDataFrame([(1, "All rights reserved. " * n)], "doc_id bigint, text string")
+        docs = spark.createDataFrame([(1, notice * n)], "doc_id bigint, text string")
         start = time.perf_counter()
         (row,) = license_scan.scan_licenses(docs).collect()
         times.append(time.perf_counter() - start)
