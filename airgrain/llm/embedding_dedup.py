@@ -3,13 +3,15 @@
 The squared distance of two unit vectors is the sum of their squared distances
 in any blocks of rotated axes. If it is within a limit, then in one block at
 least it is within that block's share of the limit. Each block is searched on
-its own: vectors are dealt into slabs along the block's widest axis, a slab
-meets itself and the next one, and pairs within the share are verified on the
-whole vectors. A pair counts in the one block where it is closest for its
-share, so nothing has to be made distinct afterwards.
-
-Slabs with many vectors are cut into tiles, and each pair of tiles is a task of
-bounded size. Tasks return counts and groups, never the pairs themselves.
+its own, and pairs within the share are verified on the whole vectors. A pair
+counts in the one block where it is closest for its share, so nothing has to be
+made distinct afterwards.
+
+Vectors are dealt into slabs along each block's widest axis and packed into
+tiles of neighbours. Each tile is stored once, with its bounds. Pairs of tiles
+are joined from there without a shuffle, so a vector isn't copied for the tiles
+it meets, and tiles or blocks of tiles that lie too far apart are left out. What
+a pair of tiles gives are counts and groups, never the pairs of vectors.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from airgrain.llm.components import connected_components, merge_labels
 from airgrain.llm.storage import stored
 
 TILE = 8192  # vectors, about
-ROWS_AT_ONCE = 256
+LEAST_WIDTH = 0.2  # of a slab, so that unit vectors lie in few of them
+ROWS_AT_ONCE = 64
 PAIRS_AT_ONCE = 50_000
 SLACK = 1e-4  # pairs at a share's limit are found in single precision, so look a little farther
 
@@ -85,7 +88,7 @@ def _slabs(vectors: DataFrame, blocks: Blocks) -> DataFrame:
     """``node, copies, embedding`` and ``slabs``, the number of the vector's slab in each block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        widths = np.sqrt(blocks.shares) * (1 + SLACK)
+        widths = np.maximum(np.sqrt(blocks.shares), LEAST_WIDTH)
         for batch in batches:
             slabs = np.floor(_matrix(batch.column("embedding")) @ blocks.rotation[:, blocks.starts] / widths).astype(np.int32)
             yield pa.record_batch([*batch.columns, pa.array(list(slabs), pa.list_(pa.int32()))], [*batch.schema.names, "slabs"])
@@ -95,83 +98,123 @@ def _slabs(vectors: DataFrame, blocks: Blocks) -> DataFrame:
     )
 
 
-def _tasks(slabs: DataFrame, tiles: dict[tuple[int, int], int]) -> DataFrame:
-    """A copy of each vector for every pair of tiles it takes part in.
+def deal_tiles(counts: dict[tuple[int, ...], int], most: int) -> dict[tuple[int, ...], tuple[int, int]]:
+    """The first tile of the vectors that share their slabs, and the number of their tiles.
 
-    A pair is keyed by block, slab, the first tile, ``step`` (0: both tiles are
-    of that slab, 1: the second is of the next) and the second tile. ``side``
-    is -1 for the first tile, 1 for the second and 0 where they are the same.
+    Those with more than ``most`` vectors are cut; those with fewer share a tile with the next.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tiles, tile, held = {}, 0, 0
+    for slabs, count in sorted(counts.items()):
+        if held and held + count > most:
+            tile, held = tile + 1, 0
+        cuts = -(-count // most)
+        tiles[slabs] = tile, cuts
+        tile, held = (tile, held + count) if cuts == 1 else (tile + cuts, 0)
+    return tiles
+
+
+def _tiles(slabs: DataFrame, blocks: Blocks) -> DataFrame:
+    """One row for each tile: its vectors, and their bounds ``low`` and ``high`` on the rotated axes."""
+    counts = {tuple(r["slabs"]): r["count"] for r in slabs.groupBy("slabs").count().collect()}  # of slabs, not vectors
+    tiles = deal_tiles(counts, TILE)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node = batch.column("node").to_numpy()
-            mixed = (node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
-            all_slabs = np.array(batch.column("slabs").to_pylist(), np.int64).reshape(len(node), -1)
-            for block in range(all_slabs.shape[1]):
-                for slab in np.unique(all_slabs[:, block]):
-                    rows = np.flatnonzero(all_slabs[:, block] == slab)
-                    own, before, after = (tiles.get((block, int(slab) + k), 0) for k in (0, -1, 1))
-                    tile = (mixed[rows] % np.uint64(own)).astype(np.int64)
-                    keys = [(slab, np.minimum(tile, k), 0, np.maximum(tile, k), np.sign(tile - k)) for k in range(own)]
-                    keys += [(slab, tile, 1, k, -1) for k in range(after)] + [(slab - 1, k, 1, tile, 1) for k in range(before)]
-                    for key in keys:
-                        columns = [pa.array(np.broadcast_to(k, len(rows)).astype(np.int32)) for k in (block, *key)]
-                        kept = batch.select(["node", "copies", "embedding"]).take(pa.array(rows))
-                        yield pa.record_batch([*columns, *kept.columns], [*TASK, "side", *kept.schema.names])
-
-    return slabs.mapInArrow(
-        run, ", ".join(f"{k} int" for k in (*TASK, "side")) + ", node bigint, copies bigint, embedding array<double>"
-    )
+            dealt = np.array([tiles[tuple(s)] for s in batch.column("slabs").to_pylist()], np.int64).reshape(-1, 2)
+            mixed = (batch.column("node").to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
+            tile = dealt[:, 0] + mixed.astype(np.int64) % dealt[:, 1]
+            kept = batch.select(["node", "copies", "embedding"])
+            yield pa.record_batch([pa.array(tile), *kept.columns], ["tile", *kept.schema.names])
 
+    def pack(table: pa.Table) -> pa.Table:
+        unit = _matrix(table.column("embedding").combine_chunks())
+        turned = unit @ blocks.rotation
+        node, copies = (table.column(c).to_numpy().tobytes() for c in ("node", "copies"))
+        bounds = [pa.array([x], pa.list_(pa.float64())) for x in (turned.min(0), turned.max(0))]
+        packed = [pa.array([x], pa.binary()) for x in (node, copies, unit.tobytes())]
+        return pa.table([table.column("tile").combine_chunks()[:1], *bounds, *packed], [*TILE_COLUMNS])
 
-TASK = ("block", "slab", "tile", "step", "other")
+    numbered = slabs.mapInArrow(number, "tile bigint, node bigint, copies bigint, embedding array<double>")
+    return numbered.groupBy("tile").applyInArrow(pack, ", ".join(f"{name} {kind}" for name, kind in TILE_COLUMNS.items()))
 
 
-def _links(blocks: Blocks, min_cosine: float):
-    """What a task makes of its two tiles: for each vector, how many others it links with, and its group's smallest."""
+TILE_COLUMNS = {
+    "tile": "bigint", "low": "array<double>", "high": "array<double>", "node": "binary", "copies": "binary", "unit": "binary",
+}
 
-    def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by("node")
-        block, side, node, copies = (table.column(c).to_numpy() for c in ("block", "side", "node", "copies"))
-        unit = _matrix(table.column("embedding").combine_chunks())
-        turned, b = unit @ blocks.rotation, int(block[0])
-        ends = [*blocks.starts[1:], len(blocks.rotation)]
-        part = turned[:, blocks.starts[b] : ends[b]].astype(np.float32)
-        square, one = (part**2).sum(1, keepdims=True), np.ones((len(part), 1), np.float32)
-        near = -blocks.shares[b] * (1 + SLACK) - 1e-6
-        first, second = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        left = np.concatenate([2 * part, -square, -one], axis=1)[first]
-        right = np.concatenate([part, one, square], axis=1)[second].T
-        links, label = np.zeros(len(node), np.int64), np.arange(len(node))
-        for at in range(0, len(first), ROWS_AT_ONCE):
-            i, j = np.nonzero(left[at : at + ROWS_AT_ONCE] @ right >= near)
-            i, j = first[at + i], second[j]
-            once = (i < j) | (side[i] != 0)
-            i, j = i[once], j[once]
+
+def _near_tiles(tiles: DataFrame, limit: float) -> DataFrame:
+    """Each pair of tiles, and each tile with itself, whose bounds come within ``limit``, a squared distance."""
+    one, other = (tiles.select([F.col(c).alias(f"{c}_{k}") for c in TILE_COLUMNS]) for k in (1, 2))
+    gaps = F.zip_with(
+        F.zip_with("low_1", "high_2", lambda a, b: a - b), F.zip_with("low_2", "high_1", lambda a, b: a - b),
+        lambda a, b: F.greatest(a, b, F.lit(0.0)),
+    )
+    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    return one.join(other, (F.col("tile_1") <= F.col("tile_2")) & (distance <= limit * (1 + SLACK) + 1e-6))
+
+
+def _links(blocks: Blocks, min_cosine: float):
+    """What a pair of tiles gives: for each vector, how many others it links with, and its group's smallest."""
+    ends = [*blocks.starts[1:], len(blocks.rotation)]
+
+    def within(one: np.ndarray, other: np.ndarray, share: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of the pairs whose squared distance in a block is within its share."""
+        one, other = one.astype(np.float32), other.astype(np.float32)
+        squares = [(x**2).sum(1, keepdims=True) for x in (one, other)]
+        left = np.concatenate([2 * one, -squares[0], -np.ones_like(squares[0])], axis=1)
+        right = np.concatenate([other, np.ones_like(squares[1]), squares[1]], axis=1).T.copy()
+        for at in range(0, len(left), ROWS_AT_ONCE):
+            near = left[at : at + ROWS_AT_ONCE] @ right >= -share * (1 + SLACK) - 1e-6
+            i, j = np.divmod(np.flatnonzero(near), len(other))
             for k in range(0, len(i), PAIRS_AT_ONCE):
-                a, c = i[k : k + PAIRS_AT_ONCE], j[k : k + PAIRS_AT_ONCE]
+                yield at + i[k : k + PAIRS_AT_ONCE], j[k : k + PAIRS_AT_ONCE]
+
+    def compare(pair: dict) -> pa.RecordBatch:
+        sides = (1,) if pair["tile_1"] == pair["tile_2"] else (1, 2)
+        node, copies = (np.concatenate([np.frombuffer(pair[f"{c}_{k}"], np.int64) for k in sides]) for c in ("node", "copies"))
+        order = np.argsort(node, kind="stable")
+        rank = np.argsort(order)  # groups are named by their smallest node
+        unit = np.concatenate([np.frombuffer(pair[f"unit_{k}"]).reshape(-1, len(blocks.rotation)) for k in sides])
+        turned = unit @ blocks.rotation
+        second = len(pair["node_1"]) // 8 if len(sides) == 2 else 0
+        one, other = turned[: second or None], turned[second:]
+        gaps = np.maximum(np.maximum(one.min(0) - other.max(0), other.min(0) - one.max(0)), 0)
+        links, label = np.zeros(len(node), np.int64), np.arange(len(node))
+        for b, (start, end, share) in enumerate(zip(blocks.starts, ends, blocks.shares, strict=True)):
+            if (gaps[start:end] ** 2).sum() > share * (1 + SLACK):
+                continue
+            for i, j in within(one[:, start:end], other[:, start:end], share):
+                a, c = i, j + second
+                once = a < c
+                a, c = a[once], c[once]
                 linked = np.einsum("ij,ij->i", unit[a], unit[c]) >= min_cosine
                 a, c = a[linked], c[linked]
                 parts = np.add.reduceat((turned[a] - turned[c]) ** 2, blocks.starts, axis=1) / blocks.shares
                 here = parts.argmin(1) == b
                 a, c = a[here], c[here]
-                links += np.bincount(a, copies[c], len(node)).astype(np.int64) + np.bincount(c, copies[a], len(node)).astype(np.int64)
-                label = merge_labels(label, a, c)
+                if len(a):
+                    links += np.bincount(a, copies[c], len(node)).astype(np.int64) + np.bincount(c, copies[a], len(node)).astype(np.int64)
+                    label = merge_labels(label, rank[a], rank[c])
         found = np.flatnonzero(links)
-        return pa.table({"node": node[found], "links": links[found], "low": node[label[found]]})
+        low = node[order[label[rank[found]]]]
+        return pa.record_batch([pa.array(node[found]), pa.array(links[found]), pa.array(low)], ["node", "links", "low"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield compare({name: batch.column(name)[i].as_py() for name in batch.schema.names})
 
     return run
 
 
 def _links_of_length(vectors: DataFrame, size: int, min_cosine: float, n_blocks: int) -> DataFrame:
-    """``node, links, low`` as the tasks over ``vectors``, all with ``size`` components, found them."""
-    blocks = choose_blocks(_mean_outer_product(vectors, size), n_blocks, 2 - 2 * min_cosine)
-    slabs = stored(_slabs(vectors, blocks), "slabs")
-    counts = slabs.select(F.posexplode("slabs").alias("block", "slab")).groupBy("block", "slab").count()
-    tiles = {(r["block"], r["slab"]): -(-r["count"] // TILE) for r in counts.collect()}  # a few for each block
-    found = _tasks(slabs, tiles).groupBy(*TASK).applyInArrow(_links(blocks, min_cosine), "node bigint, links bigint, low bigint")
-    return stored(found, "vector-links")
+    """``node, links, low`` as the pairs of tiles of ``vectors``, all with ``size`` components, gave them."""
+    limit = 2 - 2 * min_cosine
+    blocks = choose_blocks(_mean_outer_product(vectors, size), n_blocks, limit)
+    tiles = stored(_tiles(_slabs(vectors, blocks), blocks), "vector-tiles")
+    pairs = _near_tiles(tiles, limit).drop("low_1", "high_1", "low_2", "high_2")
+    return stored(pairs.mapInArrow(_links(blocks, min_cosine), "node bigint, links bigint, low bigint"), "vector-links")
 
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, n_blocks: int = 4) -> DataFrame:

@@ -56,3 +56,17 @@ def test_vectors_of_every_length_are_compared(spark):
     got = near_duplicate_vectors(spark.createDataFrame([(i, v, "x") for i, v in vectors.items()], SCHEMA)).collect()
     groups = {1: (0, 1), 2: (1, 2), 3: (1, 2), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7), 8: (0, 8)}
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == groups
+
+
+def test_a_vector_is_stored_once_however_many_tiles_it_meets(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE", 20)
+    rng = np.random.default_rng(3)
+    near = [np.eye(4)[i % 2] * 9 + rng.standard_normal(4) * 0.01 for i in range(200)]  # two groups far apart
+    vectors = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(near)], "node bigint, copies bigint, embedding array<double>")
+    blocks = embedding_dedup.choose_blocks(np.diag([0.5, 0.5, 0, 0]), 2, 0.2)
+    tiles = embedding_dedup._tiles(embedding_dedup._slabs(vectors, blocks), blocks).localCheckpoint()
+    groups = [set(np.frombuffer(r.node, np.int64).tolist()) for r in tiles.collect()]
+    assert len(groups) >= 10 and sum(map(len, groups)) == 200 and set().union(*groups) == set(range(200))
+    pairs = embedding_dedup._near_tiles(tiles, 0.2)
+    assert "hashpartitioning" not in pairs._jdf.queryExecution().sparkPlan().toString()
+    assert len(groups) <= pairs.count() < 0.8 * len(groups) * (len(groups) + 1) / 2
