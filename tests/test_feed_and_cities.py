@@ -139,6 +139,20 @@ def test_city_days_beside_measured_pm25(spark):
     assert rows_of(got) == [("C", "S", "XA", day, 50.0, 2, 3, 30.0)]
 
 
+def test_pairs_of_cities_and_stations_are_summed_up_before_they_are_shuffled(spark):
+    """Every city is near every station here, and the second station moves within the day."""
+    day, place = NOON.date(), "city string, state string, country string"
+    readings = [(str(k), "S", "pm25", 1.0 + k, "µg/m³", "C", "XA", (10.0 + h * (k == 1) / 100, 20.0), NOON + dt.timedelta(hours=h),
+                 dt.datetime(2025, 1, 1), NOON + dt.timedelta(days=1)) for k in range(30) for h in range(3)]
+    names = [(str(c), "S", "XA") for c in range(40)]
+    daily = spark.createDataFrame([(*n, day, 50.0) for n in names], f"{place}, measurement_date date, avg_aqi_us double")
+    geography = spark.createDataFrame([(*n, 10.0, 20.0) for n in names], f"{place}, latitude double, longitude double")
+    got = proximity.aqi_against_measured_pm25(daily, geography, spark.createDataFrame(readings, schemas.MEASUREMENTS_SCHEMA))
+    assert rows_of(got) == rows_of(spark.createDataFrame([(*n, day, 50.0, 30, 90, 15.5) for n in names], got.schema))
+    # Stations told apart after the join would shuffle a row for each pair of a city and a station.
+    assert "count(distinct" not in got._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_json_keeps_microseconds(spark):
     rows = spark.sql("SELECT timestamp '2025-01-01 00:00:00.123456' AS t, timestamp_ntz '2025-01-01 00:00:00.654321' AS n")
     target = _folder()
