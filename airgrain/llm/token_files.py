@@ -24,7 +24,7 @@ from airgrain.llm.token_ids import word_encoder
 BLOCK_IDS = 1 << 18  # a block is closed at this many ids
 LEAST_USES = 12  # a pair that occurs less often gets no rule
 LEAST_GAIN = 0.01  # rounds end when one shortens the sequence by less
-BUCKETS = 1 << 20
+BUCKETS = 1 << 17  # their counts fit a processor's cache
 
 BLOCK_SCHEMA = (
     "shard int, block int, shard_start bigint, n_ids bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
