@@ -55,20 +55,24 @@ def compress(ids: np.ndarray) -> Grammar:
         bucket = (pair * 0x9E3779B97F4A7C1 >> 40) & (BUCKETS - 1)
         likely = np.flatnonzero(np.bincount(bucket, minlength=BUCKETS)[bucket] >= LEAST_USES)
         found, which, uses = np.unique(pair[likely], return_inverse=True, return_counts=True)
-        score = np.zeros(len(pair) + 2, np.int64)  # one place more at either end
-        score[likely + 1] = np.where(uses >= LEAST_USES, uses * len(found) + np.arange(len(found)), 0)[which]
+        frequent = (uses >= LEAST_USES)[which]
+        at, which = likely[frequent], which[frequent]
+        # What follows looks only at places of frequent pairs. Two of them overlap where one is next to the other.
+        score = (uses * len(found) + np.arange(len(found)))[which]
+        overlap = np.diff(at) == 1
+        before, after = np.zeros_like(score), np.zeros_like(score)
+        before[1:], after[:-1] = score[:-1] * overlap, score[1:] * overlap
         # One id repeated makes a run of equal pairs, of which every other one is replaced.
-        place = np.arange(1, len(pair) + 1)
-        odd = (place - np.maximum.accumulate(np.where(score[1:-1] != score[:-2], place, 0))) & 1
-        chosen = (score[1:-1] >= np.maximum(score[:-2], score[2:])) & (odd == 0)
-        which = which[chosen[likely]]
-        uses = np.bincount(which, minlength=len(found))
-        kept = uses >= LEAST_USES
-        at = likely[chosen[likely]][kept[which]]
+        place = np.arange(len(at))
+        odd = (place - np.maximum.accumulate(np.where(score != before, place, 0))) & 1
+        chosen = (score >= before) & (score >= after) & (odd == 0)
+        at, which = at[chosen], which[chosen]
+        kept = np.bincount(which, minlength=len(found)) >= LEAST_USES
+        at, which = at[kept[which]], which[kept[which]]
         if len(at) < LEAST_GAIN * len(sequence):
             break
         symbol = np.cumsum(kept) - 1 + known
-        sequence[at] = symbol[which[kept[which]]]
+        sequence[at] = symbol[which]
         sequence = np.delete(sequence, at + 1)
         new = np.stack([found[kept] >> 32, found[kept] & 0xFFFFFFFF], axis=1)
         rules.append(new)
@@ -129,7 +133,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
             }
             return pa.RecordBatch.from_pylist([row], schema)
 
-        for batch in text_slices(batches, max_bytes=1_000_000):
+        for batch in text_slices(batches):
             texts = encoder.encode(batch.column("text").to_pylist())
             for doc_id, found in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                 doc_ids.append(doc_id)

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import cached_property, lru_cache
 from itertools import chain
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WORDS_KEPT = 800_000
 SEPARATOR = "~"
 WORDS_AT_ONCE = 64
+SIGNS = punctuation  # one run of these is one word to the tokenizer
 
 
 def _byte_letters() -> dict[int, str]:
@@ -21,35 +26,41 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printed} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class _Numbers(dict):
-    """Numbers words in order of appearance and lists those it has not met before."""
+def _taken(ids: np.ndarray, ends: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words ``numbers``, one after another, and where each ends, after a zero.
 
-    def __init__(self) -> None:
-        super().__init__()
-        self.fresh: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        self.fresh.append(word)
-        return number
+    ``ids`` and ``ends`` hold all words in the same form.
+    """
+    starts = ends[numbers]
+    lengths = ends[numbers + 1] - starts
+    new_ends = np.concatenate([[0], np.cumsum(lengths)])
+    return ids[np.repeat(starts - new_ends[:-1], lengths) + np.arange(new_ends[-1])], new_ends
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that lower-cases and drops white space, asking it once for each distinct word."""
+    """Encodes texts with a tokenizer that lower-cases and drops white space, asking it once for each distinct word.
+
+    Letters and the signs after them are encoded apart, so a word with capitals
+    or with signs at its end takes the ids of its two parts.
+    """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.model, self.byte_letters = self.tokenizer.model, _byte_letters()
         self.separator = f" {SEPARATOR} "
         self.separator_ids = self._plain([self.separator])[0]
+        # The same model for runs of small letters or of signs, which need no more than to be parted at spaces.
+        self.runs = Tokenizer(self.tokenizer.model)
+        self.runs.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        self.byte_letters = _byte_letters() | {ord(" "): " "}
+        suffix, vocabulary = self.runs.model.end_of_word_suffix, self.runs.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers = _Numbers()
-        self.ids, self.used = np.empty(1 << 16, np.uint32), 0
-        self.starts, self.lengths = np.empty(1 << 14, np.int64), np.empty(1 << 14, np.int64)
+        self.known, self.ids, self.ends = pa.array([""]), np.empty(0, np.uint32), np.zeros(2, np.int64)
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -69,75 +80,69 @@ class WordEncoder:
             out.append(ids[start:])
         return out
 
-    def _letters(self, word: str) -> list[int] | None:
-        """The ids of a word of small letters, which the tokenizer's model takes as it is; None for any other."""
-        if not word.isalpha() or word.lower() != word or not is_normalized("NFC", word):
-            return None
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(self.byte_letters)
-        return [token.id for token in self.model.tokenize(word)]
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str] | None:
-        """The word in lower case and its last sign, for a word that only differs by capitals, a full stop or a comma.
-
-        Letters and other signs are encoded apart. The capital sigma is left
-        out, as Python lower-cases it by its place in a word.
-        """
-        stem, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-        plain = stem.lower()
-        return (plain, end) if plain != word and stem.isalpha() and plain.isalpha() and "Σ" not in stem else None
-
-    def _learn(self) -> None:
-        """Find the ids of the words met for the first time."""
-        at, whole, composed, parts = len(self.numbers) - len(self.numbers.fresh), [], [], []
-        for number, word in enumerate(self.numbers.fresh, at):  # grows as parts are met
-            if two := self._parts(word):
-                composed.append(number)
-                parts.extend(self.numbers[p] for p in two)
-            else:
-                whole.append(number)
-        fresh, self.numbers.fresh = self.numbers.fresh, []
-        words = [fresh[n - at] for n in whole]
-        found = [self._letters(w) for w in words]
-        others = [w for w, ids in zip(words, found, strict=True) if ids is None]
-        apart = iter(self._plain([w for w in others if SEPARATOR in w]))
-        joined = iter(self._joined([w for w in others if SEPARATOR not in w]))
-        found = [next(apart if SEPARATOR in w else joined) if ids is None else ids for w, ids in zip(words, found, strict=True)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self._keep(np.array(whole, np.int64), lengths, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())))
-        if composed:
-            ids, ends = self._ids_of(np.array(parts))
-            self._keep(np.array(composed), np.diff(ends[::2]), ids)
-
-    def _keep(self, numbers: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
-        """Store the ids of words, which follow each other in ``ids``."""
-        if len(self.numbers) > len(self.starts):
-            self.starts, self.lengths = (np.resize(x, 2 * len(self.numbers)) for x in (self.starts, self.lengths))
-        if self.used + len(ids) > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * (self.used + len(ids)))
-        self.lengths[numbers] = lengths
-        self.starts[numbers] = self.used + np.cumsum(lengths) - lengths
-        self.ids[self.used : self.used + len(ids)] = ids
-        self.used += len(ids)
-
-    def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a sequence of words, and where each word begins, with the end."""
-        lengths = self.lengths[numbers]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        return self.ids[np.repeat(self.starts[numbers] - ends[:-1], lengths) + np.arange(ends[-1])], ends
+    def _learn_runs(self, words: np.ndarray) -> None:
+        """Keep the ids of words that are a run of small letters or of signs. They part where a token ends a word."""
+        groups = [" ".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        groups = [g if g.isascii() else g.encode().decode("latin-1").translate(self.byte_letters) for g in groups]
+        found = [np.array(e.ids, np.uint32) for e in self.runs.encode_batch_fast(groups, add_special_tokens=False)]
+        ids = np.concatenate([np.empty(0, np.uint32), *found])
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(words):
+            self._keep(words, ids, ends)
+        else:  # the vocabulary doesn't mark ends or lacks some bytes
+            self._learn_others(words)
+
+    def _learn_others(self, words: np.ndarray) -> None:
+        """Keep the ids of any words."""
+        apart = iter(self._plain([w for w in words if SEPARATOR in w]))
+        joined = iter(self._joined([w for w in words if SEPARATOR not in w]))
+        found = [next(apart if SEPARATOR in w else joined) for w in words]
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self._keep(words, np.fromiter(chain.from_iterable(found), np.uint32), ends)
+
+    def _keep(self, words: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> None:
+        self.known = pa.concat_arrays([self.known, pa.array(words, pa.string())])
+        self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, ends + len(self.ids)])
+
+    def _ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words, one after another, and where each ends, after a zero."""
+        stems = pc.ascii_rtrim(words, SIGNS)
+        small = pc.utf8_lower(stems)
+        # The tokenizer may see marks instead of letters where a stem isn't in normal form, or has an İ.
+        normal = pa.array(np.fromiter((is_normalized("NFC", s) for s in small.to_numpy(zero_copy_only=False)), bool))
+        letters = pc.and_not(pc.and_(pc.utf8_is_alpha(small), normal), pc.match_substring(stems, "İ"))
+        parted = pc.or_(letters, pc.equal(stems, ""))
+        signed = pc.and_(parted, pc.not_equal(stems, words))
+        signs = pc.replace_substring_regex(words.filter(signed), f"^.*[^{re.escape(SIGNS)}]", "")
+        parts = pa.concat_arrays([pc.if_else(parted, small, words), signs, pa.array([""])]).dictionary_encode()
+        which, parted = parts.indices.to_numpy(), parted.to_numpy(zero_copy_only=False)
+        pairs = np.full((len(words), 2), which[-1])
+        pairs[:, 0] = which[: len(words)]
+        pairs[signed.to_numpy(zero_copy_only=False), 1] = which[len(words) : -1]
+
+        numbers = pc.fill_null(pc.index_in(parts.dictionary, value_set=self.known), -1).to_numpy().astype(np.int64)
+        is_run = np.ones(len(numbers), bool)
+        is_run[pairs[~parted, 0]] = False
+        fresh = np.flatnonzero(numbers < 0)
+        texts, is_run = parts.dictionary.take(pa.array(fresh)).to_numpy(zero_copy_only=False), is_run[fresh]
+        for learn, some in ((self._learn_runs, is_run), (self._learn_others, ~is_run)):
+            if some.any():
+                numbers[fresh[some]] = len(self.known) + np.arange(some.sum())
+                learn(texts[some])
+        ids, ends = _taken(self.ids, self.ends, numbers[pairs.ravel()])
+        return ids, ends[::2]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids (uint32) of each text; a null text has none."""
-        if len(self.numbers) > WORDS_KEPT:
+        if not texts:
+            return []
+        if len(self.known) > WORDS_KEPT:
             self._forget()
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        which = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
-        if self.numbers.fresh:
-            self._learn()
-        ids, ends = self._ids_of(which)
-        return np.split(ids, ends[np.cumsum(counts)][:-1]) if texts else []
+        words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        counts = pc.fill_null(pc.list_value_length(words), 0).to_numpy()
+        found = words.flatten().dictionary_encode()
+        ids, ends = _taken(*self._ids_of(found.dictionary), found.indices.to_numpy())
+        return np.split(ids, ends[np.cumsum(counts)][:-1])
 
 
 #: How byte-level tokenizers part a text before they join bytes.

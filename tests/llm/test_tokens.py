@@ -33,6 +33,21 @@ def test_ids_equal_the_tokenizers(path, kind):
             assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_letters_with_signs_after_them_need_only_the_model():
+    text = "fox Fox### fox!! (\n... ÜBER über&&& ?! ΟΔΟΣ."
+    encoder, plain = WordEncoder(WORDS), Tokenizer.from_file(WORDS)
+    encoder.tokenizer = None
+    assert encoder.encode([text, None])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sorted(encoder.known.to_pylist()) == sorted(["", "fox", "über", "οδοσ", "###", "!!", "(", "...", "&&&", "?!", "."])
+
+
+def test_ids_of_letters_that_the_tokenizer_takes_apart():
+    texts = ["\u0958. a\u0958, \ufb2a!", "\u212b. \u1f71, I\u0307. \u0130.", "\uf900. \u1100\u1161."]
+    plain = Tokenizer.from_file(WORDS)
+    for text, ids in zip(texts, WordEncoder(WORDS).encode(texts), strict=True):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 @pytest.mark.parametrize(("path", "kind"), [(WORDS, WordEncoder), (BYTES, ByteEncoder)])
 @pytest.mark.parametrize("run", [" ", "\n", "\t \n", "ab", "-"])
 def test_ids_of_very_long_runs(path, kind, run):
