@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from airgrain import schemas
+from airgrain import jobs, schemas
 from airgrain.functions.timestamps import parse_utc_timestamp
 from airgrain.operators import relational, reports
 from airgrain.sinks import lake
 from airgrain.sources.rest import rest_lookup
 from airgrain.streaming import dedup, loads
 
-from .conftest import data_dir
+from .conftest import data_dir, rows_of
 
 UTC = dt.timezone.utc
 
@@ -129,6 +130,29 @@ def test_of_copies_that_arrive_together_the_first_in_order_stays(spark, first, s
         assert (latest.value, latest.unit, hourly.mean_value, hourly.unit) == (value, unit, value, unit)
 
 
+@pytest.mark.parametrize("columns", [["value"], ["unit", "value"], ["value", "unit", "latitude", "longitude"]])
+def test_wanted_columns_are_those_of_the_copy_that_stays(spark, columns):
+    """Made-up copies with missing keys, times and values, some of them repeated."""
+    rng = random.Random(7)
+    day, places = dt.datetime(2025, 1, 1), [None, (None, None), (1.0, None), (1.0, 2.0), (0.5, 2.0)]
+    rows = [
+        (rng.choice(["a", None]), rng.choice(["S", "T", None]), rng.choice(["pm25", "PM25", None]), rng.choice([1.0, 40.0, -999.0, float("nan"), None]),
+         rng.choice(["µg/m³", "ppm", "", None]), rng.choice(["C", None]), "XA", rng.choice(places), rng.choice([FEED, None]), day, rng.choice([FEED, FEED, None]))
+        for _ in range(60)
+    ]
+    for some in (rows[:0], rows[:8], rows + rows[:20]):
+        copies = spark.createDataFrame(some, schemas.MEASUREMENTS_SCHEMA).repartition(3)
+        kept = reports.first_arrivals(copies).select("*", "coordinates.*").select(*reports.READING_KEY, *columns)
+        assert rows_of(reports.first_arrivals(copies, columns=columns)) == rows_of(kept)
+
+
+@pytest.mark.parametrize("job", [jobs.station_daily_exceedance])
+def test_what_cannot_decide_about_a_copy_is_not_shuffled(spark, job):
+    plan = job(spark, data_dir())._jdf.queryExecution().executedPlan().toString()
+    assert "min_by(" not in plan  # it sends a copy's columns beside the key that has them already
+    assert "date_local" not in plan
+
+
 def test_stop_while_days_are_replaced_loses_no_reading(spark, monkeypatch):
     import shutil
 
