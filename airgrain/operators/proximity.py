@@ -57,14 +57,14 @@ def aqi_against_measured_pm25(daily: DataFrame, geography: DataFrame, measuremen
     and the stations, not with their pairs. A station that moved within a day
     counts at the first of its positions near the city.
     """
-    readings = first_arrivals(measurements.where(F.col("parameter") == "pm25")).where(
-        (F.col("unit") == "µg/m³") & (F.col("value") >= 0)
-        & F.col("coordinates.latitude").isNotNull() & F.col("coordinates.longitude").isNotNull()
+    wanted = ["value", "unit", "latitude", "longitude"]
+    readings = first_arrivals(measurements.where(F.col("parameter") == "pm25"), columns=wanted).where(
+        (F.col("unit") == "µg/m³") & (F.col("value") >= 0) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
     by_day = readings.groupBy(
         "location_id",
-        F.col("coordinates.latitude").alias("at_latitude"),
-        F.col("coordinates.longitude").alias("at_longitude"),
+        F.col("latitude").alias("at_latitude"),
+        F.col("longitude").alias("at_longitude"),
         F.to_date("date_utc").alias("measurement_date"),
     ).agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
     position = ["at_latitude", "at_longitude"]

@@ -146,7 +146,7 @@ def test_wanted_columns_are_those_of_the_copy_that_stays(spark, columns):
         assert rows_of(reports.first_arrivals(copies, columns=columns)) == rows_of(kept)
 
 
-@pytest.mark.parametrize("job", [jobs.station_daily_exceedance, jobs.hourly_pollutant_means])
+@pytest.mark.parametrize("job", [jobs.station_daily_exceedance, jobs.hourly_pollutant_means, jobs.aqi_against_measured_pm25])
 def test_what_cannot_decide_about_a_copy_is_not_shuffled(spark, job):
     plan = job(spark, data_dir())._jdf.queryExecution().executedPlan().toString()
     assert "min_by(" not in plan  # it sends a copy's columns beside the key that has them already
